@@ -32,7 +32,7 @@ def trim_key(c: Column) -> Column:
 
 def strip_zeros(c: Column) -> Column:
     """Remove leading zeros from a zero-padded code (an all-zero code becomes null)."""
-    return nullif_empty(F.ltrim(c, "0"))
+    return nullif_empty(F.ltrim(c, F.lit("0")))
 
 
 def pad_code(c: Column, width: int = 4) -> Column:

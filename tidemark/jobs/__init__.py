@@ -120,7 +120,7 @@ def style_only_extract(spark: SparkSession, root: str) -> DataFrame:
 def _anchors(spark, root):
     t = _t(spark, root)
     wb = CF.workbook(t)
-    return t, wb, CF.anchor_set(wb, _since(t), RUN_TS)
+    return t, wb, CF.anchor_set(wb, _since(t), RUN_TS, new_state_root(spark, "anchors"))
 
 
 def anchor_backfill(spark: SparkSession, root: str) -> DataFrame:

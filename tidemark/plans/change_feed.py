@@ -18,6 +18,7 @@ run-log row last, so a rerun after a failure recomputes and overwrites the same
 from __future__ import annotations
 
 import datetime as dt
+import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -37,7 +38,7 @@ from tidemark.operators.workbook import (
     initial_extract,
     style_only_extract,
 )
-from tidemark.sources.state import FeedState, ensure_checkpoint_dir
+from tidemark.sources.state import FeedState, materialise
 from tidemark.sources.tables import Tables
 
 DEFAULT_RUN_TS = dt.datetime(2027, 1, 1)
@@ -66,29 +67,44 @@ def workbook(t: Tables, snapshot: DataFrame | None = None) -> Workbook:
                     snapshot if snapshot is not None else t.reporting)
 
 
-def anchor_set(wb: Workbook, since, until, cut_lineage: bool = False):
-    """The four extracts, the backfill and the distinct anchors built from them."""
+def anchor_set(wb: Workbook, since, until, workdir: str | None = None):
+    """The four extracts, the backfill and the distinct anchors built from them.
+
+    With ``workdir``, the delta extract and then the other three are each written once
+    there and read back, so the many branches that read them do not recompute them.
+    """
+    spark = wb.cells.sparkSession
     delta = delta_extract(wb, since, until)
-    if cut_lineage:
-        delta = delta.checkpoint()
+    if workdir:
+        delta = materialise(spark, delta, os.path.join(workdir, "delta"))
     backfill = A.anchor_backfill(wb, delta)
     initial = initial_extract(wb)
     style = style_only_extract(wb)
+    if workdir:
+        others = union_all(backfill.withColumn("__part", F.lit("backfill")),
+                           initial.withColumn("__part", F.lit("initial")),
+                           style.withColumn("__part", F.lit("style")))
+        others = materialise(spark, others, os.path.join(workdir, "extracts"))
+        backfill, initial, style = [
+            others.filter(F.col("__part") == p).drop("__part") for p in ("backfill", "initial", "style")]
     anchors = A.anchor_records(delta, backfill, initial, style)
-    if cut_lineage:
-        anchors = anchors.checkpoint()
     return delta, backfill, initial, style, anchors
 
 
 def change_feed_parts(t: Tables, run_ts=DEFAULT_RUN_TS, since=None, snapshot: DataFrame | None = None,
-                      ledger: DataFrame | None = None, cut_lineage: bool = False) -> ChangeFeedParts:
-    """Build the lazy plan of one run. ``since`` defaults to the run log's watermark."""
+                      ledger: DataFrame | None = None, workdir: str | None = None) -> ChangeFeedParts:
+    """Build the plan of one run. ``since`` defaults to the run log's watermark; with
+    ``workdir`` the extracts and classified anchors are written there once."""
     if since is None:
         since = watermark(t.run_log)[1]
     ledger = ledger if ledger is not None else t.adoptions
     wb = workbook(t, snapshot)
-    delta, backfill, initial, style, anchors = anchor_set(wb, since, run_ts, cut_lineage)
+    delta, backfill, initial, style, anchors = anchor_set(wb, since, run_ts, workdir)
     flags = A.anchor_flags(anchors, t.seasons, ledger)
+    if workdir:
+        spark = t.spark
+        anchors = materialise(spark, anchors, os.path.join(workdir, "anchors"))
+        flags = materialise(spark, A.anchor_flags(anchors, t.seasons, ledger), os.path.join(workdir, "flags"))
 
     extracts = union_all(delta, backfill, initial, style)
     added = A.added_entities(flags)
@@ -128,7 +144,6 @@ def run(spark: SparkSession, t: Tables, state: FeedState, run_ts=DEFAULT_RUN_TS)
 
     Order: snapshot, staged records, archive, ledger, seasons, then the run-log row.
     """
-    ensure_checkpoint_dir(spark)
     last_id, since = watermark(state.run_log())
     run_id = (last_id or 0) + 1
     ledger = state.current("adoptions")
@@ -136,7 +151,8 @@ def run(spark: SparkSession, t: Tables, state: FeedState, run_ts=DEFAULT_RUN_TS)
     t = t.with_tables(seasons=seasons, adoptions=ledger, run_log=state.run_log())
 
     snapshot = state.write("snapshot", run_id, t.reporting)
-    parts = change_feed_parts(t, run_ts, since, snapshot=snapshot, ledger=ledger, cut_lineage=True)
+    workdir = os.path.join(state.root, "work", f"run_id={run_id}")
+    parts = change_feed_parts(t, run_ts, since, snapshot=snapshot, ledger=ledger, workdir=workdir)
 
     counted = Observation("staged")
     staged = state.write("staging", run_id, parts.staged, observe=counted)

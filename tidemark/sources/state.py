@@ -50,6 +50,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(shared_dir(spark))
 
 
+def materialise(spark: SparkSession, df: DataFrame, folder: str) -> DataFrame:
+    """Write ``df`` once as Parquet under ``folder`` and return it read back.
+
+    This cuts the lineage of a result that several later branches read: it is computed
+    once, and a lost executor re-reads the files instead of recomputing the plan.
+    """
+    df.write.mode("overwrite").parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
+
+
 def new_state_root(spark: SparkSession, feed: str) -> str:
     """A fresh state folder for one feed under the shared folder."""
     return os.path.join(shared_dir(spark), "tidemark", f"{feed}-{uuid.uuid4().hex[:12]}")
