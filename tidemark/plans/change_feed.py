@@ -10,7 +10,9 @@ A run at time ``T`` with lower bound ``since`` (the runtime of the last logged r
    deletion records for ledger pairs whose choice is gone;
 4. normalise typed dates.
 
-Everything is one lazy plan over the inputs as they were before the run. ``run`` then
+Everything is computed from the inputs as they were before the run; the extracts and
+the classified anchors, which many later branches read, are written once to a work
+folder so each is computed once and the final plan stays small. ``run`` then
 writes the snapshot first, the staged records, archive, next ledger and seasons, and the
 run-log row last, so a rerun after a failure recomputes and overwrites the same run.
 """
@@ -38,7 +40,7 @@ from tidemark.operators.workbook import (
     initial_extract,
     style_only_extract,
 )
-from tidemark.sources.state import FeedState, materialise
+from tidemark.sources.state import FeedState, materialise, new_state_root
 from tidemark.sources.tables import Tables
 
 DEFAULT_RUN_TS = dt.datetime(2027, 1, 1)
@@ -93,18 +95,17 @@ def anchor_set(wb: Workbook, since, until, workdir: str | None = None):
 
 def change_feed_parts(t: Tables, run_ts=DEFAULT_RUN_TS, since=None, snapshot: DataFrame | None = None,
                       ledger: DataFrame | None = None, workdir: str | None = None) -> ChangeFeedParts:
-    """Build the plan of one run. ``since`` defaults to the run log's watermark; with
-    ``workdir`` the extracts and classified anchors are written there once."""
+    """Build the plan of one run. ``since`` defaults to the run log's watermark. The
+    extracts and classified anchors are written once under ``workdir`` (by default a
+    fresh folder under the shared folder), which keeps the final plan small."""
+    workdir = workdir or new_state_root(t.spark, "change_feed_work")
     if since is None:
         since = watermark(t.run_log)[1]
     ledger = ledger if ledger is not None else t.adoptions
     wb = workbook(t, snapshot)
     delta, backfill, initial, style, anchors = anchor_set(wb, since, run_ts, workdir)
-    flags = A.anchor_flags(anchors, t.seasons, ledger)
-    if workdir:
-        spark = t.spark
-        anchors = materialise(spark, anchors, os.path.join(workdir, "anchors"))
-        flags = materialise(spark, A.anchor_flags(anchors, t.seasons, ledger), os.path.join(workdir, "flags"))
+    anchors = materialise(t.spark, anchors, os.path.join(workdir, "anchors"))
+    flags = materialise(t.spark, A.anchor_flags(anchors, t.seasons, ledger), os.path.join(workdir, "flags"))
 
     extracts = union_all(delta, backfill, initial, style)
     added = A.added_entities(flags)
