@@ -178,14 +178,14 @@ def trigger_fields(spark: SparkSession, root: str) -> DataFrame:
 
 def size_run_fields(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return D.size_run_fields(anchor_records(spark, root), t.reporting, t.cells)
+    return D.size_run_fields(anchor_records(spark, root), t.reporting, CF.workbook(t).key_cells)
 
 
 def derived_records(spark: SparkSession, root: str) -> DataFrame:
     t, wb, parts = _anchors(spark, root)
     anchors = parts[4]
     flags = A.anchor_flags(anchors, t.seasons, t.adoptions)
-    return D.derived_records(anchors, flags, t.reporting, t.cells, t.brands)
+    return D.derived_records(anchors, flags, t.reporting, wb.key_cells, t.brands)
 
 
 def choice_article_max(spark: SparkSession, root: str) -> DataFrame:
@@ -199,7 +199,7 @@ def article_resolution(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------ ledger
 
 def _live(t: Tables) -> DataFrame:
-    return L.live_pairs(t.cells, t.templates, t.seasons)
+    return L.live_pairs(CF.workbook(t).key_cells)
 
 
 def delete_tombstones(spark: SparkSession, root: str) -> DataFrame:

@@ -14,10 +14,12 @@ from tidemark.functions.text import present
 from tidemark.operators.relational import fixed, marker, union_all
 from tidemark.operators.workbook import (
     CHOICE,
+    DELTA,
     ENTITY,
     INITIAL,
     PLANNING_CHOICE,
     Workbook,
+    season_modes,
     staged,
 )
 
@@ -39,8 +41,9 @@ def anchor_backfill(wb: Workbook, delta_rows: DataFrame) -> DataFrame:
     """
     targets = _entities_without_anchor(delta_rows)
     choice = (
-        wb.cells.filter((F.col("fields_id") == CHOICE) & present("fieldvalue"))
+        wb.key_in_mode(DELTA).filter((F.col("fields_id") == CHOICE) & present("fieldvalue"))
         .join(targets, ENTITY, "left_semi")
+        .select(*ENTITY, "fieldvalue", "modified_date")
         .groupBy(*ENTITY)
         .agg(F.max_by("fieldvalue", F.struct("modified_date", "fieldvalue")).alias("fieldvalue"))
     )
@@ -62,7 +65,7 @@ def anchor_backfill_as_written(wb: Workbook, delta_rows: DataFrame) -> DataFrame
     field-3 value and a (create, modify) date pair of the entity's changed cells."""
     targets = _entities_without_anchor(delta_rows)
     choices = (
-        wb.cells.filter((F.col("fields_id") == CHOICE) & present("fieldvalue"))
+        wb.key_in_mode(DELTA).filter((F.col("fields_id") == CHOICE) & present("fieldvalue"))
         .join(targets, ENTITY, "left_semi").select(*ENTITY, "fieldvalue").distinct()
     )
     dates = delta_rows.join(targets, ENTITY, "left_semi").select(
@@ -86,8 +89,6 @@ def anchor_flags(anchors: DataFrame, seasons: DataFrame, ledger: DataFrame) -> D
     ledger lacks the (workbook, choice) pair, else null (updated). A null or empty
     choice equals nothing in the ledger.
     """
-    from tidemark.operators.workbook import season_modes
-
     initial = season_modes(seasons).filter(F.col("mode") == INITIAL).select(
         F.col("year").alias("season_year"), F.col("name").alias("season_name")).distinct()
     a = anchors.select(*ENTITY, F.col("fieldvalue").alias("planning_choice"),

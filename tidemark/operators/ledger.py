@@ -25,17 +25,11 @@ DELETED_SEASON = "SEASON_DELETE"
 DELETED_YEAR = "9999"
 
 
-def live_pairs(cells: DataFrame, templates: DataFrame, seasons: DataFrame) -> DataFrame:
-    """(workbook, choice) pairs held by a field-3 cell of a season with track_delta 'Y'
-    (whatever its load state)."""
-    tracked_seasons = seasons.filter(F.col("track_delta") == "Y").select(F.col("id").alias("seasons_id"))
-    tracked = templates.join(fixed(tracked_seasons), "seasons_id", "left_semi").select(
-        F.col("id").alias("magtemplates_id"))
-    return (
-        cells.filter(F.col("fields_id") == CHOICE)
-        .join(tracked, "magtemplates_id", "left_semi")
-        .select("magtemplates_id", F.col("fieldvalue").alias("planning_choice"))
-    )
+def live_pairs(key_cells: DataFrame) -> DataFrame:
+    """(workbook, choice) pairs held by a field-3 cell of a workbook whose season has
+    delta tracking on, whatever its load state (``Workbook.key_cells``)."""
+    return key_cells.filter(F.col("fields_id") == CHOICE).select(
+        "magtemplates_id", F.col("fieldvalue").alias("planning_choice"))
 
 
 def gone_pairs(ledger: DataFrame, live: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ an aggregate or a semi join keyed by entity, so the cell table is shuffled by en
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -24,6 +25,7 @@ PLANNING_CHOICE = "Planning_Choice__c"
 # Field ids with a fixed meaning in the workbooks.
 STYLE_NUMBER, COLOUR_CODE, CHOICE, GENERIC_NUMBER, SIZE_SCALE = 1, 2, 3, 6, 130
 ADOPTION_DATES = (184, 185, 186)  # stores, digital and international adoption dates
+KEY_FIELDS = (STYLE_NUMBER, COLOUR_CODE, CHOICE, GENERIC_NUMBER, SIZE_SCALE, *ADOPTION_DATES)
 
 
 def mode_of(track_delta: Column, initial_loaded: Column) -> Column:
@@ -52,8 +54,13 @@ def modes_for(mode: str) -> list[str]:
 class Workbook:
     """The change feed's workbook inputs with their shared derived frames.
 
-    ``tracked`` (templates of tracked seasons) is size-checked once and broadcast when
-    small; ``scoped`` is the cell table joined to it. Both are lazily built and reused.
+    ``watched`` (templates of seasons with delta tracking on, whatever their load state)
+    is size-checked once and broadcast when small. ``scoped`` is the cell table of
+    delta- and initial-mode workbooks; ``key_cells`` holds only the eight fields with a
+    fixed meaning (style, colour, choice, generic, size scale, adoption dates) of all
+    watched workbooks. Every eligibility check, the anchor backfill, the size-scale
+    lookup and the ledger's live pairs read ``key_cells``; with ``workdir`` set it is
+    written there once, so a run scans the cell table for it only once.
     """
 
     cells: DataFrame
@@ -62,17 +69,24 @@ class Workbook:
     field_map: DataFrame
     style_colours: DataFrame | None = None
     reporting: DataFrame | None = None
+    workdir: str | None = None
 
     @cached_property
     def modes(self) -> DataFrame:
         return season_modes(self.seasons)
 
+    @cached_property
+    def watched(self) -> DataFrame:
+        """Templates whose season has delta tracking on, with the season's mode."""
+        sm = self.seasons.filter(F.col("track_delta") == "Y").select(
+            F.col("id").alias("seasons_id"),
+            mode_of(F.col("track_delta"), F.col("initial_data_loaded")).alias("mode"))
+        return small(self.templates.join(fixed(sm), "seasons_id"))
+
     @cached_property
     def tracked(self) -> DataFrame:
         """Templates whose season is in delta or initial mode, with the mode attached."""
-        sm = self.modes.filter(F.col("mode").isin(DELTA, INITIAL)).select(
-            F.col("id").alias("seasons_id"), "mode")
-        return small(self.templates.join(fixed(sm), "seasons_id"))
+        return self.watched.filter(F.col("mode").isin(DELTA, INITIAL))
 
     @cached_property
     def scoped(self) -> DataFrame:
@@ -81,6 +95,18 @@ class Workbook:
             F.col("id").alias("magtemplates_id"), "mode", "season_year", "season_name")
         return self.cells.join(t, "magtemplates_id")
 
+    @cached_property
+    def key_cells(self) -> DataFrame:
+        """Cells of the fixed-meaning fields in watched workbooks, with mode and season."""
+        t = self.watched.select(
+            F.col("id").alias("magtemplates_id"), "mode", "season_year", "season_name")
+        key = self.cells.filter(F.col("fields_id").isin(*KEY_FIELDS)).join(t, "magtemplates_id")
+        if self.workdir:
+            from tidemark.sources.state import materialise
+
+            key = materialise(self.cells.sparkSession, key, os.path.join(self.workdir, "key_cells"))
+        return key
+
     @cached_property
     def context(self) -> DataFrame:
         """Template context columns of a staged record, keyed by ``magtemplates_id``."""
@@ -94,22 +120,26 @@ class Workbook:
         if style_level_only:
             fm = fm.filter(F.col("style_level") == "Y")
         return fixed(fm.select("fields_id", F.col("salesforce_name").alias("sf_fieldname"),
-                               "sort_order"))
+                               "sort_order", "style_level"))
 
     def in_mode(self, mode: str) -> DataFrame:
         return self.scoped.filter(F.col("mode").isin(*modes_for(mode)))
 
+    def key_in_mode(self, mode: str) -> DataFrame:
+        return self.key_cells.filter(F.col("mode").isin(*modes_for(mode)))
+
 
-def staged(wb: Workbook, rows: DataFrame) -> DataFrame:
+def staged(wb: Workbook, rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Staged records from cell rows carrying ``sf_fieldname`` and ``sort_order``: template
-    context, the cell's value and dates as stored, segment_count = workbook id, status N."""
-    rows = rows.drop("mode", "season_year", "season_name")
+    context, the cell's value and dates as stored, segment_count = workbook id, status N.
+    Columns named in ``keep`` are carried along."""
+    rows = rows.drop("mode", "season_year", "season_name", "style_level")
     return rows.join(wb.context, "magtemplates_id").select(
         "mag_id", "mag_name", "magtemplates_id", "magtemplates_name", "row_id", "brand_id",
         "brand_name", "seasons_id", "season_year", "season_name", "season_shortname",
         "sf_fieldname", "fieldvalue", "sort_order",
         F.col("magtemplates_id").alias("segment_count"), "create_date", "modified_date",
-        F.lit("N").alias("status"),
+        F.lit("N").alias("status"), *keep,
     )
 
 
@@ -130,7 +160,7 @@ def required_attributes(wb: Workbook, mode: str = DELTA, within: DataFrame | Non
     reduces them to one row per entity and partition before the exchange.
     """
     dates = F.col("fields_id").isin(*ADOPTION_DATES)
-    cells = wb.in_mode(mode).filter(
+    cells = wb.key_in_mode(mode).filter(
         ((F.col("fields_id") == GENERIC_NUMBER) | dates) & present("fieldvalue"))
     if within is not None:
         cells = cells.join(within, ENTITY, "left_semi")
@@ -150,7 +180,8 @@ def reference_match(wb: Workbook, mode: str = DELTA, within: DataFrame | None =
     season (an equi-join, not a pairing of the entity's cells); an entity matches when
     one of its colour-code cells is among them.
     """
-    cells = wb.in_mode(mode).filter(present("fieldvalue"))
+    cells = wb.key_in_mode(mode).filter(
+        F.col("fields_id").isin(STYLE_NUMBER, COLOUR_CODE) & present("fieldvalue"))
     if within is not None:
         cells = cells.join(within, ENTITY, "left_semi")
     styles = cells.filter(F.col("fields_id") == STYLE_NUMBER).select(
@@ -184,7 +215,7 @@ def snapshot_colour_entities(wb: Workbook) -> DataFrame:
 
 
 def generic_entities(wb: Workbook, mode: str) -> DataFrame:
-    return wb.in_mode(mode).filter(
+    return wb.key_in_mode(mode).filter(
         (F.col("fields_id") == GENERIC_NUMBER) & present("fieldvalue")).select(*ENTITY).distinct()
 
 
@@ -262,21 +293,35 @@ def delta_extract_as_written(wb: Workbook, since) -> DataFrame:
     return staged(wb, rows.drop("w", "__copy"))
 
 
+def initial_extracts(wb: Workbook) -> DataFrame:
+    """The initial and style-only extracts from one scan of initial-mode cells, tagged
+    by ``part`` ('initial' or 'style').
+
+    Initial: all mapped cells of initial-mode entities with a generic number, an adoption
+    date and a colour marketing name in the reporting snapshot (the watermark is
+    ignored). Style: style-level cells of initial-mode entities with a generic number
+    that fail the style-colour check (adoption dates are not needed). An entity may
+    qualify for both; its style-level cells are then staged by both.
+    """
+    initial = required_attributes(wb, INITIAL).join(
+        snapshot_colour_entities(wb), ENTITY, "left_semi").withColumn("part", F.lit("initial"))
+    style = generic_entities(wb, INITIAL).join(
+        reference_match(wb, INITIAL), ENTITY, "left_anti").withColumn("part", F.lit("style"))
+    rows = wb.in_mode(INITIAL).join(wb.mapped(), "fields_id").join(initial.unionByName(style), ENTITY)
+    rows = rows.filter((F.col("part") == "initial") | (F.col("style_level") == "Y"))
+    return staged(wb, rows, keep=("part",))
+
+
 def initial_extract(wb: Workbook) -> DataFrame:
-    """All mapped cells of initial-mode entities with a generic number, an adoption date
-    and a colour marketing name in the reporting snapshot. Ignores the watermark."""
-    qualifying = required_attributes(wb, INITIAL).join(
-        snapshot_colour_entities(wb), ENTITY, "left_semi")
-    rows = wb.in_mode(INITIAL).join(wb.mapped(), "fields_id").join(qualifying, ENTITY, "left_semi")
-    return staged(wb, rows)
+    """All mapped cells of qualifying initial-mode entities (see ``initial_extracts``)."""
+    return staged(wb, wb.in_mode(INITIAL).join(wb.mapped(), "fields_id").join(
+        required_attributes(wb, INITIAL).join(snapshot_colour_entities(wb), ENTITY, "left_semi"),
+        ENTITY, "left_semi"))
 
 
 def style_only_extract(wb: Workbook) -> DataFrame:
     """Style-level cells of initial-mode entities with a generic number that fail the
-    style-colour check. An entity may also be in the initial extract; it is then staged
-    by both."""
-    qualifying = generic_entities(wb, INITIAL).join(
-        reference_match(wb, INITIAL), ENTITY, "left_anti")
-    rows = wb.in_mode(INITIAL).join(wb.mapped(style_level_only=True), "fields_id").join(
-        qualifying, ENTITY, "left_semi")
-    return staged(wb, rows)
+    style-colour check (see ``initial_extracts``)."""
+    qualifying = generic_entities(wb, INITIAL).join(reference_match(wb, INITIAL), ENTITY, "left_anti")
+    return staged(wb, wb.in_mode(INITIAL).join(wb.mapped(style_level_only=True), "fields_id").join(
+        qualifying, ENTITY, "left_semi"))

@@ -38,6 +38,7 @@ from tidemark.operators.workbook import (
     Workbook,
     delta_extract,
     initial_extract,
+    initial_extracts,
     style_only_extract,
 )
 from tidemark.sources.state import FeedState, materialise, new_state_root
@@ -62,35 +63,34 @@ class ChangeFeedParts:
     gone: DataFrame
     tombstones: DataFrame
     staged: DataFrame
+    workbook: Workbook
 
 
-def workbook(t: Tables, snapshot: DataFrame | None = None) -> Workbook:
+def workbook(t: Tables, snapshot: DataFrame | None = None, workdir: str | None = None) -> Workbook:
     return Workbook(t.cells, t.templates, t.seasons, t.field_map, t.style_colours,
-                    snapshot if snapshot is not None else t.reporting)
+                    snapshot if snapshot is not None else t.reporting, workdir)
 
 
 def anchor_set(wb: Workbook, since, until, workdir: str | None = None):
     """The four extracts, the backfill and the distinct anchors built from them.
 
-    With ``workdir``, the delta extract and then the other three are each written once
-    there and read back, so the many branches that read them do not recompute them.
+    With ``workdir``, the delta extract and then the other three (the initial and
+    style-only extracts from one scan, plus the backfill) are each written once there
+    and read back, so the many branches that read them do not recompute them.
     """
     spark = wb.cells.sparkSession
     delta = delta_extract(wb, since, until)
-    if workdir:
-        delta = materialise(spark, delta, os.path.join(workdir, "delta"))
-    backfill = A.anchor_backfill(wb, delta)
-    initial = initial_extract(wb)
-    style = style_only_extract(wb)
-    if workdir:
-        others = union_all(backfill.withColumn("__part", F.lit("backfill")),
-                           initial.withColumn("__part", F.lit("initial")),
-                           style.withColumn("__part", F.lit("style")))
-        others = materialise(spark, others, os.path.join(workdir, "extracts"))
-        backfill, initial, style = [
-            others.filter(F.col("__part") == p).drop("__part") for p in ("backfill", "initial", "style")]
-    anchors = A.anchor_records(delta, backfill, initial, style)
-    return delta, backfill, initial, style, anchors
+    if not workdir:
+        backfill = A.anchor_backfill(wb, delta)
+        initial, style = initial_extract(wb), style_only_extract(wb)
+        return delta, backfill, initial, style, A.anchor_records(delta, backfill, initial, style)
+    delta = materialise(spark, delta, os.path.join(workdir, "delta"))
+    others = union_all(A.anchor_backfill(wb, delta).withColumn("part", F.lit("backfill")),
+                       initial_extracts(wb))
+    others = materialise(spark, others, os.path.join(workdir, "extracts"))
+    backfill, initial, style = [
+        others.filter(F.col("part") == p).drop("part") for p in ("backfill", "initial", "style")]
+    return delta, backfill, initial, style, A.anchor_records(delta, backfill, initial, style)
 
 
 def change_feed_parts(t: Tables, run_ts=DEFAULT_RUN_TS, since=None, snapshot: DataFrame | None = None,
@@ -102,7 +102,7 @@ def change_feed_parts(t: Tables, run_ts=DEFAULT_RUN_TS, since=None, snapshot: Da
     if since is None:
         since = watermark(t.run_log)[1]
     ledger = ledger if ledger is not None else t.adoptions
-    wb = workbook(t, snapshot)
+    wb = workbook(t, snapshot, workdir)
     delta, backfill, initial, style, anchors = anchor_set(wb, since, run_ts, workdir)
     anchors = materialise(t.spark, anchors, os.path.join(workdir, "anchors"))
     flags = materialise(t.spark, A.anchor_flags(anchors, t.seasons, ledger), os.path.join(workdir, "flags"))
@@ -123,8 +123,8 @@ def change_feed_parts(t: Tables, run_ts=DEFAULT_RUN_TS, since=None, snapshot: Da
         "left",
     ).withColumnRenamed("__flag", "new_add_delete").drop("__mt", "__row", "__choice")
 
-    derived = D.derived_records(anchors, flags, wb.reporting, t.cells, t.brands)
-    gone = L.gone_pairs(ledger, L.live_pairs(t.cells, t.templates, t.seasons))
+    derived = D.derived_records(anchors, flags, wb.reporting, wb.key_cells, t.brands)
+    gone = L.gone_pairs(ledger, L.live_pairs(wb.key_cells))
     tombstones = L.delete_tombstones(gone, run_ts)
     records = union_all(
         base,
@@ -133,7 +133,7 @@ def change_feed_parts(t: Tables, run_ts=DEFAULT_RUN_TS, since=None, snapshot: Da
     )
     staged = date_normalise(records, t.field_map)
     return ChangeFeedParts(delta, backfill, initial, style, anchors, flags, refresh, keyless,
-                           derived, gone, tombstones, staged)
+                           derived, gone, tombstones, staged, wb)
 
 
 def seed_state(t: Tables) -> dict[str, DataFrame]:
@@ -162,7 +162,7 @@ def run(spark: SparkSession, t: Tables, state: FeedState, run_ts=DEFAULT_RUN_TS)
         F.lit(run_ts).cast("timestamp_ntz").alias("backup_date")))
     registered = L.ledger_register(ledger, parts.flags, run_ts)
     next_ledger = state.write("adoptions", run_id, L.ledger_prune(
-        registered, L.live_pairs(t.cells, t.templates, seasons)))
+        registered, L.live_pairs(parts.workbook.key_cells)))
     next_seasons = state.write("seasons", run_id, L.season_promotion(seasons))
     records = counted.get["rows"]
     run_log = state.commit(run_id, run_ts, records)
