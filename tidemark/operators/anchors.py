@@ -61,7 +61,7 @@ def anchor_backfill(wb: Workbook, delta_rows: DataFrame) -> DataFrame:
 
 
 def anchor_backfill_as_written(wb: Workbook, delta_rows: DataFrame) -> DataFrame:
-    """The backfill as originally loaded: one anchor per distinct combination of a present
+    """The literal backfill: one anchor per distinct combination of a present
     field-3 value and a (create, modify) date pair of the entity's changed cells."""
     targets = _entities_without_anchor(delta_rows)
     choices = (

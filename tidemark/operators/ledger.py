@@ -43,7 +43,7 @@ def ledger_prune(ledger: DataFrame, live: DataFrame) -> DataFrame:
 
 
 def ledger_prune_as_written(ledger: DataFrame, live: DataFrame) -> DataFrame:
-    """The prune as originally written: workbook and choice tested separately, so a live
+    """The literal prune: workbook and choice tested separately, so a live
     pair whose workbook and choice each appear among gone pairs is removed too."""
     gone = gone_pairs(ledger, live)
     g = gone.select("magtemplates_id").distinct().withColumn("__g", F.lit(True))
@@ -64,7 +64,7 @@ def ledger_register(ledger: DataFrame, flags: DataFrame, run_ts) -> DataFrame:
 
 
 def ledger_register_as_written(ledger: DataFrame, anchors: DataFrame, seasons: DataFrame, run_ts) -> DataFrame:
-    """Registration as originally written: each anchor row of an initial-mode season (by
+    """The literal registration: each anchor row of an initial-mode season (by
     year and name, once per matching season row) is added, already present or not."""
     initial = season_modes(seasons).filter(F.col("mode") == INITIAL).select(
         F.col("year").alias("season_year"), F.col("name").alias("season_name"))

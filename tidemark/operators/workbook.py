@@ -262,7 +262,7 @@ def delta_extract(wb: Workbook, since, until) -> DataFrame:
 
 
 def delta_extract_as_written(wb: Workbook, since) -> DataFrame:
-    """The delta extract with the original load's row multiplication and no upper bound.
+    """The literal delta extract: joins that multiply rows, and no upper time bound.
 
     Each qualifying cell appears m x n times: m counts the entity's present generic-number
     cells, n the (style cell, colour cell, master row) triples that match. Both are
