@@ -345,3 +345,16 @@ def article_change_stream(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return detect_article_changes(spark, t, os.path.join(root, "article_chars.parquet*"), ARTICLE_SINCE)
 
+
+
+# ------------------------------------------------------------------ monitoring
+
+def staged_field_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Shape of one change-feed run's staged records, per exported field."""
+    return V.staged_field_profile(CF.change_feed_parts(_t(spark, root)).staged)
+
+
+def ledger_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per workbook, how the ledger of exported choices matches the live workbooks."""
+    t = _t(spark, root)
+    return L.ledger_coverage(t.adoptions, _live(t))

@@ -116,3 +116,25 @@ def season_promotion(seasons: DataFrame) -> DataFrame:
     return seasons.withColumn(
         "initial_data_loaded",
         F.when(F.coalesce(initial, F.lit(False)), F.lit("Y")).otherwise(F.col("initial_data_loaded")))
+
+
+def ledger_coverage(ledger: DataFrame, live: DataFrame) -> DataFrame:
+    """Per workbook: distinct ledger pairs, how many are live or gone, and how many live
+    present choices the ledger does not hold yet.
+
+    Both sides are tagged and unioned, then aggregated per pair and per workbook, so no
+    outer join is needed and each side is shuffled once by pair.
+    """
+    tagged = ledger.select(*PAIR, F.lit(True).alias("in_ledger"), F.lit(False).alias("is_live")).unionByName(
+        live.filter(present("planning_choice")).select(
+            *PAIR, F.lit(False).alias("in_ledger"), F.lit(True).alias("is_live")))
+    pairs = tagged.groupBy(*PAIR).agg(F.bool_or("in_ledger").alias("l"), F.bool_or("is_live").alias("c"))
+    def n(cond):
+        return F.sum(F.when(cond, 1).otherwise(0)).cast("long")
+
+    return pairs.groupBy("magtemplates_id").agg(
+        n(F.col("l")).alias("ledger_pairs"),
+        n(F.col("l") & F.col("c")).alias("live_pairs"),
+        n(F.col("l") & ~F.col("c")).alias("gone_pairs"),
+        n(~F.col("l") & F.col("c")).alias("unregistered_choices"),
+    )

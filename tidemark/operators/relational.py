@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Tables whose size does not grow with the data (seasons, field map, brands, value
-# texts, run log) are broadcast outright. Anything else goes through ``small`` below.
-DEFAULT_BROADCAST_ROWS = 1_000_000
+# texts, run log) are broadcast outright. Anything else goes through ``small`` below:
+# 100,000 rows of a ten-column dimension is a few tens of megabytes per executor.
+DEFAULT_BROADCAST_ROWS = 100_000
 
 
 def fixed(df: DataFrame) -> DataFrame:

@@ -79,3 +79,13 @@ def concatenated_key_collisions(cells: DataFrame) -> DataFrame:
         (F.col("magtemplates_id_a") == F.col("magtemplates_id_b")) & (F.col("row_id_a") < F.col("row_id_b")))
     return a.join(b, (F.col("key_text") == F.col("__k")) & first).drop("__k")
 
+
+
+def staged_field_profile(staged: DataFrame) -> DataFrame:
+    """Per exported field of a run's staged records: how many records, how many with an
+    absent value (null or empty) and how many distinct entities they cover."""
+    return staged.groupBy("sf_fieldname", "sort_order").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.sum(F.when(present("fieldvalue"), 0).otherwise(1)).cast("long").alias("absent"),
+        F.count_distinct("magtemplates_id", "row_id").alias("entities"),
+    )

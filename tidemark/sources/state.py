@@ -70,6 +70,7 @@ class FeedState:
 
     def __init__(self, spark: SparkSession, root: str, seed: dict[str, DataFrame]):
         self.spark, self.root, self.seed = spark, root, seed
+        self._last: tuple[int | None] | None = None
         # An empty run-0 partition makes the log readable before the first commit.
         empty = spark.createDataFrame([], schemas.RUN_LOG)
         empty.coalesce(1).write.mode("overwrite").parquet(self._path("run_log", 0))
@@ -90,9 +91,11 @@ class FeedState:
         return own if seed is None else seed.unionByName(own)
 
     def last_committed(self) -> int | None:
-        """The greatest run id committed by this store (one small aggregate)."""
-        row = self.logged_runs().agg(F.max("id")).first()
-        return row[0]
+        """The greatest run id committed by this store (one small aggregate, remembered
+        until the next commit)."""
+        if self._last is None:
+            self._last = (self.logged_runs().agg(F.max("id")).first()[0],)
+        return self._last[0]
 
     def current(self, table: str) -> DataFrame:
         """The version of ``table`` written by the last committed run, else the seed."""
@@ -112,4 +115,5 @@ class FeedState:
         """Append the run-log row; the run becomes visible to readers."""
         row = self.spark.createDataFrame([(run_id, run_ts, records)], schemas.RUN_LOG)
         row.coalesce(1).write.mode("overwrite").parquet(self._path("run_log", run_id))
+        self._last = None
         return self.run_log()
