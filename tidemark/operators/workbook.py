@@ -97,15 +97,20 @@ class Workbook:
 
     @cached_property
     def key_cells(self) -> DataFrame:
-        """Cells of the fixed-meaning fields in watched workbooks, with mode and season."""
+        """Cells of the fixed-meaning fields in watched workbooks, with mode and season.
+
+        Only the six cell columns are written to the work table; the template's mode and
+        season are joined back from the (small) template side when it is read.
+        """
         t = self.watched.select(
             F.col("id").alias("magtemplates_id"), "mode", "season_year", "season_name")
-        key = self.cells.filter(F.col("fields_id").isin(*KEY_FIELDS)).join(t, "magtemplates_id")
+        key = self.cells.filter(F.col("fields_id").isin(*KEY_FIELDS)).join(
+            t.select("magtemplates_id"), "magtemplates_id", "left_semi")
         if self.workdir:
             from tidemark.sources.state import materialise
 
             key = materialise(self.cells.sparkSession, key, os.path.join(self.workdir, "key_cells"))
-        return key
+        return key.join(t, "magtemplates_id")
 
     @cached_property
     def context(self) -> DataFrame:
