@@ -36,3 +36,16 @@ def test_article_window_reaches_the_scans(spark, data_dir):
 def test_fixed_tables_are_broadcast(spark, data_dir):
     plan = plan_of(jobs.mapped_cells(spark, os.path.join(data_dir, "sf0.001")))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_delta_extract_pushes_the_window_to_the_cell_scan(spark, data_dir):
+    plan = plan_of(jobs.delta_extract(spark, os.path.join(data_dir, "sf0.001")))
+    assert "PushedFilters: [IsNotNull(modified_date), GreaterThan(modified_date" in plan
+    for word in FORBIDDEN:
+        assert word not in plan, word
+
+
+def test_key_cell_scan_prunes_columns_and_fields(spark, data_dir):
+    t = Tables(spark, os.path.join(data_dir, "sf0.001"))
+    plan = plan_of(CF.workbook(t).key_cells)
+    assert "In(fields_id" in plan or "fields_id IN" in plan
