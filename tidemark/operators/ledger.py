@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import concat_skip_nulls, id_text, present
-from tidemark.operators.relational import fixed
+from tidemark.operators.relational import fixed, update_where
 from tidemark.operators.workbook import CHOICE, INITIAL, season_modes
 
 PAIR = ["magtemplates_id", "planning_choice"]
@@ -113,9 +113,7 @@ def delete_tombstones(gone: DataFrame, run_ts) -> DataFrame:
 def season_promotion(seasons: DataFrame) -> DataFrame:
     """Next season state: every initial-mode season (Y/N exactly) moves to delta mode."""
     initial = (F.col("track_delta") == "Y") & (F.col("initial_data_loaded") == "N")
-    return seasons.withColumn(
-        "initial_data_loaded",
-        F.when(F.coalesce(initial, F.lit(False)), F.lit("Y")).otherwise(F.col("initial_data_loaded")))
+    return update_where(seasons, F.coalesce(initial, F.lit(False)), initial_data_loaded=F.lit("Y"))
 
 
 def ledger_coverage(ledger: DataFrame, live: DataFrame) -> DataFrame:
