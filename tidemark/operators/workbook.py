@@ -158,17 +158,23 @@ def scope_by_mode(wb: Workbook, mode: str = "either") -> DataFrame:
         "modified_date", "mode")
 
 
+def check_cells(wb: Workbook, mode: str, within: DataFrame | None = None) -> DataFrame:
+    """Present key cells of ``mode`` that the eligibility checks read, optionally only
+    for the entities in ``within``. Both checks derive from this one frame, so the
+    shuffle by entity that restricts it is planned once and reused."""
+    fields = (STYLE_NUMBER, COLOUR_CODE, GENERIC_NUMBER, *ADOPTION_DATES)
+    cells = wb.key_in_mode(mode).filter(F.col("fields_id").isin(*fields) & present("fieldvalue"))
+    return cells if within is None else cells.join(within, ENTITY, "left_semi")
+
+
 def required_attributes(wb: Workbook, mode: str = DELTA, within: DataFrame | None = None) -> DataFrame:
     """Entities in ``mode`` with a present generic number and a present adoption date.
 
-    Only the four relevant fields are shuffled, and the map-side partial aggregate
-    reduces them to one row per entity and partition before the exchange.
+    The map-side partial aggregate reduces the cells to one row per entity and
+    partition before the exchange.
     """
     dates = F.col("fields_id").isin(*ADOPTION_DATES)
-    cells = wb.key_in_mode(mode).filter(
-        ((F.col("fields_id") == GENERIC_NUMBER) | dates) & present("fieldvalue"))
-    if within is not None:
-        cells = cells.join(within, ENTITY, "left_semi")
+    cells = check_cells(wb, mode, within).filter((F.col("fields_id") == GENERIC_NUMBER) | dates)
     return (
         cells.groupBy(*ENTITY)
         .agg(F.bool_or(F.col("fields_id") == GENERIC_NUMBER).alias("g"), F.bool_or(dates).alias("d"))
@@ -185,10 +191,7 @@ def reference_match(wb: Workbook, mode: str = DELTA, within: DataFrame | None =
     season (an equi-join, not a pairing of the entity's cells); an entity matches when
     one of its colour-code cells is among them.
     """
-    cells = wb.key_in_mode(mode).filter(
-        F.col("fields_id").isin(STYLE_NUMBER, COLOUR_CODE) & present("fieldvalue"))
-    if within is not None:
-        cells = cells.join(within, ENTITY, "left_semi")
+    cells = check_cells(wb, mode, within)
     styles = cells.filter(F.col("fields_id") == STYLE_NUMBER).select(
         *ENTITY, F.col("fieldvalue").alias("zz_plmid"),
         F.col("season_year").alias("flex_year"), F.col("season_name").alias("flex_season"))
