@@ -7,6 +7,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from tests.fixtures import RUN_TS, base_rows, tables
+from tidemark import schemas
 from tidemark.plans import change_feed as CF
 from tidemark.sources.state import FeedState
 
@@ -27,6 +28,11 @@ def test_runs_carry_state_and_retry_is_idempotent(spark):
     assert (log[-1].id, log[-1].runtime, log[-1].records) == (2, RUN_TS, staged1)
     assert [r.initial_data_loaded for r in first["seasons"].collect()] == ["Y"]
     assert {(r.magtemplates_id, r.planning_choice) for r in first["ledger"].collect()} == {(10, "PC1")}
+    def shape(schema):
+        return [(f.name, f.dataType) for f in schema.fields]
+
+    assert shape(first["staged"].schema) == shape(schemas.STAGED_WITH_FLAG)
+    assert shape(first["archive"].schema) == shape(schemas.ARCHIVE)
     archive = first["archive"]
     assert archive.count() == staged1
     assert archive.select("id").distinct().count() == staged1

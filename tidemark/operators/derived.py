@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.text import concat_skip_nulls, id_text, present
+from tidemark.functions.text import concat_skip_nulls, id_text, present, trim_key
 from tidemark.operators.relational import fixed, union_all
 from tidemark.operators.workbook import ENTITY, SIZE_SCALE
 
@@ -163,10 +163,9 @@ FIBRE_TEXT_LENGTH = 1000
 
 def choice_article_max(articles: DataFrame) -> DataFrame:
     """Per planning choice (trimmed, present), its greatest article number as text."""
-    c = F.trim(F.col("zz_choiceid"))
     return (
-        articles.select(c.alias("choice"), "matnr")
-        .filter(present("choice"))
+        articles.select(trim_key(F.col("zz_choiceid")).alias("choice"), "matnr")
+        .filter(F.col("choice").isNotNull())
         .groupBy("choice").agg(F.max("matnr").alias("article"))
     )
 

@@ -63,7 +63,8 @@ def marker(left: DataFrame, keys: DataFrame, on: Sequence[str], name: str) -> Da
     ``left``; a null key gives false.
     """
     k = keys.select(*on).distinct().withColumn(name, F.lit(True))
-    return left.join(k, list(on), "left").withColumn(name, F.coalesce(F.col(name), F.lit(False)))
+    joined = left.join(k, list(on), "left")
+    return joined.select(*left.columns, F.coalesce(F.col(name), F.lit(False)).alias(name))
 
 
 def merge_update(target: DataFrame, source_keys: DataFrame, on: Sequence[str],

@@ -26,6 +26,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark import schemas
 from tidemark.operators import anchors as A
 from tidemark.operators import derived as D
 from tidemark.operators import ledger as L
@@ -131,7 +132,7 @@ def change_feed_parts(t: Tables, run_ts=DEFAULT_RUN_TS, since=None, snapshot: Da
         derived.withColumn("new_add_delete", F.lit(None).cast("string")),
         tombstones,
     )
-    staged = date_normalise(records, t.field_map)
+    staged = date_normalise(records, t.field_map).select(*schemas.STAGED_WITH_FLAG.fieldNames())
     return ChangeFeedParts(delta, backfill, initial, style, anchors, flags, refresh, keyless,
                            derived, gone, tombstones, staged, wb)
 

@@ -7,7 +7,6 @@ loudly at the scan instead of silently changing a join key's type.
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    BooleanType,
     DecimalType,
     IntegerType,
     LongType,
@@ -135,8 +134,3 @@ ARCHIVE = StructType(
     [StructField("id", L, True)] + STAGED.fields + [StructField("backup_date", TS, True)]
 )
 
-ENTITY_FLAGS = _struct(
-    ("magtemplates_id", L), ("row_id", L), ("mode", S), ("has_generic", BooleanType()),
-    ("has_date", BooleanType()), ("has_choice", BooleanType()),
-    ("colour_match", BooleanType()), ("snapshot_colour", BooleanType()),
-)

@@ -44,12 +44,6 @@ def shared_dir(spark: SparkSession) -> str:
     return d
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint()`` usable, pointing it at the shared folder."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_dir(spark))
-
-
 def materialise(spark: SparkSession, df: DataFrame, folder: str) -> DataFrame:
     """Write ``df`` once as Parquet under ``folder`` and return it read back.
 
