@@ -346,7 +346,6 @@ def article_change_stream(spark: SparkSession, root: str) -> DataFrame:
     return detect_article_changes(spark, t, os.path.join(root, "article_chars.parquet*"), ARTICLE_SINCE)
 
 
-
 # ------------------------------------------------------------------ monitoring
 
 def staged_field_profile(spark: SparkSession, root: str) -> DataFrame:

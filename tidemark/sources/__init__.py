@@ -1,0 +1 @@
+"""Declared-schema input scans and the versioned state a feed carries between runs."""
