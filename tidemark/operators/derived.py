@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import concat_skip_nulls, id_text, present, trim_key
-from tidemark.operators.relational import fixed, union_all
+from tidemark.operators.relational import first_per_key, fixed, union_all
 from tidemark.operators.workbook import ENTITY, SIZE_SCALE
 
 ANCHOR_CONTEXT = [
@@ -182,8 +182,9 @@ def fibre_texts(articles: DataFrame, bodies: DataFrame, languages: DataFrame, va
                 headers: DataFrame, article_roots: DataFrame) -> DataFrame:
     """One English fibre-content text per article through the product-safety text chain:
     text body -> English language record (by the first 20 characters of its object) ->
-    value assignment -> header -> root article. The newest text (by update date, then
-    text, nulls last) wins; it is cut to 1,000 characters."""
+    value assignment -> header -> root article. The newest text wins (by update date,
+    then by the whole text, nulls last); only the exported value is cut to the record
+    field's 1,000 characters."""
     key = F.substring(F.col("objek"), 1, RECORD_KEY_LENGTH)
     english = languages.filter(
         (F.col("atinn") == TEXT_LANGUAGE_NAME) & (F.col("atwrt") == ENGLISH_TEXT)
@@ -196,12 +197,11 @@ def fibre_texts(articles: DataFrame, bodies: DataFrame, languages: DataFrame, va
         .join(headers.select(F.col("recn").alias("recntvh"), "recnroot"), "recntvh")
         .join(article_roots, "recnroot")
         .join(articles.select(F.col("article").alias("matnr")).distinct(), "matnr", "left_semi")
-        .select("matnr", "upddat", F.substring("header", 1, FIBRE_TEXT_LENGTH).alias("text"))
+        .select("matnr", "upddat", "header")
     )
-    from tidemark.operators.relational import first_per_key
-
-    best = first_per_key(chain, ["matnr"], [F.col("upddat").desc_nulls_last(), F.col("text").desc_nulls_last()])
-    return best.select(F.col("matnr").alias("article"), "text")
+    best = first_per_key(chain, ["matnr"], [F.col("upddat").desc_nulls_last(), F.col("header").desc_nulls_last()])
+    return best.select(F.col("matnr").alias("article"),
+                       F.substring("header", 1, FIBRE_TEXT_LENGTH).alias("text"))
 
 
 def fibre_content(anchors: DataFrame, resolved: DataFrame, texts: DataFrame) -> DataFrame:
