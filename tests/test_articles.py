@@ -89,3 +89,21 @@ def test_values_multiply(spark):
     assert {(r.treatment, r.ticket_price) for r in out} == {
         ("Washed", Decimal("5.00")), ("Washed", Decimal("6.00")),
         ("Brushed", Decimal("5.00")), ("Brushed", Decimal("6.00"))}
+
+
+def test_article_runs_move_the_lower_bound(spark):
+    import tempfile
+
+    from tidemark.plans import article_feed as AF
+    from tidemark.sources.state import FeedState
+
+    rows = base()
+    frames = {k: spark.createDataFrame(v, schemas.INPUTS[k]) for k, v in rows.items()}
+    t = Tables(spark, "", frames)
+    state = FeedState(spark, tempfile.mkdtemp(prefix="articles-"), {})
+    first = AF.run(spark, t, state, UNTIL, initial_since=SINCE)
+    assert first["record"].count() == 1
+    second = AF.run(spark, t, state, UNTIL + dt.timedelta(days=5), initial_since=SINCE)
+    assert second["record"].count() == 0
+    log = sorted((r.id, r.runtime, r.records) for r in second["run_log"].collect())
+    assert log == [(1, UNTIL, 1), (2, UNTIL + dt.timedelta(days=5), 0)]
