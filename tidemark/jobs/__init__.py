@@ -119,8 +119,9 @@ def style_only_extract(spark: SparkSession, root: str) -> DataFrame:
 
 def _anchors(spark, root):
     t = _t(spark, root)
-    wb = CF.workbook(t)
-    return t, wb, CF.anchor_set(wb, _since(t), RUN_TS, new_state_root(spark, "anchors"))
+    workdir = new_state_root(spark, "anchors")
+    wb = CF.workbook(t, workdir=workdir)
+    return t, wb, CF.anchor_set(wb, _since(t), RUN_TS, workdir)
 
 
 def anchor_backfill(spark: SparkSession, root: str) -> DataFrame:
@@ -177,8 +178,8 @@ def trigger_fields(spark: SparkSession, root: str) -> DataFrame:
 
 
 def size_run_fields(spark: SparkSession, root: str) -> DataFrame:
-    t = _t(spark, root)
-    return D.size_run_fields(anchor_records(spark, root), t.reporting, CF.workbook(t).key_cells)
+    t, wb, parts = _anchors(spark, root)
+    return D.size_run_fields(parts[4], t.reporting, wb.key_cells)
 
 
 def derived_records(spark: SparkSession, root: str) -> DataFrame:
