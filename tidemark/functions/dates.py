@@ -13,7 +13,7 @@ applying it once):
    the first comma is read as in rule 2 (``1/5/2025, 3:04 PM``).
 
 Anything that does not match its rule exactly, or names an impossible date such as
-``2/30/2025``, is left as it is. Surrounding spaces are not trimmed.
+``2/30/2025`` or year 0000, is left as it is. Surrounding spaces are not trimmed.
 """
 
 from __future__ import annotations
@@ -59,8 +59,9 @@ def parse_dmy(v: Column) -> Column:
 
 def parse_mdy(v: Column) -> Column:
     """``M/d/yyyy`` to ISO text, or null."""
-    iso = _iso(F.regexp_extract(v, _MDY, 3), F.regexp_extract(v, _MDY, 1), F.regexp_extract(v, _MDY, 2))
-    return F.when(v.rlike(_MDY), iso)
+    year = F.regexp_extract(v, _MDY, 3)
+    iso = _iso(year, F.regexp_extract(v, _MDY, 1), F.regexp_extract(v, _MDY, 2))
+    return F.when(v.rlike(_MDY) & (year != "0000"), iso)
 
 
 def mdy_part(v: Column) -> Column:

@@ -212,7 +212,7 @@ records AS (
   UNION ALL SELECT * FROM tomb
 )
 SELECT r.mag_id, r.mag_name, r.magtemplates_id, r.magtemplates_name, r.row_id, r.brand_id, r.brand_name,
-  r.seasons_id, r.season_year, r.season_name, r.season_shortname, r.sf_fieldname, coalesce(CASE WHEN (length(r.fieldvalue) <= 9 AND length(r.fieldvalue) - length(replace(r.fieldvalue, '-', '')) = 2 AND regexp_full_match(r.fieldvalue, '[0-9]{1,2}-[A-Za-z]{3}-[0-9]{2}') AND list_position(['JAN','FEB','MAR','APR','MAY','JUN','JUL','AUG','SEP','OCT','NOV','DEC'], upper(regexp_extract(r.fieldvalue, '^([0-9]{1,2})-([A-Za-z]{3})-([0-9]{2})$', 2))) > 0) THEN strftime(try_strptime('20' || regexp_extract(r.fieldvalue, '^([0-9]{1,2})-([A-Za-z]{3})-([0-9]{2})$', 3) || '-' || lpad(CAST(list_position(['JAN','FEB','MAR','APR','MAY','JUN','JUL','AUG','SEP','OCT','NOV','DEC'], upper(regexp_extract(r.fieldvalue, '^([0-9]{1,2})-([A-Za-z]{3})-([0-9]{2})$', 2))) AS VARCHAR), 2, '0') || '-' || lpad(regexp_extract(r.fieldvalue, '^([0-9]{1,2})-', 1), 2, '0'), '%Y-%m-%d'), '%Y-%m-%d') END, CASE WHEN f.text_date = 'Y' AND (strpos(substr(r.fieldvalue, 1, 4), '/') > 0 AND regexp_full_match((CASE WHEN length(r.fieldvalue) <= 10 THEN r.fieldvalue WHEN strpos(r.fieldvalue, ',') > 0 THEN split_part(r.fieldvalue, ',', 1) END), '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')) THEN strftime(try_strptime(regexp_extract((CASE WHEN length(r.fieldvalue) <= 10 THEN r.fieldvalue WHEN strpos(r.fieldvalue, ',') > 0 THEN split_part(r.fieldvalue, ',', 1) END), '^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$', 3) || '-' || lpad(regexp_extract((CASE WHEN length(r.fieldvalue) <= 10 THEN r.fieldvalue WHEN strpos(r.fieldvalue, ',') > 0 THEN split_part(r.fieldvalue, ',', 1) END), '^([0-9]{1,2})/', 1), 2, '0') || '-' || lpad(regexp_extract((CASE WHEN length(r.fieldvalue) <= 10 THEN r.fieldvalue WHEN strpos(r.fieldvalue, ',') > 0 THEN split_part(r.fieldvalue, ',', 1) END), '^([0-9]{1,2})/([0-9]{1,2})/', 2), 2, '0'), '%Y-%m-%d'), '%Y-%m-%d') END, r.fieldvalue) AS fieldvalue,
+  r.seasons_id, r.season_year, r.season_name, r.season_shortname, r.sf_fieldname, coalesce(CASE WHEN (length(r.fieldvalue) <= 9 AND length(r.fieldvalue) - length(replace(r.fieldvalue, '-', '')) = 2 AND regexp_full_match(r.fieldvalue, '[0-9]{1,2}-[A-Za-z]{3}-[0-9]{2}') AND list_position(['JAN','FEB','MAR','APR','MAY','JUN','JUL','AUG','SEP','OCT','NOV','DEC'], upper(regexp_extract(r.fieldvalue, '^([0-9]{1,2})-([A-Za-z]{3})-([0-9]{2})$', 2))) > 0) THEN strftime(try_strptime('20' || regexp_extract(r.fieldvalue, '^([0-9]{1,2})-([A-Za-z]{3})-([0-9]{2})$', 3) || '-' || lpad(CAST(list_position(['JAN','FEB','MAR','APR','MAY','JUN','JUL','AUG','SEP','OCT','NOV','DEC'], upper(regexp_extract(r.fieldvalue, '^([0-9]{1,2})-([A-Za-z]{3})-([0-9]{2})$', 2))) AS VARCHAR), 2, '0') || '-' || lpad(regexp_extract(r.fieldvalue, '^([0-9]{1,2})-', 1), 2, '0'), '%Y-%m-%d'), '%Y-%m-%d') END, CASE WHEN f.text_date = 'Y' AND (strpos(substr(r.fieldvalue, 1, 4), '/') > 0 AND regexp_full_match((CASE WHEN length(r.fieldvalue) <= 10 THEN r.fieldvalue WHEN strpos(r.fieldvalue, ',') > 0 THEN split_part(r.fieldvalue, ',', 1) END), '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') AND regexp_extract((CASE WHEN length(r.fieldvalue) <= 10 THEN r.fieldvalue WHEN strpos(r.fieldvalue, ',') > 0 THEN split_part(r.fieldvalue, ',', 1) END), '([0-9]{4})$', 1) <> '0000') THEN strftime(try_strptime(regexp_extract((CASE WHEN length(r.fieldvalue) <= 10 THEN r.fieldvalue WHEN strpos(r.fieldvalue, ',') > 0 THEN split_part(r.fieldvalue, ',', 1) END), '^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$', 3) || '-' || lpad(regexp_extract((CASE WHEN length(r.fieldvalue) <= 10 THEN r.fieldvalue WHEN strpos(r.fieldvalue, ',') > 0 THEN split_part(r.fieldvalue, ',', 1) END), '^([0-9]{1,2})/', 1), 2, '0') || '-' || lpad(regexp_extract((CASE WHEN length(r.fieldvalue) <= 10 THEN r.fieldvalue WHEN strpos(r.fieldvalue, ',') > 0 THEN split_part(r.fieldvalue, ',', 1) END), '^([0-9]{1,2})/([0-9]{1,2})/', 2), 2, '0'), '%Y-%m-%d'), '%Y-%m-%d') END, r.fieldvalue) AS fieldvalue,
   r.sort_order, r.segment_count, r.create_date, r.modified_date, r.status, r.new_add_delete
 FROM records r LEFT JOIN field_map f ON f.salesforce_name = r.sf_fieldname
 ) staged
