@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import exact, mixing, neardup, packing, quality
+from tidemark.llm import exact, mixing, neardup, packing, quality, repeats
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,6 +24,12 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     return exact.copies(documents(spark, folder))
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document, what is left without passages of 200 bytes or more that occur elsewhere."""
+    return repeats.remove_repeats(documents(spark, folder)).select(
+        "doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), "kept_sha256")
+
+
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, the class of near-duplicates that it belongs to."""
     return neardup.near_copies(documents(spark, folder))
