@@ -7,9 +7,12 @@ follows their edit similarity. Texts that share an element are candidates. A pai
 near-duplicate if its five-word windows agree to 0.8 or more (Jaccard, repeats counted)
 and a banded alignment of the words confirms that 0.8 or more of them match in order.
 
-Within a bucket of equal elements all texts are compared with one of them; only texts that
-this leaves unlinked are compared with the others. Work thus grows with the size of a
-group of copies, not with its square, and no link between classes is lost.
+Within a bucket of equal elements all texts are compared with one text. A text that this
+leaves unlinked can be closer to another only through windows that the one lacks, so the
+bucket is dealt anew by those, until this joins no more classes. That one
+text is first a member of the bucket and then the centre of the largest class in it, from
+which others differ by little. Work thus grows with the size of a group of copies, not
+with its square.
 """
 
 from __future__ import annotations
@@ -28,6 +31,8 @@ from tidemark.sources.state import materialise, new_state_root
 WINDOW, SIMILAR = 5, 0.8
 #: Elements of a sketch, and windows in an element
 ELEMENTS, DEPTH = 16, 4
+#: Windows by which a text is dealt anew after a comparison
+OWN = 24
 _MOST = np.iinfo(np.uint64).max
 
 
@@ -75,7 +80,7 @@ def _elements(keys: np.ndarray, rows: np.ndarray, n: int) -> np.ndarray:
         order = np.sort(np.stack(taken), axis=0)
         value = np.full(len(some), j, np.uint64)
         for at in order:
-            value = mix(value * np.uint64(0x9FB21C651E98DF25) + np.append(keys, np.uint64(0))[at], 7)
+            value = mix(value * np.uint64(0x9FB21C651E98DF25) + np.append(labelled, np.uint64(0))[at], 7)
         out[some, j] = value
     return out
 
@@ -131,40 +136,82 @@ def edits(a: np.ndarray, b: np.ndarray, most: int) -> int:
     return most + 1
 
 
-def similar(a: np.ndarray, b: np.ndarray) -> bool:
-    """Whether two texts, as arrays of word hashes, are near-duplicates."""
-    if min(len(a), len(b)) < WINDOW:
-        return np.array_equal(a, b)
-    keys = [_labelled(windows(x, rows, WINDOW)[1], rows[WINDOW - 1 :]) for x in (a, b) for rows in [np.zeros(len(x), np.int64)]]
-    common = len(np.intersect1d(*keys, assume_unique=True))
-    if common < SIMILAR * (len(keys[0]) + len(keys[1]) - common):
-        return False
-    most = int((1 - SIMILAR) * max(len(a), len(b)))
-    return edits(a, b, most) <= most
-
-
-def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sides(part: pa.RecordBatch, side: str) -> tuple[np.ndarray, ...]:
+    """Of the texts on one side of pairs: word hashes and bounds, windows and their text numbers, and keys."""
+    t = Texts.of(part.column(f"text_{side}"))
+    starts, ends, rows = t.words()
+    words = t.hashes(t.sums(lower=True), starts, ends)
+    at, keys = windows(words, rows, WINDOW)
+    bounds = np.searchsorted(rows, np.arange(len(t) + 1))
+    return words, bounds, _labelled(keys, rows[at]), rows[at], _text_keys(words, rows, len(t)).view(np.int64)
+
+
+def compare(part: pa.RecordBatch) -> pa.RecordBatch:
+    """Compare the texts of each pair (``a``, ``b``, ``text_a``, ``text_b``): whether they are
+    near-duplicates, how many windows only b has, and the first of those by hash."""
+    (words_a, bounds_a, one, row_a, key_a), (words_b, bounds_b, other, row_b, key_b) = (_sides(part, s) for s in "ab")
+    n = part.num_rows
+    shared = np.isin(mix(other ^ mix(row_b.astype(np.uint64), 8)), mix(one ^ mix(row_a.astype(np.uint64), 8)))
+    common = np.bincount(row_b[shared], minlength=n)
+    n_a, n_b = np.bincount(row_a, minlength=n), np.bincount(row_b, minlength=n)
+    linked = (common > 0) & (common >= SIMILAR * (n_a + n_b - common))
+    for i in np.flatnonzero(linked | (key_a == key_b)):
+        a, b = words_a[bounds_a[i] : bounds_a[i + 1]], words_b[bounds_b[i] : bounds_b[i + 1]]
+        most = int((1 - SIMILAR) * max(len(a), len(b)))
+        linked[i] = edits(a, b, most) <= most
+    own, row = other[~shared], row_b[~shared]
+    order = np.lexsort((own, row))
+    own, row = own[order], row[order]
+    extra = np.bincount(row, minlength=n)
+    first = np.arange(len(row)) - np.repeat(np.cumsum(extra) - extra, extra) < OWN
+    lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(np.minimum(extra, OWN))), pa.int32()), pa.array(own[first].view(np.int64)))
+    out = pa.RecordBatch.from_arrays([part.column("a"), part.column("b"), pa.array(linked), pa.array(extra), lists],
+                                     ["a", "b", "linked", "extra", "own"])
+    return out.filter(pa.array((key_a == part.column("a").to_numpy()) & (key_b == part.column("b").to_numpy())))
+
+
+def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for half in slices(batch, "text_a"):
             for part in slices(half, "text_b"):
-                sides = []
-                for side in "ab":
-                    t = Texts.of(part.column(f"text_{side}"))
-                    starts, ends, rows = t.words()
-                    words = t.hashes(t.sums(lower=True), starts, ends)
-                    sides.append((words, np.searchsorted(rows, np.arange(len(t) + 1)), _text_keys(words, rows, len(t)).view(np.int64)))
-                (wa, ba, ka), (wb, bb, kb) = sides
-                right = (ka == part.column("a").to_numpy()) & (kb == part.column("b").to_numpy())
-                linked = [bool(right[i]) and similar(wa[ba[i] : ba[i + 1]], wb[bb[i] : bb[i + 1]]) for i in range(len(right))]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("a"), part.column("b"), pa.array(linked, pa.bool_())], ["a", "b", "linked"])
-
-
-def _checked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Pairs of keys (a, b) with whether the texts are near-duplicates."""
-    for side in "ab":
-        pairs = pairs.join(texts.toDF(side, f"text_{side}"), side)
-    return pairs.select("a", "b", "text_a", "text_b").mapInArrow(_verify, "a long, b long, linked boolean").filter("linked").select("a", "b").distinct()
+                yield compare(part)
+
+
+def _classes(entries: DataFrame, texts: DataFrame, root: str) -> DataFrame:
+    """Classes (``node``, ``least``) of the near-duplicates that share a bucket of `entries`
+    (``bucket``, ``key``, ``n``, ``rank``)."""
+    spark, links, n, joined = entries.sparkSession, None, 0, 0
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    members = entries.select("key", "n", "rank").distinct()
+    best = F.min(F.struct("n", "rank", "key"))["key"]
+    dealt = entries.join(entries.groupBy("bucket").agg(best.alias("a")), "bucket")
+    while True:
+        pairs = dealt.filter("key != a").select("a", F.col("key").alias("b")).distinct()
+        # Comparing takes longer than its few bytes suggest, so these partitions are not to be merged.
+        both = pairs.join(texts.toDF("a", "text_a"), "a").repartition(parts, "b").join(texts.toDF("b", "text_b"), "b")
+        both = both.select("a", "b", "text_a", "text_b")
+        found = materialise(spark, both.mapInArrow(_compared, "a long, b long, linked boolean, extra long, own array<long>"), f"{root}/compared-{n}")
+        new = found.filter("linked").select("a", "b")
+        links = new if links is None else links.union(new)
+        nodes = components(links)
+        before, joined = joined, nodes.count()
+        if joined == before:  # this round joined no classes
+            return nodes
+        classes = members.join(nodes, F.col("key") == F.col("node"), "left")
+        classes = classes.select("key", "n", "rank", F.coalesce("least", "key").alias("class"))
+        if n == 0:  # the same buckets again, now with the centre of a class in place of any member
+            centres = classes.groupBy("class").agg(F.min(F.struct("rank", "n", "key")).alias("centre"))
+            left = entries.select("bucket", "key").join(classes.join(centres, "class"), "key")
+            lead = F.min("centre")["key"]
+        else:
+            own = found.select("a", F.col("b").alias("key"), "extra", F.explode("own").alias("window"))
+            own = own.select("key", "extra", F.xxhash64("a", "window").alias("bucket"))
+            # The text with the fewest windows of its own has just what the last one lacked.
+            left, lead = own.join(classes, "key"), F.min(F.struct("extra", "n", "key"))["key"]
+        leads = left.groupBy("bucket").agg(lead.alias("a"), F.min("class").alias("low"), F.max("class").alias("high"))
+        n += 1
+        dealt = left.join(leads.filter("low < high"), "bucket").select("bucket", "key", "a")
+        dealt = materialise(spark, dealt, f"{root}/dealt-{n}")
 
 
 def near_copies(docs: DataFrame) -> DataFrame:
@@ -183,25 +230,16 @@ def near_copies(docs: DataFrame) -> DataFrame:
     texts = sketches.filter("doc_id is not null and n_words > 0").groupBy("key").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_words").alias("n"), F.first("elements").alias("elements"))
     entries = texts.select("key", "n", F.posexplode("elements").alias("nth", "element"))
-    buckets = entries.groupBy("nth", "element").agg(F.min(F.struct("key", "n")).alias("lead"), F.count("*").alias("size"))
-    entries = materialise(spark, entries.join(buckets.filter("size > 1"), ["nth", "element"]), f"{root}/entries")
-    ids = entries.select("key").distinct().join(texts.select("key", "doc_id"), "key")
+    entries = entries.select("key", "n", F.xxhash64("nth", "element").alias("bucket"))
+    buckets = entries.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1")
+    entries = materialise(spark, entries.join(buckets, "bucket"), f"{root}/buckets")
+    # Of equally short texts, the one in the most company leads: it is nearest to what the others were made from.
+    ranks = entries.groupBy("key").agg((-F.sum("size")).alias("rank"))
+    entries = materialise(spark, entries.join(ranks, "key").select("bucket", "key", "n", "rank"), f"{root}/entries-0")
+    ids = ranks.select("key").join(texts.select("key", "doc_id"), "key")
     read = materialise(spark, docs.select("doc_id", "text").join(ids, "doc_id").select("key", "text"), f"{root}/texts")
 
-    near = lambda a, b: (F.col(a) >= SIMILAR * F.col(b) - WINDOW) & (F.col(b) >= SIMILAR * F.col(a) - WINDOW)
-    led = entries.filter("key != lead.key").filter(near("n", "lead.n"))
-    linked = materialise(spark, _checked(led.select(F.col("lead.key").alias("a"), F.col("key").alias("b")).distinct(), read), f"{root}/linked")
-    # What its bucket's first text leaves unlinked is compared with all others that aren't in its class yet.
-    classes = components(linked)
-    known = entries.join(classes, F.col("key") == F.col("node"), "left").withColumn("class", F.coalesce("least", "key"))
-    known = materialise(spark, known.select("nth", "element", "key", "n", "class", F.col("lead.key").alias("lead")), f"{root}/known")
-    alone = known.filter("key != lead").join(linked.toDF("lead", "key"), ["lead", "key"], "left_anti")
-    alone = alone.select("nth", "element", F.col("key").alias("other"), F.col("n").alias("other_n"), F.col("class").alias("other_class"))
-    rest = known.filter("key != lead").join(alone, ["nth", "element"]).filter("class != other_class").filter(near("n", "other_n"))
-    rest = rest.select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")).distinct()
-    more = materialise(spark, _checked(rest, read), f"{root}/more")
-
-    classes = components(linked.union(more))
+    classes = _classes(entries, read, root)
     named = texts.select("key", "doc_id").join(classes, F.col("key") == F.col("node"), "left")
     named = named.select("key", F.coalesce("least", "key").alias("class"), "doc_id")
     least = named.groupBy("class").agg(F.min("doc_id").alias("class_id"))
