@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import exact, mixing, neardup, packing, quality, repeats
+from tidemark.llm import exact, lm, mixing, neardup, packing, quality, repeats
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,3 +45,8 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     docs = documents(spark, folder)
     return packing.pack(docs.select(
         "doc_id", "source", mixing.n_words(F.col("text")).alias("size"), F.xxhash64(exact.normal(F.col("text"))).alias("cluster")))
+
+
+def model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of each document under a model of the other documents."""
+    return lm.score_texts(documents(spark, folder))
