@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import exact, lm, mixing, neardup, packing, quality, repeats
+from tidemark.llm import exact, lm, mixing, neardup, packing, pieces, quality, repeats, shards
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,3 +50,13 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of each document under a model of the other documents."""
     return lm.score_texts(documents(spark, folder))
+
+
+def piece_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of tokenizer pieces of each document."""
+    return pieces.count_pieces(documents(spark, folder), pieces.vocabulary(pieces.default_vocabulary()))
+
+
+def training_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Token sequences of all documents in the order in which training reads them."""
+    return shards.training_order(documents(spark, folder), shards.default_ranks())
