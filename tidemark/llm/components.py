@@ -2,23 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tidemark.sources.state import materialise, new_state_root
 
 
-def _star(edges: DataFrame, large: bool) -> DataFrame:
-    """Link each node's larger (or smaller) neighbours to the least node around it."""
-    if large:
-        around = edges.union(edges.select("b", "a"))
-    else:
-        around = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    least = around.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"))
-    near = around.join(least, "a")
-    if large:
-        return near.filter("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
-    return near.select(F.col("b").alias("a"), F.col("least").alias("b")).union(least.toDF("a", "b")).filter("a != b").distinct()
+def _star(edges: DataFrame) -> DataFrame:
+    """Link each node's larger neighbours, then its smaller ones, to the least node around it."""
+    around = Window.partitionBy("a")
+    large = edges.union(edges.select("b", "a")).withColumn("least", F.least(F.min("b").over(around), "a"))
+    large = large.filter("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    small = large.withColumn("least", F.min("b").over(around))
+    links = F.explode(F.array(F.struct("a", F.col("least").alias("b")), F.struct(F.col("b").alias("a"), F.col("least").alias("b"))))
+    return small.select(links.alias("link")).select("link.*").filter("a != b").distinct()
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -30,11 +27,12 @@ def components(edges: DataFrame) -> DataFrame:
     """
     spark = edges.sparkSession
     root = new_state_root(spark, "components")
-    state = lambda df: tuple(df.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
-    edges = materialise(spark, edges.toDF("a", "b").filter("a != b").distinct(), f"{root}/0")
-    before, now, n = None, state(edges), 0
-    while now != before and now[0]:
-        n += 1
-        edges = materialise(spark, _star(_star(edges, True), False), f"{root}/{n}")
-        before, now = now, state(edges)
-    return edges.toDF("node", "least")
+    edges, before, n = edges.toDF("a", "b").filter("a != b"), None, 0
+    while True:
+        seen = Observation()
+        state = F.count("*").alias("n"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("hash")
+        edges = materialise(spark, _star(edges).observe(seen, *state), f"{root}/{n}")
+        now = seen.get
+        if now == before or not now["n"]:
+            return edges.toDF("node", "least")
+        before, n = now, n + 1

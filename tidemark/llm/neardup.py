@@ -180,7 +180,7 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _classes(entries: DataFrame, texts: DataFrame, root: str) -> DataFrame:
     """Classes (``node``, ``least``) of the near-duplicates that share a bucket of `entries`
     (``bucket``, ``key``, ``n``, ``rank``)."""
-    spark, links, n, joined = entries.sparkSession, None, 0, 0
+    spark, nodes, n, joined = entries.sparkSession, None, 0, 0
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     members = entries.select("key", "n", "rank").distinct()
     best = F.min(F.struct("n", "rank", "key"))["key"]
@@ -192,8 +192,7 @@ def _classes(entries: DataFrame, texts: DataFrame, root: str) -> DataFrame:
         both = both.select("a", "b", "text_a", "text_b")
         found = materialise(spark, both.mapInArrow(_compared, "a long, b long, linked boolean, extra long, own array<long>"), f"{root}/compared-{n}")
         new = found.filter("linked").select("a", "b")
-        links = new if links is None else links.union(new)
-        nodes = components(links)
+        nodes = components(new if nodes is None else nodes.union(new))
         before, joined = joined, nodes.count()
         if joined == before:  # this round joined no classes
             return nodes
