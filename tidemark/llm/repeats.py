@@ -12,6 +12,7 @@ repeats, and those whose occurrences follow different bytes are maximal.
 from __future__ import annotations
 
 import hashlib
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -122,7 +123,11 @@ def _edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Stretches of segments that repeats cover; rows come ordered by anchor."""
 
     def settle(rows: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
-        found = {(number, start, start + size) for size, places in maximal_repeats([r[2] for r in rows]) for number, start in places}
+        covered = defaultdict(set)
+        for size, places in maximal_repeats([r[2] for r in rows]):
+            for number, start in places:
+                covered[number].add((start, start + size))
+        found = [(number, *span) for number, spans in covered.items() for span in merge(list(spans))]
         return pa.RecordBatch.from_arrays(
             [pa.array([rows[f[0]][0] for f in found], pa.int64()), pa.array([rows[f[0]][1] for f in found], pa.int64()),
              pa.array([f[1] for f in found], pa.int64()), pa.array([f[2] for f in found], pa.int64())], ["anchor", "content", "low", "high"])
