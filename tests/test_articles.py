@@ -107,3 +107,10 @@ def test_article_runs_move_the_lower_bound(spark):
     assert second["record"].count() == 0
     log = sorted((r.id, r.runtime, r.records) for r in second["run_log"].collect())
     assert log == [(1, UNTIL, 1), (2, UNTIL + dt.timedelta(days=5), 0)]
+
+
+def test_long_counters_match_no_shorter_code(spark):
+    from tidemark.functions.text import pad_code
+
+    rows = spark.createDataFrame([(7,), (1234,), (12345,)], "n int")
+    assert [r[0] for r in rows.select(pad_code(rows.n)).collect()] == ["0007", "1234", "12345"]

@@ -22,6 +22,8 @@ CASES = [
     ("2025-01-05", "Y", "2025-01-05"),
     ("05.01.2025", "Y", "05.01.2025"),
     ("TBD", "Y", "TBD"),
+    ("5-JAN-25\n", "N", "5-JAN-25\n"),
+    ("1/5/2025\n", "Y", "1/5/2025\n"),
     (None, "Y", None),
     ("", "Y", ""),
 ]

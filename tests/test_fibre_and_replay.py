@@ -34,7 +34,7 @@ def test_fibre_text_is_newest_english_text(spark):
                                      "magtemplates_id long, row_id long, choice string, article string")
     got = {r.article: r.text for r in fibre_texts(resolved, bodies, languages, values, headers, roots).collect()}
     assert got["M1"] == "wool"                      # newer English text; German one ignored
-    assert len(got["M2"]) == 1000 and got["M2"].startswith("cotton ")
+    assert len(got["M2"]) > 1000 and got["M2"].startswith("cotton ")
     assert "M3" not in got
 
 

@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 # English three-letter month abbreviations, January to December.
 MONTHS = ["JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "OCT", "NOV", "DEC"]
 
-_DMY = r"^([0-9]{1,2})-([A-Za-z]{3})-([0-9]{2})$"
-_MDY = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
+_DMY = r"^([0-9]{1,2})-([A-Za-z]{3})-([0-9]{2})\z"
+_MDY = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
 
 
 def _iso(year: Column, month: Column, day: Column) -> Column:

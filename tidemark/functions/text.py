@@ -36,8 +36,9 @@ def strip_zeros(c: Column) -> Column:
 
 
 def pad_code(c: Column, width: int = 4) -> Column:
-    """Left-pad a counter with zeros to ``width`` characters; longer input is truncated."""
-    return F.lpad(c.cast("string"), width, "0")
+    """Left-pad a counter with zeros to ``width`` characters; longer input stays whole."""
+    text = c.cast("string")
+    return F.when(F.length(text) < width, F.lpad(text, width, "0")).otherwise(text)
 
 
 def id_text(c: Column) -> Column:

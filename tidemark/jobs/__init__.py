@@ -61,9 +61,8 @@ def season_modes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def season_promotion(spark: SparkSession, root: str) -> DataFrame:
-    t = _t(spark, root)
-    state = FeedState(spark, new_state_root(spark, "seasons"), {})
-    return state.write("seasons", 1, L.season_promotion(t.seasons))
+    """Season state that a change-feed run writes with its other outputs."""
+    return _run(spark, root)["seasons"]
 
 
 def scope_by_mode(spark: SparkSession, root: str) -> DataFrame:
@@ -332,19 +331,21 @@ def size_characteristic(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ------------------------------------------------------------------ streams
+# A stream takes a folder or a pattern; these patterns match the table's own name alone,
+# whether it is a file or a folder.
 
 def cell_change_stream(spark: SparkSession, root: str) -> DataFrame:
     from tidemark.streaming.cells import capture_cell_changes
 
     t = _t(spark, root)
-    return capture_cell_changes(spark, t, os.path.join(root, "cells.parquet*"), _since(t))
+    return capture_cell_changes(spark, t, os.path.join(root, "cells.parque[t]"), _since(t))
 
 
 def article_change_stream(spark: SparkSession, root: str) -> DataFrame:
     from tidemark.streaming.articles import detect_article_changes
 
     t = _t(spark, root)
-    return detect_article_changes(spark, t, os.path.join(root, "article_chars.parquet*"), ARTICLE_SINCE)
+    return detect_article_changes(spark, t, os.path.join(root, "article_chars.parque[t]"), ARTICLE_SINCE)
 
 
 # ------------------------------------------------------------------ monitoring

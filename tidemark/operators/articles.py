@@ -153,7 +153,9 @@ def article_record(changed: DataFrame, articles: DataFrame, chars: DataFrame, ch
     extensions, sizes, subbrands and prices.
     """
     base = required_descriptions(changed, articles, lookups["short_texts"], lookups["long_texts"])
-    decoded = characteristic_pivot(changed, characteristic_decode(changed, chars, char_texts))
+    # The record has no ticket text, so several of them must not repeat it.
+    decoded = characteristic_decode(changed, chars, char_texts).filter(F.col("attribute_name") != "TICKET")
+    decoded = characteristic_pivot(changed, decoded)
     raw = raw_characteristics(changed, chars)
     sizes = size_resolution(size_characteristic(changed, chars), lookups["sizes"]).drop("size_code")
     j = (

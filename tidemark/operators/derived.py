@@ -158,7 +158,6 @@ def derived_records(anchors: DataFrame, flags: DataFrame, snapshot: DataFrame,
 FIBRE_TEXT_CATEGORY = "Z_INT_FB_P"
 TEXT_LANGUAGE_NAME, ENGLISH_TEXT = "Z_INT_LANG", "EN"
 RECORD_KEY_LENGTH = 20
-FIBRE_TEXT_LENGTH = 1000
 
 
 def choice_article_max(articles: DataFrame) -> DataFrame:
@@ -183,8 +182,7 @@ def fibre_texts(articles: DataFrame, bodies: DataFrame, languages: DataFrame, va
     """One English fibre-content text per article through the product-safety text chain:
     text body -> English language record (by the first 20 characters of its object) ->
     value assignment -> header -> root article. The newest text wins (by update date,
-    then by the whole text, nulls last); only the exported value is cut to the record
-    field's 1,000 characters."""
+    then by text, nulls last) and is exported whole."""
     key = F.substring(F.col("objek"), 1, RECORD_KEY_LENGTH)
     english = languages.filter(
         (F.col("atinn") == TEXT_LANGUAGE_NAME) & (F.col("atwrt") == ENGLISH_TEXT)
@@ -200,8 +198,7 @@ def fibre_texts(articles: DataFrame, bodies: DataFrame, languages: DataFrame, va
         .select("matnr", "upddat", "header")
     )
     best = first_per_key(chain, ["matnr"], [F.col("upddat").desc_nulls_last(), F.col("header").desc_nulls_last()])
-    return best.select(F.col("matnr").alias("article"),
-                       F.substring("header", 1, FIBRE_TEXT_LENGTH).alias("text"))
+    return best.select(F.col("matnr").alias("article"), F.col("header").alias("text"))
 
 
 def fibre_content(anchors: DataFrame, resolved: DataFrame, texts: DataFrame) -> DataFrame:

@@ -65,9 +65,10 @@ class FeedState:
     def __init__(self, spark: SparkSession, root: str, seed: dict[str, DataFrame]):
         self.spark, self.root, self.seed = spark, root, seed
         self._last: tuple[int | None] | None = None
-        # An empty run-0 partition makes the log readable before the first commit.
+        # An empty run-0 partition makes the log readable before the first commit; readers
+        # may be using one that is there already.
         empty = spark.createDataFrame([], schemas.RUN_LOG)
-        empty.coalesce(1).write.mode("overwrite").parquet(self._path("run_log", 0))
+        empty.coalesce(1).write.mode("ignore").parquet(self._path("run_log", 0))
 
     def _path(self, table: str, run_id: int | None = None) -> str:
         p = os.path.join(self.root, table)

@@ -29,11 +29,11 @@ def article_changes(articles: DataFrame, chars_stream: DataFrame, since) -> Data
 
 
 def detect_article_changes(spark: SparkSession, t: Tables, source: str, since,
-                           folder: str | None = None, files_per_batch: int = 1) -> DataFrame:
+                           folder: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Run the detection over the Parquet files of ``source`` (a folder or glob) until caught
     up; returns the sink."""
-    stream = spark.readStream.schema(schemas.ARTICLE_CHARS).option(
-        "maxFilesPerTrigger", files_per_batch).parquet(source)
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    stream = spark.readStream.schema(schemas.ARTICLE_CHARS).options(**limit).parquet(source)
     out, ckpt = stream_folders(spark, "article_change_stream", folder)
     run_to_completion(spark, article_changes(t.articles, stream, since).writeStream.outputMode("append"), out, ckpt)
     return read_sink(spark, out, CHANGED)

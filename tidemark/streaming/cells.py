@@ -25,7 +25,7 @@ def cell_changes(wb: Workbook, cells_stream: DataFrame, since) -> DataFrame:
 
 
 def capture_cell_changes(spark: SparkSession, t: Tables, source: str, since,
-                         folder: str | None = None, files_per_batch: int = 1) -> DataFrame:
+                         folder: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Run the capture over the Parquet files of ``source`` (a folder or glob) until caught
     up; returns the sink.
 
@@ -33,7 +33,8 @@ def capture_cell_changes(spark: SparkSession, t: Tables, source: str, since,
     where the last run stopped.
     """
     wb = Workbook(t.cells, t.templates, t.seasons, t.field_map)
-    stream = spark.readStream.schema(schemas.CELLS).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    stream = spark.readStream.schema(schemas.CELLS).options(**limit).parquet(source)
     out, ckpt = stream_folders(spark, "cell_change_stream", folder)
     run_to_completion(spark, cell_changes(wb, stream, since).writeStream.outputMode("append"), out, ckpt)
     return read_sink(spark, out, schemas.STAGED)
