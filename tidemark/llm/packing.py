@@ -17,8 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.sources.state import materialise, new_state_root
+
 CAPACITY = 2048
-GROUP_ROWS = 50_000
+GROUP_ROWS = 10_000
 #: A source or duplicate group with over this share of a group's rows gets an index of its own.
 FREQUENT = 1 / 64
 
@@ -88,6 +90,7 @@ def pack(docs: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     documents that fill a sequence on average.
     """
     rows = docs.select("doc_id", "source", F.coalesce("size", F.lit(0)).cast("long").alias("size"), F.col("cluster").cast("long").alias("cluster"))
+    rows = materialise(docs.sparkSession, rows, new_state_root(docs.sparkSession, "packing"))  # sizes come from whole texts
     total = rows.agg(F.count("*").alias("n"), F.sum(F.col("size") % capacity).alias("words")).first()
     groups = max(1, -(-total["n"] // GROUP_ROWS))
     apart = rows.groupBy("source").agg(F.count("*").alias("docs")).filter(F.col("docs") * 2.0 * capacity <= F.lit(float(total["words"] or 0)))
