@@ -12,6 +12,7 @@ import duckdb
 TABLES = [
     "cells", "templates", "seasons", "field_map", "brands", "style_colours", "reporting",
     "adoptions", "run_log", "articles", "article_chars", "char_texts",
+    "article_codes", "style_texts", "article_details", "safety_texts",
 ]
 
 

@@ -32,9 +32,22 @@ def base():
     }
 
 
-def record(spark, rows):
+def tables(spark, rows):
+    """The feed's tables from ``rows``, whose small lookups are put into the master's combined tables."""
+    rows = dict(rows)
+    rows["style_texts"] = [(m, lang, "maktm", text) for m, lang, text in rows.pop("short_texts")]
+    rows["style_texts"] += [(m, lang, "maktx", text) for m, lang, text in rows.pop("long_texts")]
+    rows["article_codes"] = [(code, *[None] * 6, *parts, None) for code, *parts in rows.pop("sizes")]
+    rows["article_codes"] += [(*h, None, None, None) for h in rows.pop("hierarchy")]
+    rows["article_codes"] += [(code, *[None] * 8, text) for code, text in rows.pop("subbrands")]
+    prices = [p[1:] for p in rows.pop("prices")]
+    rows["article_details"] = [(*e, prices) for e in rows.pop("extensions") or [(ART, *[None] * 8)]]
     frames = {k: spark.createDataFrame(v, schemas.INPUTS[k]) for k, v in rows.items()}
-    return article_feed_record(Tables(spark, "", frames), SINCE, UNTIL).collect()
+    return Tables(spark, "", frames)
+
+
+def record(spark, rows):
+    return article_feed_record(tables(spark, rows), SINCE, UNTIL).collect()
 
 
 def test_base_article(spark):
@@ -97,9 +110,7 @@ def test_article_runs_move_the_lower_bound(spark):
     from tidemark.plans import article_feed as AF
     from tidemark.sources.state import FeedState
 
-    rows = base()
-    frames = {k: spark.createDataFrame(v, schemas.INPUTS[k]) for k, v in rows.items()}
-    t = Tables(spark, "", frames)
+    t = tables(spark, base())
     state = FeedState(spark, tempfile.mkdtemp(prefix="articles-"), {})
     first = AF.run(spark, t, state, UNTIL, initial_since=SINCE)
     assert first["record"].count() == 1
@@ -114,3 +125,20 @@ def test_long_counters_match_no_shorter_code(spark):
 
     rows = spark.createDataFrame([(7,), (1234,), (12345,)], "n int")
     assert [r[0] for r in rows.select(pad_code(rows.n)).collect()] == ["0007", "1234", "12345"]
+
+
+def test_every_lookup_lands_in_its_column(spark):
+    rows = base()
+    rows["hierarchy"] = [("SC1", "S", "Sector", "C", "Category", "Class", "Subclass")]
+    rows["subbrands"] = [("SB1", "Sub-brand")]
+    rows["extensions"] = [(ART, "Collection", "Cycle", "Fabric", "Colours", "Org", "Pattern", "Sea blue", "Office")]
+    rows["prices"] = [(ART, "1108", "A", Decimal("9.99")), (ART, "1200", "A", Decimal("1.00"))]
+    names = ["LININGLEVEL", "PRICEPOINT", "COVERAGE_CH", "STRUCTURE_CH", "GRAPHIC_CH", "TICKET"]
+    rows["article_chars"] += [(ART, ART, n, 1, None, "001", OLD) for n in names] + [(ART, ART, "TICKET", 2, None, "001", OLD)]
+    rows["char_texts"] += [(n, "0001", "E", n.lower()) for n in names] + [("TICKET", "0002", "E", "second")]
+    (r,) = record(spark, rows)  # two ticket texts make one record
+    assert tuple(r) == (
+        "120", "SB1", "Sub-brand", "PH", "Short", "S", "Sector", "C", "Category", "MK", "Class", "34", "Collection",
+        Decimal("1.500"), Decimal("1.200"), "YES", "Active", "Cycle", "Fabric", "Colours", "Org", "Pattern",
+        "lininglevel", Decimal("9.99"), "Washed", "coverage_ch", "structure_ch", "graphic_ch", "120", "Sea blue",
+        "Subclass", "Long", STYLE, "pricepoint", "GTIN", "Office")

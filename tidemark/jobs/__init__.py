@@ -13,21 +13,27 @@ import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tidemark import schemas
+from tidemark.functions.text import present
 from tidemark.operators import anchors as A
 from tidemark.operators import articles as R
 from tidemark.operators import derived as D
 from tidemark.operators import ledger as L
+from tidemark.operators import published as P
 from tidemark.operators import values as V
 from tidemark.operators import workbook as W
-from tidemark.operators.runlog import run_log_next as _run_log_next
 from tidemark.operators.runlog import watermark, watermark_read as _watermark_read
+from tidemark.plans import article_feed as AF
 from tidemark.plans import change_feed as CF
+from tidemark.plans.replay import change_feed_history, history, replay
 from tidemark.sources.state import FeedState, new_state_root
 from tidemark.sources.tables import Tables
 
 RUN_TS = CF.DEFAULT_RUN_TS
 ARTICLE_SINCE = dt.datetime(2026, 12, 1)
+REPLAY_TIMES = [dt.datetime(2026, 12, 11), dt.datetime(2026, 12, 21), RUN_TS]
 
 SQL_DIR = os.path.dirname(__file__)
 
@@ -262,10 +268,10 @@ def concatenated_key_collisions(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------------ full change-feed runs
 
-def _run(spark, root, run_ts=RUN_TS):
+def _run(spark, root, run_ts=RUN_TS, safety_texts=None):
     t = _t(spark, root)
     state = FeedState(spark, new_state_root(spark, "change_feed"), CF.seed_state(t))
-    return CF.run(spark, t, state, run_ts)
+    return CF.run(spark, t, state, run_ts, safety_texts)
 
 
 def change_feed(spark: SparkSession, root: str) -> DataFrame:
@@ -285,20 +291,33 @@ def run_log_next(spark: SparkSession, root: str) -> DataFrame:
     return _run(spark, root)["run_log"]
 
 
-def run_log_append(spark: SparkSession, root: str, records: int) -> DataFrame:
-    """The run log with one row for a run of ``records`` staged records at the default time."""
-    return _run_log_next(spark, _t(spark, root).run_log, RUN_TS, records)
+def change_feed_with_fibre(spark: SparkSession, root: str) -> DataFrame:
+    """Staged records of one change-feed run that also exports fibre-content texts."""
+    return _run(spark, root, safety_texts=_t(spark, root).safety_texts)["staged"]
 
 
 def change_feed_replay(spark: SparkSession, root: str) -> DataFrame:
     """Four consecutive daily runs ending at the default run time, carrying ledger, season
     flags and run log; returns every run's staged records tagged with its run time."""
-    from tidemark.plans.replay import replay
-
     times = [RUN_TS - dt.timedelta(days=d) for d in (3, 2, 1, 0)]
     return replay(spark, _t(spark, root), times)
 
 
+def ledger_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every ledger version that three change-feed runs wrote, to audit registrations and prunes."""
+    return change_feed_history(spark, _t(spark, root), REPLAY_TIMES, "ledger")
+
+
+def staged_field_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Records per field of three change-feed runs, to see how a feed's shape moves."""
+    return P.staged_field_counts(change_feed_history(spark, _t(spark, root), REPLAY_TIMES, "staged"))
+
+
+def published_records(spark: SparkSession, root: str) -> DataFrame:
+    """The target table that three change-feed runs leave behind."""
+    return P.published_records(change_feed_history(spark, _t(spark, root), REPLAY_TIMES, "staged"))
+
+
 # ------------------------------------------------------------------ article feed
 
 def _changed(t: Tables) -> DataFrame:
@@ -330,6 +349,66 @@ def size_characteristic(spark: SparkSession, root: str) -> DataFrame:
     return R.size_characteristic(_changed(t), t.article_chars)
 
 
+def _lookups(t: Tables) -> dict[str, DataFrame]:
+    return R.master_lookups(t.article_codes, t.style_texts, t.article_details)
+
+
+def required_descriptions(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    found = _lookups(t)
+    return R.required_descriptions(_changed(t), t.articles, found["short_texts"], found["long_texts"])
+
+
+def dimension_enrich(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    found = _lookups(t)
+    changed = t.articles.join(_changed(t), "matnr", "left_semi")
+    return R.dimension_enrich(changed, found["hierarchy"], found["extensions"], found["subbrands"])
+
+
+def active_price(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return R.active_price(_changed(t), _lookups(t)["prices"])
+
+
+def size_resolution(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return R.size_resolution(R.size_characteristic(_changed(t), t.article_chars), _lookups(t)["sizes"])
+
+
+def article_record(spark: SparkSession, root: str) -> DataFrame:
+    return AF.article_feed_record(_t(spark, root), ARTICLE_SINCE, RUN_TS)
+
+
+def article_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Records of one article run, written with its run log."""
+    state = FeedState(spark, new_state_root(spark, "article_feed"), {})
+    return AF.run(spark, _t(spark, root), state, RUN_TS, initial_since=ARTICLE_SINCE)["record"]
+
+
+def article_feed_replay(spark: SparkSession, root: str) -> DataFrame:
+    """Records of three article runs, each exporting what changed since the one before."""
+    t = _t(spark, root)
+    first = spark.createDataFrame([(1, ARTICLE_SINCE, None)], schemas.RUN_LOG)
+    state = FeedState(spark, new_state_root(spark, "article_feed_replay"), {"run_log": first})
+    return history(lambda ts: AF.run(spark, t, state, ts), state, REPLAY_TIMES, "record")
+
+
+def marketplace_readiness(spark: SparkSession, root: str) -> DataFrame:
+    """Per live planning choice, how many of its articles reach each stage of the article feed."""
+    t = _t(spark, root)
+    choice = (F.col("fields_id") == W.CHOICE) & present("fieldvalue")
+    choices = W.scope_by_mode(CF.workbook(t), "either").filter(choice).select(F.col("fieldvalue").alias("planning_choice")).distinct()
+    return R.marketplace_readiness(choices, t.articles, t.article_chars, t.style_texts, t.article_details)
+
+
+def fibre_content(spark: SparkSession, root: str) -> DataFrame:
+    """The fibre-content record of each anchor whose article has an English text."""
+    t, wb, parts = _anchors(spark, root)
+    resolved = D.article_resolution(parts[4], t.articles)
+    return D.fibre_content(parts[4], resolved, D.fibre_texts(resolved, *D.safety_chain(t.safety_texts)))
+
+
 # ------------------------------------------------------------------ streams
 # A stream takes a folder or a pattern; these patterns match the table's own name alone,
 # whether it is a file or a folder.

@@ -1,7 +1,9 @@
--- What changed articles returns, stated in DuckDB SQL over the input tables.
-WITH chg AS (
-  SELECT DISTINCT a.matnr FROM articles a JOIN article_chars c ON c.objek = a.matnr
-  WHERE c.atinn = 'MARKETPLACE' AND c.atwrt = '0001'
-    AND ((a.last_update_ts > TIMESTAMP '2026-12-01 00:00:00' AND a.last_update_ts <= TIMESTAMP '2027-01-01 00:00:00') OR (c.last_update_ts > TIMESTAMP '2026-12-01 00:00:00' AND c.last_update_ts <= TIMESTAMP '2027-01-01 00:00:00'))
+-- Articles flagged for the marketplace that have a change in the window on either side.
+SELECT matnr FROM (
+  SELECT matnr, 'article' AS origin, last_update_ts AS changed FROM articles
+  UNION ALL
+  SELECT objek, 'flag', last_update_ts FROM article_chars WHERE atinn = 'MARKETPLACE' AND atwrt = '0001'
 )
-SELECT * FROM chg
+GROUP BY matnr
+HAVING count(DISTINCT origin) = 2
+  AND bool_or(changed > TIMESTAMP '2026-12-01' AND changed <= TIMESTAMP '2027-01-01')

@@ -1,10 +1,19 @@
--- What raw characteristics returns, stated in DuckDB SQL over the input tables.
-WITH chg AS (
-  SELECT DISTINCT a.matnr FROM articles a JOIN article_chars c ON c.objek = a.matnr
-  WHERE c.atinn = 'MARKETPLACE' AND c.atwrt = '0001'
-    AND ((a.last_update_ts > TIMESTAMP '2026-12-01 00:00:00' AND a.last_update_ts <= TIMESTAMP '2027-01-01 00:00:00') OR (c.last_update_ts > TIMESTAMP '2026-12-01 00:00:00' AND c.last_update_ts <= TIMESTAMP '2027-01-01 00:00:00'))
+-- Every combination of an article's marketplace flags and style lifecycles.
+WITH chosen AS (
+  SELECT matnr FROM (
+    SELECT matnr, 'article' AS origin, last_update_ts AS changed FROM articles
+    UNION ALL
+    SELECT objek, 'flag', last_update_ts FROM article_chars WHERE atinn = 'MARKETPLACE' AND atwrt = '0001'
+  )
+  GROUP BY matnr
+  HAVING count(DISTINCT origin) = 2
+    AND bool_or(changed > TIMESTAMP '2026-12-01' AND changed <= TIMESTAMP '2027-01-01')
+), held AS (
+  SELECT objek AS matnr,
+    list(if(atwrt IS NOT DISTINCT FROM '0001', 'YES', 'NO')) FILTER (atinn = 'MARKETPLACE') AS flags,
+    list(atwrt) FILTER (atinn = 'STYLE_LIFECYCLE') AS cycles
+  FROM article_chars GROUP BY ALL
+), flagged AS (
+  SELECT matnr, unnest(flags) AS market_place, cycles FROM held SEMI JOIN chosen USING (matnr)
 )
-SELECT chg.matnr, CASE WHEN m.atwrt = '0001' THEN 'YES' ELSE 'NO' END AS market_place,
-  s.atwrt AS style_lifecycle
-FROM chg LEFT JOIN article_chars m ON m.objek = chg.matnr AND m.atinn = 'MARKETPLACE'
-LEFT JOIN article_chars s ON s.objek = chg.matnr AND s.atinn = 'STYLE_LIFECYCLE'
+SELECT matnr, market_place, unnest(coalesce(cycles, [NULL])) AS style_lifecycle FROM flagged

@@ -1,8 +1,15 @@
--- What size characteristic returns, stated in DuckDB SQL over the input tables.
-WITH chg AS (
-  SELECT DISTINCT a.matnr FROM articles a JOIN article_chars c ON c.objek = a.matnr
-  WHERE c.atinn = 'MARKETPLACE' AND c.atwrt = '0001'
-    AND ((a.last_update_ts > TIMESTAMP '2026-12-01 00:00:00' AND a.last_update_ts <= TIMESTAMP '2027-01-01 00:00:00') OR (c.last_update_ts > TIMESTAMP '2026-12-01 00:00:00' AND c.last_update_ts <= TIMESTAMP '2027-01-01 00:00:00'))
+-- Size codes of class 026 by trimmed object; articles without one have a null.
+WITH chosen AS (
+  SELECT matnr FROM (
+    SELECT matnr, 'article' AS origin, last_update_ts AS changed FROM articles
+    UNION ALL
+    SELECT objek, 'flag', last_update_ts FROM article_chars WHERE atinn = 'MARKETPLACE' AND atwrt = '0001'
+  )
+  GROUP BY matnr
+  HAVING count(DISTINCT origin) = 2
+    AND bool_or(changed > TIMESTAMP '2026-12-01' AND changed <= TIMESTAMP '2027-01-01')
 )
-SELECT chg.matnr, c.atwrt AS size_code FROM chg
-LEFT JOIN article_chars c ON c.objek_trim = chg.matnr AND c.atinn = 'SIZE' AND c.klart = '026'
+SELECT matnr, unnest(coalesce(codes, [NULL])) AS size_code
+FROM chosen LEFT JOIN (
+  SELECT objek_trim AS matnr, list(atwrt) AS codes FROM article_chars WHERE atinn = 'SIZE' AND klart = '026' GROUP BY ALL
+) USING (matnr)

@@ -8,16 +8,17 @@ and pivoted with one aggregation per article instead of one self-join per name.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.text import concat_skip_nulls, pad_code, strip_zeros
-from tidemark.operators.relational import changed_since, fixed
+from tidemark.functions.text import concat_skip_nulls, pad_code, present, strip_zeros
+from tidemark.operators.relational import changed_since, fixed, marker
 
 MARKETPLACE, MARKETPLACE_YES = "MARKETPLACE", "0001"
 STYLE_LIFECYCLE = "STYLE_LIFECYCLE"
 SIZE, SIZE_CLASS = "SIZE", "026"
 ENGLISH = "E"
+SHORT_TEXT, LONG_TEXT = "maktm", "maktx"
 EXCLUDED_TYPE = "01"
 PRICE_ORG, PRICE_ACTIVE = "1108", "A"
 
@@ -44,6 +45,24 @@ ARTICLE_RECORD_COLUMNS = [
 ]
 
 
+def master_lookups(codes: DataFrame, texts: DataFrame, details: DataFrame) -> dict[str, DataFrame]:
+    """The lookups that ``article_record`` takes, from the product master's combined tables:
+    codes (sub-classes, sizes and sub-brands), style texts, and article details with prices."""
+    def text(kind: str) -> DataFrame:
+        return texts.filter(F.col("kind") == kind).select("matnr", "spras", F.col("text").alias(kind))
+
+    return {
+        "short_texts": text(SHORT_TEXT),
+        "long_texts": text(LONG_TEXT),
+        "hierarchy": codes.select(F.col("code").alias("zz_subclass"), "zz_sector", "zz_sec_desc", "zz_category",
+                                  "zz_cat_desc", "zz_class_desc", "zz_subclass_desc"),
+        "extensions": details.drop("prices"),
+        "sizes": codes.select(F.col("code").alias("zz_size"), "zz_size1", "zz_size2"),
+        "subbrands": codes.select(F.col("code").alias("zz_subrand1"), "descr"),
+        "prices": details.select(F.col("matnr").alias("article"), F.inline("prices")),
+    }
+
+
 def changed_articles(articles: DataFrame, chars: DataFrame, since, until) -> DataFrame:
     """Distinct marketplace articles whose master row or marketplace characteristic
     changed in ``(since, until]``. Other characteristic changes do not qualify.
@@ -116,11 +135,15 @@ def size_resolution(size_codes: DataFrame, sizes: DataFrame) -> DataFrame:
         "matnr", "size_code", concat_skip_nulls(F.col("zz_size1"), F.col("zz_size2")).alias("size_us"))
 
 
+def _exported_type() -> Column:
+    return present("attyp") & (F.col("attyp") != EXCLUDED_TYPE)
+
+
 def required_descriptions(changed: DataFrame, articles: DataFrame, short_texts: DataFrame,
                           long_texts: DataFrame) -> DataFrame:
-    """Changed articles of a type other than 01 (a null type is dropped too) whose style
+    """Changed articles of a type other than 01 (an absent type is dropped too) whose style
     has both English short and long texts, with those texts."""
-    a = articles.join(changed.select("matnr"), "matnr", "left_semi").filter(F.col("attyp") != EXCLUDED_TYPE)
+    a = articles.join(changed.select("matnr"), "matnr", "left_semi").filter(_exported_type())
     short = short_texts.filter(F.col("spras") == ENGLISH).select(F.col("matnr").alias("zz_style"), "maktm")
     long_ = long_texts.filter(F.col("spras") == ENGLISH).select(F.col("matnr").alias("zz_style"), "maktx")
     return a.join(short, "zz_style").join(long_, "zz_style")
@@ -147,7 +170,7 @@ def active_price(df: DataFrame, prices: DataFrame, org: str = PRICE_ORG) -> Data
 
 def article_record(changed: DataFrame, articles: DataFrame, chars: DataFrame, char_texts: DataFrame,
                    lookups: dict[str, DataFrame]) -> DataFrame:
-    """The 36-column marketplace article record for the changed articles.
+    """The distinct 36-column marketplace article records of the changed articles.
 
     ``lookups`` holds the product-master tables: short_texts, long_texts, hierarchy,
     extensions, sizes, subbrands and prices.
@@ -182,4 +205,30 @@ def article_record(changed: DataFrame, articles: DataFrame, chars: DataFrame, ch
         F.col("zz_subclass_desc").alias("subclass_name"), F.col("maktx").alias("generic_desc"),
         F.col("zz_style").alias("generic_number"), "price_point", F.col("ean11").alias("vendor_gtin"),
         F.col("zz_prmpoffic").alias("primary_prod_office"),
-    )
+    ).distinct()
+
+
+def marketplace_readiness(choices: DataFrame, articles: DataFrame, chars: DataFrame, texts: DataFrame,
+                          details: DataFrame) -> DataFrame:
+    """Per planning choice, how many of its articles reach each stage of the feed.
+
+    The stages, each within the one before: any article; flagged for the marketplace; of an
+    exported type with both English texts; with an active price. Repeated rows count once,
+    and choices without articles have zeros.
+    """
+    market = chars.filter((F.col("atinn") == MARKETPLACE) & (F.col("atwrt") == MARKETPLACE_YES)).select(
+        F.col("objek").alias("matnr"))
+    described = texts.filter((F.col("spras") == ENGLISH) & F.col("kind").isin(SHORT_TEXT, LONG_TEXT)).groupBy(
+        F.col("matnr").alias("zz_style")).agg(F.min("kind").alias("one"), F.max("kind").alias("other")).filter("one != other")
+    priced = details.filter(F.exists("prices", lambda p: (p["vkorg"] == PRICE_ORG) & (p["status"] == PRICE_ACTIVE)
+                                     & p["kbetr"].isNotNull()))
+    a = articles.select(F.trim("zz_choiceid").alias("planning_choice"), "matnr", "zz_style", "attyp")
+    a = a.join(choices, "planning_choice", "left_semi")
+    a = marker(marker(marker(a, market, ["matnr"], "market"), described, ["zz_style"], "described"), priced, ["matnr"], "priced")
+    exportable = F.col("market") & F.col("described") & _exported_type()
+    stage = F.when(exportable & F.col("priced"), 4).when(exportable, 3).when(F.col("market"), 2).otherwise(1)
+    stages = a.groupBy("planning_choice", "matnr").agg(F.max(stage).alias("stage"))
+    names = ["articles", "marketplace", "exportable", "priced"]
+    counts = stages.groupBy("planning_choice").agg(
+        *[F.count_if(F.col("stage") >= i).alias(name) for i, name in enumerate(names, 1)])
+    return choices.join(counts, "planning_choice", "left").fillna(0, names)

@@ -182,7 +182,7 @@ def fibre_texts(articles: DataFrame, bodies: DataFrame, languages: DataFrame, va
     """One English fibre-content text per article through the product-safety text chain:
     text body -> English language record (by the first 20 characters of its object) ->
     value assignment -> header -> root article. The newest text wins (by update date,
-    then by text, nulls last) and is exported whole."""
+    then the smallest text, nulls last) and is exported whole."""
     key = F.substring(F.col("objek"), 1, RECORD_KEY_LENGTH)
     english = languages.filter(
         (F.col("atinn") == TEXT_LANGUAGE_NAME) & (F.col("atwrt") == ENGLISH_TEXT)
@@ -197,10 +197,19 @@ def fibre_texts(articles: DataFrame, bodies: DataFrame, languages: DataFrame, va
         .join(articles.select(F.col("article").alias("matnr")).distinct(), "matnr", "left_semi")
         .select("matnr", "upddat", "header")
     )
-    best = first_per_key(chain, ["matnr"], [F.col("upddat").desc_nulls_last(), F.col("header").desc_nulls_last()])
+    best = first_per_key(chain, ["matnr"], [F.col("upddat").desc_nulls_last(), F.col("header").asc_nulls_last()])
     return best.select(F.col("matnr").alias("article"), F.col("header").alias("text"))
 
 
+def safety_chain(texts: DataFrame) -> list[DataFrame]:
+    """The five links that ``fibre_texts`` follows, from a table that holds them by ``kind``."""
+    links = {
+        "body": ["recnmst", "textcat", "header"], "language": ["objek", "atinn", "atwrt"],
+        "value": ["recn", "recntvh"], "header": ["recn", "recnroot"], "article": ["recnroot", "matnr", "upddat"],
+    }
+    return [texts.filter(F.col("kind") == kind).select(*columns).distinct() for kind, columns in links.items()]
+
+
 def fibre_content(anchors: DataFrame, resolved: DataFrame, texts: DataFrame) -> DataFrame:
     """The Fiber_Content__c record (sort 263) of each anchor whose article has a text."""
     r = resolved.select(F.col("magtemplates_id").alias("__mt"), F.col("row_id").alias("__row"),

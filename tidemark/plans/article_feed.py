@@ -10,19 +10,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
-from tidemark.operators.articles import article_record, changed_articles
+from tidemark.operators.articles import article_record, changed_articles, master_lookups
 from tidemark.operators.runlog import watermark
 from tidemark.plans.change_feed import DEFAULT_RUN_TS
 from tidemark.sources.state import FeedState
 from tidemark.sources.tables import Tables
 
-LOOKUPS = ["short_texts", "long_texts", "hierarchy", "extensions", "sizes", "subbrands", "prices"]
-
 
 def article_feed_record(t: Tables, since, until=DEFAULT_RUN_TS) -> DataFrame:
     """The lazy record of all articles changed in ``(since, until]``."""
     changed = changed_articles(t.articles, t.article_chars, since, until)
-    lookups = {name: getattr(t, name) for name in LOOKUPS}
+    lookups = master_lookups(t.article_codes, t.style_texts, t.article_details)
     return article_record(changed, t.articles, t.article_chars, t.char_texts, lookups)
 
 

@@ -95,8 +95,10 @@ def anchor_set(wb: Workbook, since, until, workdir: str | None = None):
 
 
 def change_feed_parts(t: Tables, run_ts=DEFAULT_RUN_TS, since=None, snapshot: DataFrame | None = None,
-                      ledger: DataFrame | None = None, workdir: str | None = None) -> ChangeFeedParts:
-    """Build the plan of one run. ``since`` defaults to the run log's watermark. The
+                      ledger: DataFrame | None = None, workdir: str | None = None,
+                      safety_texts: DataFrame | None = None) -> ChangeFeedParts:
+    """Build the plan of one run. ``since`` defaults to the run log's watermark. With
+    ``safety_texts``, anchors of entities that are not refreshed also get a fibre-content record. The
     extracts and classified anchors are written once under ``workdir`` (by default a
     fresh folder under the shared folder), which keeps the final plan small."""
     workdir = workdir or new_state_root(t.spark, "change_feed_work")
@@ -125,6 +127,10 @@ def change_feed_parts(t: Tables, run_ts=DEFAULT_RUN_TS, since=None, snapshot: Da
     ).withColumnRenamed("__flag", "new_add_delete").drop("__mt", "__row", "__choice")
 
     derived = D.derived_records(anchors, flags, wb.reporting, wb.key_cells, t.brands)
+    if safety_texts is not None:
+        resolved = D.article_resolution(anchors, t.articles)
+        texts = D.fibre_texts(resolved, *D.safety_chain(safety_texts))
+        derived = union_all(derived, D.fibre_content(anchors.join(added, ENTITY, "left_anti"), resolved, texts))
     gone = L.gone_pairs(ledger, L.live_pairs(wb.key_cells))
     tombstones = L.delete_tombstones(gone, run_ts)
     records = union_all(
@@ -141,7 +147,8 @@ def seed_state(t: Tables) -> dict[str, DataFrame]:
     return {"run_log": t.run_log, "adoptions": t.adoptions, "seasons": t.seasons}
 
 
-def run(spark: SparkSession, t: Tables, state: FeedState, run_ts=DEFAULT_RUN_TS) -> dict[str, DataFrame]:
+def run(spark: SparkSession, t: Tables, state: FeedState, run_ts=DEFAULT_RUN_TS,
+        safety_texts: DataFrame | None = None) -> dict[str, DataFrame]:
     """Execute one run and write its outputs; returns them read back.
 
     Order: snapshot, staged records, archive, ledger, seasons, then the run-log row.
@@ -154,7 +161,8 @@ def run(spark: SparkSession, t: Tables, state: FeedState, run_ts=DEFAULT_RUN_TS)
 
     snapshot = state.write("snapshot", run_id, t.reporting)
     workdir = os.path.join(state.root, "work", f"run_id={run_id}")
-    parts = change_feed_parts(t, run_ts, since, snapshot=snapshot, ledger=ledger, workdir=workdir)
+    parts = change_feed_parts(t, run_ts, since, snapshot=snapshot, ledger=ledger, workdir=workdir,
+                              safety_texts=safety_texts)
 
     counted = Observation("staged")
     staged = state.write("staging", run_id, parts.staged, observe=counted)

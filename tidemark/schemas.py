@@ -7,6 +7,7 @@ loudly at the scan instead of silently changing a join key's type.
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    ArrayType,
     DecimalType,
     IntegerType,
     LongType,
@@ -65,7 +66,23 @@ ARTICLE_CHARS = _struct(
 )
 CHAR_TEXTS = _struct(("atinn", S), ("atzhl", S), ("spras", S), ("atwtb", S))
 
-# Lookups of the article record that are separate tables in a product master.
+# Product-master tables, each holding several lookups told apart by kind or code.
+ARTICLE_CODES = _struct(*((name, S) for name in (
+    "code", "zz_sector", "zz_sec_desc", "zz_category", "zz_cat_desc", "zz_class_desc",
+    "zz_subclass_desc", "zz_size1", "zz_size2", "descr")))
+STYLE_TEXTS = _struct(("matnr", S), ("spras", S), ("kind", S), ("text", S))
+ARTICLE_DETAILS = _struct(
+    ("matnr", S), ("zz_collect", S), ("zz_plcycle", S), ("zz_fabfam", S),
+    ("zz_colfam", S), ("zz_planorg1", S), ("zz_ptrnfmly", S), ("zz_cmname", S),
+    ("zz_prmpoffic", S),
+    ("prices", ArrayType(_struct(("vkorg", S), ("status", S), ("kbetr", DecimalType(13, 2))))),
+)
+SAFETY_TEXTS = _struct(
+    ("kind", S), ("recnmst", S), ("textcat", S), ("header", S), ("objek", S), ("atinn", S),
+    ("atwrt", S), ("recn", S), ("recntvh", S), ("recnroot", S), ("matnr", S), ("upddat", TS),
+)
+
+# The single lookups that the article record joins.
 SHORT_TEXTS = _struct(("matnr", S), ("spras", S), ("maktm", S))
 LONG_TEXTS = _struct(("matnr", S), ("spras", S), ("maktx", S))
 HIERARCHY = _struct(
@@ -101,6 +118,10 @@ INPUTS: dict[str, StructType] = {
     "articles": ARTICLES,
     "article_chars": ARTICLE_CHARS,
     "char_texts": CHAR_TEXTS,
+    "article_codes": ARTICLE_CODES,
+    "style_texts": STYLE_TEXTS,
+    "article_details": ARTICLE_DETAILS,
+    "safety_texts": SAFETY_TEXTS,
     "short_texts": SHORT_TEXTS,
     "long_texts": LONG_TEXTS,
     "hierarchy": HIERARCHY,
