@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.words import Texts, slices
@@ -194,20 +194,23 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     key = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("k"))
     found = texts.mapInArrow(_segments, "doc_id long, text_key long, start long, end long, anchor long, content long")
-    by_anchor, same = Window.partitionBy("anchor"), Window.partitionBy("anchor", "content")
-    found = found.withColumn("n", F.count("*").over(by_anchor)).filter("n > 1")
-    found = found.withColumn("mixed", F.min("content").over(by_anchor) != F.max("content").over(by_anchor))
-    found = materialise(spark, found.withColumn("n", F.count("*").over(same)), f"{root}/segments")
+    found = materialise(spark, found, f"{root}/segments")
+    # Counted before they are dealt out, so that a passage in much of the corpus is no load for one task.
     place = F.struct("doc_id", "text_key", "start", "end")
-    wanted = found.filter("mixed").groupBy("anchor", "content").agg(F.min(place).alias("p")).select("anchor", "content", "p.*")
+    contents = found.groupBy("anchor", "content").agg(F.count("*").alias("n"), F.min(place).alias("p"))
+    anchors = contents.groupBy("anchor").agg(F.count("*").alias("contents"))
+    shared = contents.join(anchors, "anchor").filter("n > 1 or contents > 1")
+    shared = materialise(spark, shared.select("anchor", "content", "n", "contents", "p.*"), f"{root}/shared")
+    wanted = shared.filter("contents > 1")
     wanted = wanted.groupBy(F.col("doc_id").alias("id"), F.col("text_key").alias("k")).agg(
         F.collect_list(F.struct("anchor", "content", "start", "end")).alias("wanted"))
     cut = texts.join(wanted, key).select("text", "wanted").mapInArrow(_cut_out, "anchor long, content long, bytes binary")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     edges = cut.repartition(parts, "anchor").sortWithinPartitions("anchor", "content").mapInArrow(_edges, "anchor long, content long, low long, high long")
     edges = materialise(spark, edges, f"{root}/edges")
-    whole = found.filter("n > 1").select("doc_id", "text_key", F.col("start").alias("low"), F.col("end").alias("high"))
-    partly = found.filter("mixed and n = 1").join(edges, ["anchor", "content"])
+    whole = found.join(shared.filter("n > 1").select("anchor", "content"), ["anchor", "content"])
+    whole = whole.select("doc_id", "text_key", F.col("start").alias("low"), F.col("end").alias("high"))
+    partly = shared.filter("contents > 1 and n = 1").join(edges, ["anchor", "content"])
     partly = partly.select("doc_id", "text_key", (F.col("start") + F.col("low")).alias("low"), (F.col("start") + F.col("high")).alias("high"))
     spans = whole.union(partly).groupBy(F.col("doc_id").alias("id"), F.col("text_key").alias("k")).agg(F.collect_set(F.struct("low", "high")).alias("spans"))
     return texts.join(spans, key, "left").select("doc_id", "text", "spans").mapInArrow(
