@@ -196,11 +196,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     found = texts.mapInArrow(_segments, "doc_id long, text_key long, start long, end long, anchor long, content long")
     found = materialise(spark, found, f"{root}/segments")
     # Counted before they are dealt out, so that a passage in much of the corpus is no load for one task.
-    place = F.struct("doc_id", "text_key", "start", "end")
-    contents = found.groupBy("anchor", "content").agg(F.count("*").alias("n"), F.min(place).alias("p"))
+    place = ["doc_id", "text_key", "start", "end"]
+    contents = found.groupBy("anchor", "content").agg(F.count("*").alias("n"), *[F.first(c).alias(c) for c in place])
     anchors = contents.groupBy("anchor").agg(F.count("*").alias("contents"))
     shared = contents.join(anchors, "anchor").filter("n > 1 or contents > 1")
-    shared = materialise(spark, shared.select("anchor", "content", "n", "contents", "p.*"), f"{root}/shared")
+    shared = materialise(spark, shared.select("anchor", "content", "n", "contents", *place), f"{root}/shared")
     wanted = shared.filter("contents > 1")
     wanted = wanted.groupBy(F.col("doc_id").alias("id"), F.col("text_key").alias("k")).agg(
         F.collect_list(F.struct("anchor", "content", "start", "end")).alias("wanted"))
