@@ -113,11 +113,17 @@ def _copy(anchors: DataFrame, values: DataFrame, on, modified: Column | None = N
     return derived(j, F.col("sf_fieldname"), F.col("fieldvalue"), F.col("sort_order"), modified)
 
 
+def _of(anchors: DataFrame, rows: DataFrame) -> DataFrame:
+    """The rows of the anchors' entities, so that only those are unpivoted and shuffled."""
+    return rows.join(anchors.select(*ENTITY), ENTITY, "left_semi")
+
+
 def business_key_descriptions(anchors: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Master-style and generic descriptions looked up by trimmed choice, season year and
     season name; one record per distinct present text."""
+    choices = anchors.select(F.col("fieldvalue").alias("__choice"))
     values = reporting_values(
-        snapshot.withColumn("__choice", F.trim("planning_choice")),
+        snapshot.withColumn("__choice", F.trim("planning_choice")).join(choices, "__choice", "left_semi"),
         DESCRIPTION_FIELDS, ["__choice", "flex_year", "flex_season"])
     a = anchors.filter(present("fieldvalue"))
     a = a.drop("sf_fieldname", "sort_order", "status").withColumnRenamed("fieldvalue", "__anchor_value")
@@ -128,15 +134,15 @@ def business_key_descriptions(anchors: DataFrame, snapshot: DataFrame) -> DataFr
 
 def trigger_fields(anchors: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Shared-unique, category and colour marketing name per anchor, changed or not."""
-    return _copy(anchors, reporting_values(snapshot, TRIGGER_FIELDS, ENTITY), ENTITY)
+    return _copy(anchors, reporting_values(_of(anchors, snapshot), TRIGGER_FIELDS, ENTITY), ENTITY)
 
 
 def size_run_fields(anchors: DataFrame, snapshot: DataFrame, cells: DataFrame) -> DataFrame:
     """Size runs per anchor, one per distinct present value and size-scale cell of the
     entity (whatever that cell's value), dated by the size-scale cell."""
-    scale = cells.filter(F.col("fields_id") == SIZE_SCALE).select(
+    scale = _of(anchors, cells.filter(F.col("fields_id") == SIZE_SCALE)).select(
         *ENTITY, F.col("modified_date").alias("__scale_modified"))
-    values = reporting_values(snapshot, SIZE_RUN_FIELDS, ENTITY).join(scale, ENTITY)
+    values = reporting_values(_of(anchors, snapshot), SIZE_RUN_FIELDS, ENTITY).join(scale, ENTITY)
     return _copy(anchors, values, ENTITY, F.col("__scale_modified"))
 
 
