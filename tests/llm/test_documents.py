@@ -114,10 +114,11 @@ def test_components_of_a_long_chain(spark):
     assert {tuple(r) for r in found.collect()} == {*((i, 0) for i in range(1, 41)), (101, 100), (102, 100)}
 
 
-def test_repeated_passages(docs, texts):
+@pytest.mark.parametrize("many", [repeats.MANY, 1])
+def test_repeated_passages(docs, texts, many):
     data = {i: text.encode() for i, text in texts.items()}
     seen = Counter(hash(x[i : i + 200]) for x in data.values() for i in range(len(x) - 199))
-    for r in repeats.remove_repeats(docs).collect():
+    for r in repeats.remove_repeats(docs, many).collect():
         x = data[r.doc_id]
         spans = repeats.merge([(i, i + 200) for i in range(len(x) - 199) if seen[hash(x[i : i + 200])] > 1])
         assert [(s.low, s.high) for s in r.spans] == spans

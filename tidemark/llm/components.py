@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tidemark.sources.state import materialise, new_state_root
 
 
 def _star(edges: DataFrame) -> DataFrame:
-    """Link each node's larger neighbours, then its smaller ones, to the least node around it."""
-    around = Window.partitionBy("a")
-    large = edges.union(edges.select("b", "a")).withColumn("least", F.least(F.min("b").over(around), "a"))
-    large = large.filter("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-    small = large.withColumn("least", F.min("b").over(around))
+    """Link each node's larger neighbours, then its smaller ones, to the least node around it.
+
+    The least neighbour is aggregated before the shuffle and joined back, so the many links
+    of one node can be split over tasks.
+    """
+    around = edges.union(edges.select("b", "a"))
+    least = around.groupBy("a").agg(F.least(F.min("b"), "a").alias("least"))
+    large = around.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    small = large.join(large.groupBy("a").agg(F.min("b").alias("least")), "a")
     links = F.explode(F.array(F.struct("a", F.col("least").alias("b")), F.struct(F.col("b").alias("a"), F.col("least").alias("b"))))
     return small.select(links.alias("link")).select("link.*").filter("a != b").distinct()
 

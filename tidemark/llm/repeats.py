@@ -6,7 +6,9 @@ equal 200-byte strings always lie in segments with the same anchor, the 32-byte
 least hash in them. Segments that occur twice in full are settled by their hashes. The
 others that share an anchor, at the edges of repeated passages, go to one enhanced suffix
 array for each group of anchors: a stack scan of its common prefixes gives the tree of
-repeats, and those whose occurrences follow different bytes are maximal.
+repeats, and those whose occurrences follow different bytes are maximal. Where a passage is
+in so many texts that an anchor at its edge has more segments than one array should hold,
+those are cut on into single 200-byte strings, and these are settled by their hashes too.
 """
 
 from __future__ import annotations
@@ -26,6 +28,8 @@ from tidemark.sources.state import materialise, new_state_root
 LENGTH, ANCHOR = 200, 32
 #: Bytes of segments in one suffix array, unless one anchor has more
 ARRAY_BYTES = 1 << 19
+#: Different segments of one anchor that go to a suffix array; more of them are cut into single strings
+MANY = 1000
 
 
 def _least(values: np.ndarray, width: int) -> np.ndarray:
@@ -151,7 +155,22 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             data = text.as_py().encode()
             yield pa.RecordBatch.from_arrays(
                 [pa.array([w["anchor"] for w in wanted], pa.int64()), pa.array([w["content"] for w in wanted], pa.int64()),
-                 pa.array([data[w["start"] : w["end"]] for w in wanted], pa.binary())], ["anchor", "content", "bytes"])
+                 pa.array([w["contents"] for w in wanted], pa.int64()),
+                 pa.array([data[w["start"] : w["end"]] for w in wanted], pa.binary())], ["anchor", "content", "contents", "bytes"])
+
+
+def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Place and hash of each 200-byte string of the segments."""
+    for batch in batches:
+        for part in slices(batch, "bytes"):
+            t = Texts.of(part.column("bytes"))
+            counts = np.diff(t.bounds) - LENGTH + 1
+            rows = np.repeat(np.arange(len(t)), counts)
+            low = np.arange(len(rows)) - np.repeat(np.cumsum(counts) - counts, counts)
+            starts = t.bounds[rows] + low
+            ids = part.select(["anchor", "content"]).take(pa.array(rows))
+            strings = t.hashes(t.sums(), starts, starts + LENGTH).view(np.int64)
+            yield pa.RecordBatch.from_arrays([*ids.columns, pa.array(low), pa.array(strings)], ["anchor", "content", "low", "string"])
 
 
 def merge(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -182,12 +201,13 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["doc_id", "n_bytes", "n_removed", "spans", "kept_sha256", "kept"])
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, many: int = MANY) -> DataFrame:
     """One row per document: ``doc_id``, ``n_bytes``, ``n_removed``, ``spans`` (removed stretches, in
     bytes), ``kept_sha256`` and ``kept`` (the bytes left, which may begin or end within a character).
 
     Matches may lie in one document or several, may overlap, and are judged on the input.
-    Null text counts as empty. Repeated rows repeat each other's text, so both lose it.
+    Null text counts as empty. Repeated rows repeat each other's text, so both lose it. `many`
+    bounds the segments of one anchor in a suffix array and has no effect on the result.
     """
     spark = docs.sparkSession
     root = new_state_root(spark, "repeats")
@@ -203,11 +223,15 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     shared = materialise(spark, shared.select("anchor", "content", "n", "contents", *place), f"{root}/shared")
     wanted = shared.filter("contents > 1")
     wanted = wanted.groupBy(F.col("doc_id").alias("id"), F.col("text_key").alias("k")).agg(
-        F.collect_list(F.struct("anchor", "content", "start", "end")).alias("wanted"))
-    cut = texts.join(wanted, key).select("text", "wanted").mapInArrow(_cut_out, "anchor long, content long, bytes binary")
+        F.collect_list(F.struct("anchor", "content", "contents", "start", "end")).alias("wanted"))
+    cut = texts.join(wanted, key).select("text", "wanted").mapInArrow(_cut_out, "anchor long, content long, contents long, bytes binary")
+    cut = materialise(spark, cut, f"{root}/cut")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    edges = cut.repartition(parts, "anchor").sortWithinPartitions("anchor", "content").mapInArrow(_edges, "anchor long, content long, low long, high long")
-    edges = materialise(spark, edges, f"{root}/edges")
+    strings = cut.filter(F.col("contents") > many).mapInArrow(_strings, "anchor long, content long, low long, string long")
+    again = strings.groupBy("string").agg(F.count("*").alias("n")).filter("n > 1").select("string")
+    singles = strings.join(again, "string").select("anchor", "content", "low", (F.col("low") + LENGTH).alias("high"))
+    edges = cut.filter(F.col("contents") <= many).drop("contents").repartition(parts, "anchor").sortWithinPartitions("anchor", "content").mapInArrow(_edges, "anchor long, content long, low long, high long")
+    edges = materialise(spark, edges.union(singles), f"{root}/edges")
     whole = found.join(shared.filter("n > 1").select("anchor", "content"), ["anchor", "content"])
     whole = whole.select("doc_id", "text_key", F.col("start").alias("low"), F.col("end").alias("high"))
     partly = shared.filter("contents > 1 and n = 1").join(edges, ["anchor", "content"])
