@@ -14,7 +14,7 @@ def run(spark, rows):
     parts = CF.change_feed_parts(t, RUN_TS, WATERMARK)
     staged = parts.staged.collect()
     ledger = L.ledger_prune(L.ledger_register(t.adoptions, parts.flags, RUN_TS),
-                            L.live_pairs(parts.workbook.key_cells)).collect()
+                            parts.live).collect()
     return staged, ledger
 
 

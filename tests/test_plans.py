@@ -1,8 +1,11 @@
 """Plan shape: built-in expressions only, no cartesian products, pushed-down windows."""
 
+import datetime as dt
 import os
 
+from tests.fixtures import RUN_TS
 from tidemark import jobs
+from tidemark.operators.workbook import delta_extract
 from tidemark.plans import change_feed as CF
 from tidemark.sources.tables import Tables
 
@@ -39,7 +42,8 @@ def test_fixed_tables_are_broadcast(spark, data_dir):
 
 
 def test_delta_extract_pushes_the_window_to_the_cell_scan(spark, data_dir):
-    plan = plan_of(jobs.delta_extract(spark, os.path.join(data_dir, "sf0.001")))
+    t = Tables(spark, os.path.join(data_dir, "sf0.001"))
+    plan = plan_of(delta_extract(CF.workbook(t, window=(RUN_TS - dt.timedelta(days=1), RUN_TS))))
     assert "PushedFilters: [IsNotNull(modified_date), GreaterThan(modified_date" in plan
     for word in FORBIDDEN:
         assert word not in plan, word

@@ -6,7 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from tests.fixtures import RUN_TS, base_rows, tables
+from tests.fixtures import RUN_TS, WATERMARK, base_rows, tables
 from tidemark import schemas
 from tidemark.plans import change_feed as CF
 from tidemark.sources.state import FeedState
@@ -55,12 +55,28 @@ def test_runs_carry_state_and_retry_is_idempotent(spark):
     state.write("staging", 4, parts.staged)          # partial run: no run-log row
     assert state.last_committed() == 3
     third = CF.run(spark, t2, state, third_ts)
-    again = sorted(map(tuple, third["staged"].drop("modified_date").collect()), key=repr)
-    assert len(again) > 0
+    again = sorted(map(tuple, third["staged"].collect()), key=repr)
+    assert again == sorted(map(tuple, parts.staged.collect()), key=repr) != []
     assert state.last_committed() == 4
     assert os.path.isdir(os.path.join(state.root, "run_log", "run_id=4"))
 
 
+def test_key_cells_follow_the_changes_and_the_work_folder_goes(spark, tmp_path):
+    rows = base_rows()
+    new = [r for r in rows["cells"] if r[2] == 184][0]
+    rows["cells"] += [(10, i, f, v, WATERMARK, WATERMARK) for i in range(1, 9) for f, v in ((3, f"PC{i}"), (6, "G"), (130, "S"))]
+    rows["cells"].append((10, 4, 6, "G9", *new[4:]))
+    t = tables(spark, rows)
+    parts = CF.change_feed_parts(t, RUN_TS, WATERMARK)
+    assert {r.row_id for r in parts.workbook.key_cells.collect()} == {0, 4}
+    assert parts.live.count() == 8  # the ledger still sees every live choice; two rows share one
+
+    state = FeedState(spark, str(tmp_path), CF.seed_state(t))
+    out = CF.run(spark, t, state, RUN_TS)
+    assert not os.listdir(tmp_path / "work")
+    assert all(df.count() >= 0 for df in out.values())  # no output reads the folder
+
+
 def test_every_staged_entity_has_a_name(spark, data_dir):
     from tidemark.sources.tables import Tables
 

@@ -104,7 +104,7 @@ def mapped_cells(spark: SparkSession, root: str) -> DataFrame:
 
 def delta_extract(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return W.delta_extract(CF.workbook(t), _since(t), RUN_TS)
+    return W.delta_extract(CF.workbook(t, workdir=new_state_root(spark, "delta"), window=(_since(t), RUN_TS)))
 
 
 def delta_extract_as_written(spark: SparkSession, root: str) -> DataFrame:
@@ -124,9 +124,8 @@ def style_only_extract(spark: SparkSession, root: str) -> DataFrame:
 
 def _anchors(spark, root):
     t = _t(spark, root)
-    workdir = new_state_root(spark, "anchors")
-    wb = CF.workbook(t, workdir=workdir)
-    return t, wb, CF.anchor_set(wb, _since(t), RUN_TS, workdir)
+    wb = CF.workbook(t, workdir=new_state_root(spark, "anchors"), window=(_since(t), RUN_TS))
+    return t, wb, CF.anchor_set(wb)
 
 
 def anchor_backfill(spark: SparkSession, root: str) -> DataFrame:
@@ -205,7 +204,7 @@ def article_resolution(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------ ledger
 
 def _live(t: Tables) -> DataFrame:
-    return L.live_pairs(CF.workbook(t).key_cells)
+    return L.live_pairs(CF.workbook(t))
 
 
 def delete_tombstones(spark: SparkSession, root: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.text import concat_skip_nulls, id_text, present
 from tidemark.operators.relational import fixed, update_where
-from tidemark.operators.workbook import CHOICE, INITIAL, season_modes
+from tidemark.operators.workbook import CHOICE, INITIAL, Workbook, season_modes
 
 PAIR = ["magtemplates_id", "planning_choice"]
 
@@ -25,11 +25,12 @@ DELETED_SEASON = "SEASON_DELETE"
 DELETED_YEAR = "9999"
 
 
-def live_pairs(key_cells: DataFrame) -> DataFrame:
-    """(workbook, choice) pairs held by a field-3 cell of a workbook whose season has
-    delta tracking on, whatever its load state (``Workbook.key_cells``)."""
-    return key_cells.filter(F.col("fields_id") == CHOICE).select(
-        "magtemplates_id", F.col("fieldvalue").alias("planning_choice"))
+def live_pairs(wb: Workbook) -> DataFrame:
+    """Distinct (workbook, choice) pairs held by a field-3 cell of a workbook whose season
+    has delta tracking on, whatever its load state."""
+    watched = wb.watched.select(F.col("id").alias("magtemplates_id"))
+    choices = wb.cells.filter(F.col("fields_id") == CHOICE).join(watched, "magtemplates_id", "left_semi")
+    return choices.select("magtemplates_id", F.col("fieldvalue").alias("planning_choice")).distinct()
 
 
 def gone_pairs(ledger: DataFrame, live: DataFrame) -> DataFrame:

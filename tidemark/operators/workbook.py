@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.text import present
 from tidemark.operators.relational import changed_since, fixed, marker, small
+from tidemark.sources.state import materialise
 
 DELTA, INITIAL, UNTRACKED = "delta", "initial", "untracked"
 ENTITY = ["magtemplates_id", "row_id"]
@@ -57,10 +58,13 @@ class Workbook:
     ``watched`` (templates of seasons with delta tracking on, whatever their load state)
     is size-checked once and broadcast when small. ``scoped`` is the cell table of
     delta- and initial-mode workbooks; ``key_cells`` holds only the eight fields with a
-    fixed meaning (style, colour, choice, generic, size scale, adoption dates) of all
-    watched workbooks. Every eligibility check, the anchor backfill, the size-scale
-    lookup and the ledger's live pairs read ``key_cells``; with ``workdir`` set it is
-    written there once, so a run scans the cell table for it only once.
+    fixed meaning (style, colour, choice, generic, size scale, adoption dates) of
+    watched workbooks. Every eligibility check, the anchor backfill and the size-scale
+    lookup read ``key_cells``.
+
+    ``window`` is the ``(since, until]`` of a run. With it, ``key_cells`` holds only what
+    the run can touch: initial-mode workbooks and entities with a changed cell. With
+    ``workdir``, changed rows and key cells are written there once.
     """
 
     cells: DataFrame
@@ -70,6 +74,11 @@ class Workbook:
     style_colours: DataFrame | None = None
     reporting: DataFrame | None = None
     workdir: str | None = None
+    window: tuple | None = None
+
+    def _once(self, rows: DataFrame, name: str) -> DataFrame:
+        """``rows``, written to the work folder if there is one."""
+        return materialise(rows.sparkSession, rows, os.path.join(self.workdir, name)) if self.workdir else rows
 
     @cached_property
     def modes(self) -> DataFrame:
@@ -95,6 +104,13 @@ class Workbook:
             F.col("id").alias("magtemplates_id"), "mode", "season_year", "season_name")
         return self.cells.join(t, "magtemplates_id")
 
+    @cached_property
+    def changed(self) -> DataFrame:
+        """Mapped cells of delta-mode workbooks that changed in the window; the time filter
+        reaches the scan."""
+        rows = changed_since(self.in_mode(DELTA), "modified_date", *self.window)
+        return self._once(rows.join(self.mapped(), "fields_id"), "changed")
+
     @cached_property
     def key_cells(self) -> DataFrame:
         """Cells of the fixed-meaning fields in watched workbooks, with mode and season.
@@ -104,13 +120,15 @@ class Workbook:
         """
         t = self.watched.select(
             F.col("id").alias("magtemplates_id"), "mode", "season_year", "season_name")
-        key = self.cells.filter(F.col("fields_id").isin(*KEY_FIELDS)).join(
-            t.select("magtemplates_id"), "magtemplates_id", "left_semi")
-        if self.workdir:
-            from tidemark.sources.state import materialise
-
-            key = materialise(self.cells.sparkSession, key, os.path.join(self.workdir, "key_cells"))
-        return key.join(t, "magtemplates_id")
+        key = self.cells.filter(F.col("fields_id").isin(*KEY_FIELDS))
+        if self.window:
+            initial = t.filter(F.col("mode") == INITIAL).select("magtemplates_id")
+            touched = key.join(self.changed.select(*ENTITY).distinct(), ENTITY, "left_semi")
+            key = key.join(initial, "magtemplates_id", "left_semi").unionByName(
+                touched.join(initial, "magtemplates_id", "left_anti"))
+        else:
+            key = key.join(t.select("magtemplates_id"), "magtemplates_id", "left_semi")
+        return self._once(key, "key_cells").join(t, "magtemplates_id")
 
     @cached_property
     def context(self) -> DataFrame:
@@ -256,17 +274,14 @@ def mapped_cells(wb: Workbook) -> DataFrame:
     return staged(wb, wb.in_mode("either").join(wb.mapped(), "fields_id"))
 
 
-def delta_extract(wb: Workbook, since, until) -> DataFrame:
-    """Mapped cells changed in ``(since, until]`` of eligible delta-mode entities.
+def delta_extract(wb: Workbook) -> DataFrame:
+    """Mapped cells changed in the workbook's window of eligible delta-mode entities.
 
-    Changed cells are found first (the time filter reaches the scan), and eligibility is
-    only evaluated for the entities that own them.
+    Changed cells are found first, and eligibility is only evaluated for the entities that
+    own them.
     """
-    changed = changed_since(wb.in_mode(DELTA), "modified_date", since, until).join(
-        wb.mapped(), "fields_id")
-    keys = changed.select(*ENTITY).distinct()
-    eligible = eligible_entities(wb, within=keys)
-    return staged(wb, changed.join(eligible, ENTITY, "left_semi"))
+    eligible = eligible_entities(wb, within=wb.changed.select(*ENTITY).distinct())
+    return staged(wb, wb.changed.join(eligible, ENTITY, "left_semi"))
 
 
 def delta_extract_as_written(wb: Workbook, since) -> DataFrame:

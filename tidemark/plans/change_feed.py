@@ -38,9 +38,7 @@ from tidemark.operators.workbook import (
     PLANNING_CHOICE,
     Workbook,
     delta_extract,
-    initial_extract,
     initial_extracts,
-    style_only_extract,
 )
 from tidemark.sources.state import FeedState, materialise, new_state_root
 from tidemark.sources.tables import Tables
@@ -64,28 +62,26 @@ class ChangeFeedParts:
     gone: DataFrame
     tombstones: DataFrame
     staged: DataFrame
+    live: DataFrame
     workbook: Workbook
 
 
-def workbook(t: Tables, snapshot: DataFrame | None = None, workdir: str | None = None) -> Workbook:
+def workbook(t: Tables, snapshot: DataFrame | None = None, workdir: str | None = None,
+             window: tuple | None = None) -> Workbook:
     return Workbook(t.cells, t.templates, t.seasons, t.field_map, t.style_colours,
-                    snapshot if snapshot is not None else t.reporting, workdir)
+                    snapshot if snapshot is not None else t.reporting, workdir, window)
 
 
-def anchor_set(wb: Workbook, since, until, workdir: str | None = None):
-    """The four extracts, the backfill and the distinct anchors built from them.
+def anchor_set(wb: Workbook):
+    """The four extracts, the backfill and the distinct anchors built from them, for a
+    workbook with a window and a work folder.
 
-    With ``workdir``, the delta extract and then the other three (the initial and
-    style-only extracts from one scan, plus the backfill) are each written once there
-    and read back, so the many branches that read them do not recompute them.
+    The delta extract and then the other three (the initial and style-only extracts from
+    one scan, plus the backfill) are each written once to the work folder and read back,
+    so the many branches that read them do not recompute them.
     """
-    spark = wb.cells.sparkSession
-    delta = delta_extract(wb, since, until)
-    if not workdir:
-        backfill = A.anchor_backfill(wb, delta)
-        initial, style = initial_extract(wb), style_only_extract(wb)
-        return delta, backfill, initial, style, A.anchor_records(delta, backfill, initial, style)
-    delta = materialise(spark, delta, os.path.join(workdir, "delta"))
+    spark, workdir = wb.cells.sparkSession, wb.workdir
+    delta = materialise(spark, delta_extract(wb), os.path.join(workdir, "delta"))
     others = union_all(A.anchor_backfill(wb, delta).withColumn("part", F.lit("backfill")),
                        initial_extracts(wb))
     others = materialise(spark, others, os.path.join(workdir, "extracts"))
@@ -105,8 +101,8 @@ def change_feed_parts(t: Tables, run_ts=DEFAULT_RUN_TS, since=None, snapshot: Da
     if since is None:
         since = watermark(t.run_log)[1]
     ledger = ledger if ledger is not None else t.adoptions
-    wb = workbook(t, snapshot, workdir)
-    delta, backfill, initial, style, anchors = anchor_set(wb, since, run_ts, workdir)
+    wb = workbook(t, snapshot, workdir, (since, run_ts))
+    delta, backfill, initial, style, anchors = anchor_set(wb)
     anchors = materialise(t.spark, anchors, os.path.join(workdir, "anchors"))
     flags = materialise(t.spark, A.anchor_flags(anchors, t.seasons, ledger), os.path.join(workdir, "flags"))
 
@@ -131,7 +127,8 @@ def change_feed_parts(t: Tables, run_ts=DEFAULT_RUN_TS, since=None, snapshot: Da
         resolved = D.article_resolution(anchors, t.articles)
         texts = D.fibre_texts(resolved, *D.safety_chain(safety_texts))
         derived = union_all(derived, D.fibre_content(anchors.join(added, ENTITY, "left_anti"), resolved, texts))
-    gone = L.gone_pairs(ledger, L.live_pairs(wb.key_cells))
+    live = materialise(t.spark, L.live_pairs(wb), os.path.join(workdir, "live"))
+    gone = L.gone_pairs(ledger, live)
     tombstones = L.delete_tombstones(gone, run_ts)
     records = union_all(
         base,
@@ -140,7 +137,7 @@ def change_feed_parts(t: Tables, run_ts=DEFAULT_RUN_TS, since=None, snapshot: Da
     )
     staged = date_normalise(records, t.field_map).select(*schemas.STAGED_WITH_FLAG.fieldNames())
     return ChangeFeedParts(delta, backfill, initial, style, anchors, flags, refresh, keyless,
-                           derived, gone, tombstones, staged, wb)
+                           derived, gone, tombstones, staged, live, wb)
 
 
 def seed_state(t: Tables) -> dict[str, DataFrame]:
@@ -151,7 +148,8 @@ def run(spark: SparkSession, t: Tables, state: FeedState, run_ts=DEFAULT_RUN_TS,
         safety_texts: DataFrame | None = None) -> dict[str, DataFrame]:
     """Execute one run and write its outputs; returns them read back.
 
-    Order: snapshot, staged records, archive, ledger, seasons, then the run-log row.
+    Order: snapshot, staged records, archive, ledger, seasons, then the run-log row. The
+    run's work folder, a new one each time, is deleted at the end.
     """
     last_id, since = watermark(state.run_log())
     run_id = (last_id or 0) + 1
@@ -160,7 +158,7 @@ def run(spark: SparkSession, t: Tables, state: FeedState, run_ts=DEFAULT_RUN_TS,
     t = t.with_tables(seasons=seasons, adoptions=ledger, run_log=state.run_log())
 
     snapshot = state.write("snapshot", run_id, t.reporting)
-    workdir = os.path.join(state.root, "work", f"run_id={run_id}")
+    workdir = state.new_work(run_id)
     parts = change_feed_parts(t, run_ts, since, snapshot=snapshot, ledger=ledger, workdir=workdir,
                               safety_texts=safety_texts)
 
@@ -170,10 +168,10 @@ def run(spark: SparkSession, t: Tables, state: FeedState, run_ts=DEFAULT_RUN_TS,
         F.monotonically_increasing_id().alias("id"), "*",
         F.lit(run_ts).cast("timestamp_ntz").alias("backup_date")))
     registered = L.ledger_register(ledger, parts.flags, run_ts)
-    next_ledger = state.write("adoptions", run_id, L.ledger_prune(
-        registered, L.live_pairs(parts.workbook.key_cells)))
+    next_ledger = state.write("adoptions", run_id, L.ledger_prune(registered, parts.live))
     next_seasons = state.write("seasons", run_id, L.season_promotion(seasons))
     records = counted.get["rows"]
     run_log = state.commit(run_id, run_ts, records)
+    state.drop_work(workdir)
     return {"staged": staged, "archive": archive, "ledger": next_ledger, "seasons": next_seasons,
             "run_log": run_log, "snapshot": snapshot}

@@ -65,6 +65,7 @@ class FeedState:
     def __init__(self, spark: SparkSession, root: str, seed: dict[str, DataFrame]):
         self.spark, self.root, self.seed = spark, root, seed
         self._last: tuple[int | None] | None = None
+        self._work: set[str] = set()
         # An empty run-0 partition makes the log readable before the first commit; readers
         # may be using one that is there already.
         empty = spark.createDataFrame([], schemas.RUN_LOG)
@@ -106,6 +107,18 @@ class FeedState:
         out.write.mode("overwrite").parquet(self._path(table, run_id))
         return self.spark.read.schema(df.schema).parquet(self._path(table, run_id))
 
+    def new_work(self, run_id: int) -> str:
+        """Name of a new folder for a run's intermediate tables."""
+        folder = os.path.join(self.root, "work", f"{run_id}-{uuid.uuid4().hex[:12]}")
+        self._work.add(folder)
+        return folder
+
+    def drop_work(self, folder: str) -> None:
+        """Delete a folder that ``new_work`` of this store named."""
+        self._work.remove(folder)
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
     def commit(self, run_id: int, run_ts, records: int) -> DataFrame:
         """Append the run-log row; the run becomes visible to readers."""
         row = self.spark.createDataFrame([(run_id, run_ts, records)], schemas.RUN_LOG)
