@@ -228,8 +228,16 @@ def remove_repeats(docs: DataFrame, many: int = MANY) -> DataFrame:
     cut = materialise(spark, cut, f"{root}/cut")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     strings = cut.filter(F.col("contents") > many).mapInArrow(_strings, "anchor long, content long, low long, string long")
-    again = strings.groupBy("string").agg(F.count("*").alias("n")).filter("n > 1").select("string")
-    singles = strings.join(again, "string").select("anchor", "content", "low", (F.col("low") + LENGTH).alias("high"))
+    origin = [F.first(c).alias(c) for c in ("anchor", "content", "low")]
+    alone = strings.groupBy("string").agg(F.count("*").alias("n"), *origin).filter("n = 1")
+    alone = alone.groupBy("anchor", "content").agg(F.collect_list("low").alias("alone"))
+    crowded = cut.filter(F.col("contents") > many).select("anchor", "content", (F.length("bytes") - LENGTH).cast("long").alias("last"))
+    again = F.array_except(F.sequence(F.lit(0).cast("long"), "last"), F.coalesce("alone", F.array().cast("array<long>")))
+    crowded = crowded.join(alone, ["anchor", "content"], "left").select("anchor", "content", again.alias("again"))
+    # Strings that occur again, as stretches: each begins where the one before is alone, and ends likewise.
+    low = F.array_except("again", F.transform("again", lambda i: i + 1))
+    high = F.transform(F.array_except("again", F.transform("again", lambda i: i - 1)), lambda i: i + LENGTH)
+    singles = crowded.select("anchor", "content", F.inline(F.arrays_zip(low.alias("low"), high.alias("high"))))
     edges = cut.filter(F.col("contents") <= many).drop("contents").repartition(parts, "anchor").sortWithinPartitions("anchor", "content").mapInArrow(_edges, "anchor long, content long, low long, high long")
     edges = materialise(spark, edges.union(singles), f"{root}/edges")
     whole = found.join(shared.filter("n > 1").select("anchor", "content"), ["anchor", "content"])
