@@ -97,6 +97,18 @@ def test_near_copies(docs, texts):
     assert {r.doc_id: r.class_id for r in neardup.near_copies(docs).collect()} == {i: find(i) for i in texts}
 
 
+def test_near_copies_within_a_template_are_all_found(spark):
+    """Made-up letters from one template, all 0.797 alike, and 0.806 alike in pairs."""
+    draw = random.Random(7)
+    prose = lambda n: [f"w{draw.randrange(10**9)}" for _ in range(n)]
+    template, rows = prose(6000), []
+    for i in range(0, 24, 2):
+        both = prose(40)
+        rows += [(j, " ".join(template + both + prose(725))) for j in (i, i + 1)]
+    found = neardup.near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in found} == {i: i // 2 * 2 for i in range(24)}
+
+
 def test_word_edits():
     for seed in range(200):
         draw = random.Random(seed)

@@ -7,12 +7,13 @@ follows their edit similarity. Texts that share an element are candidates. A pai
 near-duplicate if its five-word windows agree to 0.8 or more (Jaccard, repeats counted)
 and a banded alignment of the words confirms that 0.8 or more of them match in order.
 
-Within a bucket of equal elements all texts are compared with one text. A text that this
-leaves unlinked can be closer to another only through windows that the one lacks, so the
-bucket is dealt anew by those, until this joins no more classes. That one
-text is first a member of the bucket and then the centre of the largest class in it, from
-which others differ by little. Work thus grows with the size of a group of copies, not
-with its square.
+Within a bucket of equal elements all texts are first compared with one text: a member of
+the bucket, and then the centre of the largest class in it, from which others differ by
+little. This joins most of a group of copies with work that grows with its size, not with
+its square. Buckets that still hold several classes are then searched in full: with each
+text's windows in one order, rarest first, two near-duplicates have a window in common
+early in both, so texts are dealt by those windows and every pair of different classes
+that meets there early enough is compared.
 """
 
 from __future__ import annotations
@@ -31,8 +32,8 @@ from tidemark.sources.state import materialise, new_state_root
 WINDOW, SIMILAR = 5, 0.8
 #: Elements of a sketch, and windows in an element
 ELEMENTS, DEPTH = 16, 4
-#: Windows by which a text is dealt anew after a comparison
-OWN = 24
+#: Counters by which windows are put in order of rarity; windows that share one only seem more frequent.
+COUNTERS = 1 << 18
 _MOST = np.iinfo(np.uint64).max
 
 
@@ -136,9 +137,9 @@ def edits(a: np.ndarray, b: np.ndarray, most: int) -> int:
     return most + 1
 
 
-def _sides(part: pa.RecordBatch, side: str) -> tuple[np.ndarray, ...]:
-    """Of the texts on one side of pairs: word hashes and bounds, windows and their text numbers, and keys."""
-    t = Texts.of(part.column(f"text_{side}"))
+def _parts(texts: pa.Array) -> tuple[np.ndarray, ...]:
+    """Of some texts: word hashes and bounds, windows and their text numbers, and keys."""
+    t = Texts.of(texts)
     starts, ends, rows = t.words()
     words = t.hashes(t.sums(lower=True), starts, ends)
     at, keys = windows(words, rows, WINDOW)
@@ -147,9 +148,8 @@ def _sides(part: pa.RecordBatch, side: str) -> tuple[np.ndarray, ...]:
 
 
 def compare(part: pa.RecordBatch) -> pa.RecordBatch:
-    """Compare the texts of each pair (``a``, ``b``, ``text_a``, ``text_b``): whether they are
-    near-duplicates, how many windows only b has, and the first of those by hash."""
-    (words_a, bounds_a, one, row_a, key_a), (words_b, bounds_b, other, row_b, key_b) = (_sides(part, s) for s in "ab")
+    """Whether the texts of each pair (``a``, ``b``, ``text_a``, ``text_b``) are near-duplicates."""
+    (words_a, bounds_a, one, row_a, key_a), (words_b, bounds_b, other, row_b, key_b) = (_parts(part.column(f"text_{s}")) for s in "ab")
     n = part.num_rows
     shared = np.isin(mix(other ^ mix(row_b.astype(np.uint64), 8)), mix(one ^ mix(row_a.astype(np.uint64), 8)))
     common = np.bincount(row_b[shared], minlength=n)
@@ -159,14 +159,7 @@ def compare(part: pa.RecordBatch) -> pa.RecordBatch:
         a, b = words_a[bounds_a[i] : bounds_a[i + 1]], words_b[bounds_b[i] : bounds_b[i + 1]]
         most = int((1 - SIMILAR) * max(len(a), len(b)))
         linked[i] = edits(a, b, most) <= most
-    own, row = other[~shared], row_b[~shared]
-    order = np.lexsort((own, row))
-    own, row = own[order], row[order]
-    extra = np.bincount(row, minlength=n)
-    first = np.arange(len(row)) - np.repeat(np.cumsum(extra) - extra, extra) < OWN
-    lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(np.minimum(extra, OWN))), pa.int32()), pa.array(own[first].view(np.int64)))
-    out = pa.RecordBatch.from_arrays([part.column("a"), part.column("b"), pa.array(linked), pa.array(extra), lists],
-                                     ["a", "b", "linked", "extra", "own"])
+    out = pa.RecordBatch.from_arrays([part.column("a"), part.column("b"), pa.array(linked)], ["a", "b", "linked"])
     return out.filter(pa.array((key_a == part.column("a").to_numpy()) & (key_b == part.column("b").to_numpy())))
 
 
@@ -177,40 +170,83 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield compare(part)
 
 
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many windows of a task's texts fall to each counter."""
+    counts = np.zeros(COUNTERS, np.int64)
+    for batch in batches:
+        for part in slices(batch, "text"):
+            counts += np.bincount((_parts(part.column("text"))[2] % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+    some = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(counts[some])], ["counter", "n"])
+
+
+def _early(counts: np.ndarray):
+    """The windows of each text, rarest first, up to the last that can be the first one in common with a near-duplicate."""
+
+    def early(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                _, _, found, row, keys = _parts(part.column("text"))
+                order = np.lexsort((found, counts[(found % np.uint64(COUNTERS)).astype(np.int64)], row))
+                found, size = found[order], np.bincount(row, minlength=part.num_rows)
+                at = np.arange(len(row)) - np.repeat(np.cumsum(size) - size, size)
+                left = size[row] - at
+                chosen = (left >= SIMILAR * size[row] - 1e-6) & (keys == part.column("key").to_numpy())[row]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(keys[row[chosen]]), pa.array(found[chosen].view(np.int64)), pa.array(size[row[chosen]]), pa.array(left[chosen])],
+                    ["key", "window", "size", "left"])
+
+    return early
+
+
+def _unsettled(entries: DataFrame, texts: DataFrame, nodes: DataFrame, root: str) -> DataFrame:
+    """Pairs (``a``, ``b``) of texts from different classes that can be near-duplicates, out of the
+    buckets that hold several classes. No near-duplicates of such a bucket are missed."""
+    spark = entries.sparkSession
+    classes = entries.select("bucket", "key").join(nodes, F.col("key") == F.col("node"), "left").select("bucket", "key", F.coalesce("least", "key").alias("class"))
+    mixed = classes.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).filter("low < high")
+    members = materialise(spark, classes.join(mixed, "bucket").select("key", "class").distinct(), f"{root}/mixed")
+    texts = materialise(spark, texts.join(members, "key").select("key", "text"), f"{root}/mixed-texts")
+    counted = texts.mapInArrow(_counted, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(COUNTERS, np.int64)
+    counts[counted.column("counter").to_numpy()] = counted.column("n").to_numpy()
+    early = texts.mapInArrow(_early(counts), "key long, window long, size long, left long").join(members, "key")
+    early = materialise(spark, early, f"{root}/early")
+    mixed = early.groupBy("window").agg(F.min("class").alias("low"), F.max("class").alias("high")).filter("low < high")
+    early = materialise(spark, early.join(mixed.select("window"), "window"), f"{root}/early-mixed")
+    one, other = (early.select("window", *(F.col(c).alias(f"{c}_{s}") for c in ("key", "class", "size", "left"))) for s in "ab")
+    # If this window is the first in common, no more than what is left from it on can be shared.
+    enough = (1 + SIMILAR) * F.least("left_a", "left_b") >= SIMILAR * (F.col("size_a") + F.col("size_b")) - 1e-6
+    pairs = one.join(other, "window").filter((F.col("key_a") < F.col("key_b")) & (F.col("class_a") != F.col("class_b")) & enough)
+    return pairs.select(F.col("key_a").alias("a"), F.col("key_b").alias("b")).distinct()
+
+
 def _classes(entries: DataFrame, texts: DataFrame, root: str) -> DataFrame:
     """Classes (``node``, ``least``) of the near-duplicates that share a bucket of `entries`
     (``bucket``, ``key``, ``n``, ``rank``)."""
-    spark, nodes, n, joined = entries.sparkSession, None, 0, 0
+    spark = entries.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    members = entries.select("key", "n", "rank").distinct()
-    best = F.min(F.struct("n", "rank", "key"))["key"]
-    dealt = entries.join(entries.groupBy("bucket").agg(best.alias("a")), "bucket")
-    while True:
-        pairs = dealt.filter("key != a").select("a", F.col("key").alias("b")).distinct()
+
+    def links(pairs: DataFrame, name: str) -> DataFrame:
         # Comparing takes longer than its few bytes suggest, so these partitions are not to be merged.
         both = pairs.join(texts.toDF("a", "text_a"), "a").repartition(parts, "b").join(texts.toDF("b", "text_b"), "b")
-        both = both.select("a", "b", "text_a", "text_b")
-        found = materialise(spark, both.mapInArrow(_compared, "a long, b long, linked boolean, extra long, own array<long>"), f"{root}/compared-{n}")
-        new = found.filter("linked").select("a", "b")
-        nodes = components(new if nodes is None else nodes.union(new))
-        before, joined = joined, nodes.count()
-        if joined == before:  # this round joined no classes
-            return nodes
-        classes = members.join(nodes, F.col("key") == F.col("node"), "left")
-        classes = classes.select("key", "n", "rank", F.coalesce("least", "key").alias("class"))
-        if n == 0:  # the same buckets again, now with the centre of a class in place of any member
-            centres = classes.groupBy("class").agg(F.min(F.struct("rank", "n", "key")).alias("centre"))
-            left = entries.select("bucket", "key").join(classes.join(centres, "class"), "key")
-            lead = F.min("centre")["key"]
-        else:
-            own = found.select("a", F.col("b").alias("key"), "extra", F.explode("own").alias("window"))
-            own = own.select("key", "extra", F.xxhash64("a", "window").alias("bucket"))
-            # The text with the fewest windows of its own has just what the last one lacked.
-            left, lead = own.join(classes, "key"), F.min(F.struct("extra", "n", "key"))["key"]
-        leads = left.groupBy("bucket").agg(lead.alias("a"), F.min("class").alias("low"), F.max("class").alias("high"))
-        n += 1
-        dealt = left.join(leads.filter("low < high"), "bucket").select("bucket", "key", "a")
-        dealt = materialise(spark, dealt, f"{root}/dealt-{n}")
+        found = both.select("a", "b", "text_a", "text_b").mapInArrow(_compared, "a long, b long, linked boolean")
+        return materialise(spark, found.filter("linked").select("a", "b"), f"{root}/{name}")
+
+    best = F.min(F.struct("n", "rank", "key"))["key"]
+    dealt = entries.join(entries.groupBy("bucket").agg(best.alias("a")), "bucket")
+    nodes = components(links(dealt.filter("key != a").select("a", F.col("key").alias("b")).distinct(), "by-member"))
+
+    # The same buckets again, now with the centre of a class in place of any member.
+    classes = entries.select("key", "n", "rank").distinct().join(nodes, F.col("key") == F.col("node"), "left")
+    classes = classes.select("key", "n", "rank", F.coalesce("least", "key").alias("class"))
+    centres = classes.groupBy("class").agg(F.min(F.struct("rank", "n", "key")).alias("centre"))
+    left = entries.select("bucket", "key").join(classes.join(centres, "class"), "key")
+    leads = left.groupBy("bucket").agg(F.min("centre")["key"].alias("a"), F.min("class").alias("low"), F.max("class").alias("high"))
+    dealt = left.join(leads.filter("low < high"), "bucket").filter("key != a")
+    nodes = components(nodes.union(links(dealt.select("a", F.col("key").alias("b")).distinct(), "by-centre")))
+
+    return components(nodes.union(links(_unsettled(entries, texts, nodes, root), "by-window")))
 
 
 def near_copies(docs: DataFrame) -> DataFrame:
