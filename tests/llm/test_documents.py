@@ -76,6 +76,16 @@ def test_shared_lines_are_cut_and_depleted_documents_go(spark):
     assert all(text == rows[i][1].split("\n")[0] for i, text in kept.items())
 
 
+def test_lines_of_a_long_template_are_shared(spark):
+    """Made-up pages of one host: a tenth of them are 80% template."""
+    draw = random.Random(6)
+    prose = lambda n: " ".join(f"w{draw.randrange(10**6)}" for _ in range(n))
+    template = "\n".join(prose(10) for _ in range(8))
+    rows = [(i, f"{template}\n{prose(20)}" if i < 60 else prose(50), "s") for i in range(600)]
+    found = quality.quality_verdicts(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert {r.doc_id: (r.shared_words, r.kept) for r in found} == {i: (80, False) if i < 60 else (0, True) for i in range(600)}
+
+
 def test_near_copies(docs, texts):
     grams = {}
     for i, text in texts.items():

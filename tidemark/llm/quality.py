@@ -1,10 +1,10 @@
 """Quality rules: text statistics of each document and lines that many documents of a host share.
 
 A line that a large share of a host's documents repeat is navigation, licence or template
-text. Such lines are cut, and a document that consists mostly of them is rejected. Exact
-and near copies of a document would make each of its lines look shared, so documents are
-counted by a fingerprint of their content (their smallest five-word window), which copies
-have in common: copies are for deduplication to judge.
+text. Such lines are cut, and a document that consists mostly of them is rejected. Copies
+of a document would make each of its lines look shared, so documents are counted by a hash
+of all their words: texts that differ in case and spacing alone count as one, and any
+others apart, however much of a template they share.
 """
 
 from __future__ import annotations
@@ -49,7 +49,7 @@ def _later(keys: np.ndarray) -> np.ndarray:
 
 
 def _line_keys(t: Texts, starts: np.ndarray, ends: np.ndarray, lines: np.ndarray, n_words: np.ndarray) -> np.ndarray:
-    """A hash of the words of each line that has any, in lower case; spacing doesn't matter."""
+    """A hash of the words of each line (or whole text) that has any, in lower case; spacing doesn't matter."""
     words = mix(t.hashes(t.sums(lower=True), starts, ends), 3)
     first = np.searchsorted(starts, lines)
     nth = np.arange(1, len(words) + 1) - np.repeat(first, n_words)
@@ -98,10 +98,9 @@ def _facts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             exact = t.hashes(sums, line_from[real], line_to[real])
             again = _later(mix(exact ^ mix(line_row.astype(np.uint64), 1)))
             shape = _line_keys(t, starts, ends, line_from[real], line_words)
-            mark = t.hashes(sums, t.bounds[:-1], t.bounds[1:])
-            some, at_first = np.unique(rows[at], return_index=True)
-            if len(some):
-                mark[some] = np.minimum.reduceat(five, at_first)
+            some, counts = np.unique(rows, return_counts=True)
+            mark = np.zeros(n, np.uint64)
+            mark[some] = _line_keys(t, starts, ends, t.bounds[some], counts)
             bounds = np.searchsorted(line_row, np.arange(n + 1))
             lists = lambda v: pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(v))
             yield pa.RecordBatch.from_arrays(
