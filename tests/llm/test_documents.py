@@ -203,6 +203,14 @@ def test_packing_keeps_conflicts_apart(spark):
         assert len(clusters) == len(set(clusters)) and len(sources) == len(set(sources))
 
 
+def test_a_repeated_long_document_has_sequences_of_its_own(spark):
+    rows = spark.createDataFrame([(1, "s", 250, 1)] * 3, "doc_id long, source string, size long, cluster long")
+    found = Counter()
+    for r in packing.pack(rows, 100).collect():
+        found[r.sequence] += r.size
+    assert sorted(found.values()) == [50] * 3 + [100] * 6
+
+
 @pytest.mark.parametrize("operator", [
     exact.copies, quality.quality_verdicts, quality.keep_good, neardup.near_copies, repeats.remove_repeats, lm.score_texts, mixing.mix_documents])
 def test_empty_tables(docs, operator):

@@ -90,15 +90,16 @@ def pack(docs: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     documents that fill a sequence on average.
     """
     rows = docs.select("doc_id", "source", F.coalesce("size", F.lit(0)).cast("long").alias("size"), F.col("cluster").cast("long").alias("cluster"))
-    rows = materialise(docs.sparkSession, rows, new_state_root(docs.sparkSession, "packing"))  # sizes come from whole texts
+    # Sizes come from whole texts, and the numbers that tell repeated rows apart must not change with a retry.
+    rows = materialise(docs.sparkSession, rows.withColumn("row", F.monotonically_increasing_id()), new_state_root(docs.sparkSession, "packing"))
     total = rows.agg(F.count("*").alias("n"), F.sum(F.col("size") % capacity).alias("words")).first()
     groups = max(1, -(-total["n"] // GROUP_ROWS))
     apart = rows.groupBy("source").agg(F.count("*").alias("docs")).filter(F.col("docs") * 2.0 * capacity <= F.lit(float(total["words"] or 0)))
     apart = apart.select(F.col("source").alias("s"), F.abs(F.xxhash64("source") % (1 << 61)).alias("apart"))
     rows = rows.join(apart, F.col("source").eqNullSafe(F.col("s")), "left").drop("s", "source")
     full = F.when(F.col("size") >= capacity, F.transform(F.sequence(F.lit(0), F.floor(F.col("size") / capacity) - 1), lambda i: i * capacity))
-    whole = rows.filter(F.col("size") >= capacity).select("doc_id", F.explode(full).alias("start"))
-    whole = whole.select(F.concat_ws("-", F.lit("w"), "doc_id", "start").alias("sequence"), F.lit(0).cast("long").alias("offset"),
+    whole = rows.filter(F.col("size") >= capacity).select("row", "doc_id", F.explode(full).alias("start"))
+    whole = whole.select(F.concat_ws("-", F.lit("w"), "row", "start").alias("sequence"), F.lit(0).cast("long").alias("offset"),
                          "doc_id", "start", F.lit(capacity).cast("long").alias("size"))
     left = F.col("size") % capacity
     rest = rows.filter(left > 0).withColumn("start", F.col("size") - left).withColumn("size", left)
