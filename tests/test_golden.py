@@ -5,7 +5,9 @@ import datetime as dt
 import pytest
 
 from tests.fixtures import RUN_TS, WATERMARK, base_rows, set_cell, tables
+from tidemark import schemas
 from tidemark.operators import ledger as L
+from tidemark.operators.anchors import anchor_rows
 from tidemark.plans import change_feed as CF
 
 
@@ -123,3 +125,22 @@ def test_initial_load(spark):
     assert f["Planning_Choice__c"].new_add_delete == "N"
     assert f["Flex_Color_Marketing_Name__c"].fieldvalue == "Sky Blue"
     assert [(r.magtemplates_id, r.planning_choice) for r in ledger] == [(10, "PC1")]
+
+
+@pytest.mark.parametrize(("known", "expected"), [("PC1", {"Master", "Generic"}), ("OLD", set())])
+def test_added_entity_keeps_no_descriptions(spark, known, expected):
+    rows = base_rows()
+    rows["adoptions"] = [(10, known, dt.datetime(2019, 12, 1))]
+    rows["reporting"] = [(10, 0, "SP20", "2020", "Spring", "PC1 ", None, "Master", "Generic", None, None, None, None, None, None)]
+    staged, _ = run(spark, rows)
+    assert {r.fieldvalue for r in staged if r.sf_fieldname in ("Master_Style_Desc__c", "Generic_Description__c")} == expected
+
+
+def test_literal_registration_counts_every_anchor_row(spark):
+    rows = base_rows()
+    initial = [("2020", "Spring")]
+    anchor = (100, "MAG", 10, "T10", 0, 5, "Brand", 1, "2020", "Spring", "SP20", "Planning_Choice__c", "PC1", 137, 10, RUN_TS, RUN_TS, "N")
+    extract = spark.createDataFrame([anchor, anchor, (*anchor[:11], "Other__c", *anchor[12:])], schemas.STAGED)
+    seasons = spark.createDataFrame([(i, *s, "SP20", "Y", "N") for i, s in enumerate(initial * 2)], schemas.INPUTS["seasons"])
+    found = L.ledger_register_as_written(tables(spark, rows).adoptions, anchor_rows(extract, extract), seasons, RUN_TS)
+    assert found.count() == 1 + 2 * 2 * 2

@@ -18,10 +18,11 @@ def rows(df, *cols):
 
 
 def test_merge_update_touches_only_matched_rows(spark):
-    target = spark.createDataFrame([(1, "a", None), (1, "b", None), (2, "a", None)], "k int, f string, v string")
-    source = spark.createDataFrame([(1, "a"), (1, "a"), (3, "a")], "k int, f string")
-    out = merge_update(target, source, ["k", "f"], "v", F.lit("N"))
-    assert rows(out, "k", "f", "v") == sorted([(1, "a", "N"), (1, "b", None), (2, "a", None)], key=repr)
+    target = spark.createDataFrame([(1, "a", "old"), (1, "b", "old"), (2, "a", "old"), (1, None, "old"), (4, "a", "old")], "k int, f string, v string")
+    source = spark.createDataFrame([(1, "a", "new"), (1, None, None), (3, "a", "new"), (4, "a", "new")], "k int, g string, v string")
+    out = merge_update(target, source, {"k": "k", "f": "g"}, "v", only_where=F.col("k") < 4)
+    assert rows(out, "k", "f", "v") == sorted(
+        [(1, "a", "new"), (1, "b", "old"), (2, "a", "old"), (1, None, None), (4, "a", "old")], key=repr)
 
 
 def test_update_where_and_null_condition(spark):
@@ -63,6 +64,6 @@ def test_changed_since_is_open_below_and_closed_above(spark):
 
 def test_small_broadcasts_only_under_the_bound(spark):
     df = spark.range(10)
-    hinted = small(df, max_rows=10)._jdf.queryExecution().analyzed().toString()
-    plain = small(df, max_rows=9)._jdf.queryExecution().analyzed().toString()
+    hinted = small(df, df, limit=80)._jdf.queryExecution().analyzed().toString()
+    plain = small(df, df, limit=79)._jdf.queryExecution().analyzed().toString()
     assert "broadcast" in hinted.lower() and "broadcast" not in plain.lower()

@@ -36,16 +36,22 @@ ARTICLE_SINCE = dt.datetime(2026, 12, 1)
 REPLAY_TIMES = [dt.datetime(2026, 12, 11), dt.datetime(2026, 12, 21), RUN_TS]
 
 SQL_DIR = os.path.dirname(__file__)
+#: Named steps of a run that other statements build on
+STEPS = "run_steps.sql"
 
 
 def reference_sql(name: str) -> str:
     """The DuckDB statement that states what job ``name`` returns, if it has one."""
-    with open(os.path.join(SQL_DIR, f"{name}.sql")) as f:
-        return f.read()
+    def read(file: str) -> str:
+        with open(os.path.join(SQL_DIR, file)) as f:
+            return f.read()
+
+    own = read(f"{name}.sql")
+    return f"WITH {read(STEPS)}SELECT * FROM (\n{own})" if STEPS in own else own
 
 
 def sql_names() -> list[str]:
-    return sorted(f[:-4] for f in os.listdir(SQL_DIR) if f.endswith(".sql"))
+    return sorted(f[:-4] for f in os.listdir(SQL_DIR) if f.endswith(".sql") and f != STEPS)
 
 
 def _t(spark: SparkSession, root: str) -> Tables:
@@ -235,7 +241,7 @@ def ledger_register(spark: SparkSession, root: str) -> DataFrame:
 
 def ledger_register_as_written(spark: SparkSession, root: str) -> DataFrame:
     t, wb, parts = _anchors(spark, root)
-    return L.ledger_register_as_written(t.adoptions, parts[4], t.seasons, RUN_TS)
+    return L.ledger_register_as_written(t.adoptions, A.anchor_rows(*parts[:4]), t.seasons, RUN_TS)
 
 
 # ------------------------------------------------------------------ run log and values

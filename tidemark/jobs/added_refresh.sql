@@ -1,111 +1,2 @@
--- What added refresh returns, stated in DuckDB SQL over the input tables.
-WITH sm AS (
-  SELECT id, year, name, shortname,
-         CASE WHEN track_delta = 'Y' AND initial_data_loaded = 'Y' THEN 'delta'
-              WHEN track_delta = 'Y' AND initial_data_loaded = 'N' THEN 'initial'
-              ELSE 'untracked' END AS mode
-  FROM seasons
-),
-tt AS (SELECT t.*, sm.mode FROM templates t JOIN sm ON sm.id = t.seasons_id WHERE sm.mode IN ('delta', 'initial')),
-sc AS (SELECT c.*, tt.mode, tt.season_year, tt.season_name FROM cells c JOIN tt ON tt.id = c.magtemplates_id),
-wm AS (SELECT max(runtime) AS since FROM run_log WHERE id = (SELECT max(id) FROM run_log)),
-req_delta AS (
-  SELECT DISTINCT a.magtemplates_id, a.row_id FROM sc a
-  WHERE a.mode = 'delta' AND a.fields_id = 6 AND (a.fieldvalue IS NOT NULL AND a.fieldvalue <> '')
-    AND EXISTS (SELECT 1 FROM sc b WHERE b.mode = 'delta' AND b.magtemplates_id = a.magtemplates_id
-                AND b.row_id = a.row_id AND b.fields_id IN (184, 185, 186) AND (b.fieldvalue IS NOT NULL AND b.fieldvalue <> ''))
-),
-match_delta AS (
-  SELECT DISTINCT a.magtemplates_id, a.row_id
-  FROM sc a JOIN sc b ON b.magtemplates_id = a.magtemplates_id AND b.row_id = a.row_id
-  JOIN style_colours s ON s.zz_plmid = a.fieldvalue AND s.zz_choiceid = b.fieldvalue
-   AND s.flex_year = a.season_year AND s.flex_season = a.season_name
-  WHERE a.mode = 'delta' AND b.mode = 'delta' AND a.fields_id = 1 AND (a.fieldvalue IS NOT NULL AND a.fieldvalue <> '')
-    AND b.fields_id = 2 AND (b.fieldvalue IS NOT NULL AND b.fieldvalue <> '')
-),
-req_initial AS (
-  SELECT DISTINCT a.magtemplates_id, a.row_id FROM sc a
-  WHERE a.mode = 'initial' AND a.fields_id = 6 AND (a.fieldvalue IS NOT NULL AND a.fieldvalue <> '')
-    AND EXISTS (SELECT 1 FROM sc b WHERE b.mode = 'initial' AND b.magtemplates_id = a.magtemplates_id
-                AND b.row_id = a.row_id AND b.fields_id IN (184, 185, 186) AND (b.fieldvalue IS NOT NULL AND b.fieldvalue <> ''))
-),
-match_initial AS (
-  SELECT DISTINCT a.magtemplates_id, a.row_id
-  FROM sc a JOIN sc b ON b.magtemplates_id = a.magtemplates_id AND b.row_id = a.row_id
-  JOIN style_colours s ON s.zz_plmid = a.fieldvalue AND s.zz_choiceid = b.fieldvalue
-   AND s.flex_year = a.season_year AND s.flex_season = a.season_name
-  WHERE a.mode = 'initial' AND b.mode = 'initial' AND a.fields_id = 1 AND (a.fieldvalue IS NOT NULL AND a.fieldvalue <> '')
-    AND b.fields_id = 2 AND (b.fieldvalue IS NOT NULL AND b.fieldvalue <> '')
-),
-elig AS (SELECT * FROM req_delta INTERSECT SELECT * FROM match_delta),
-delta AS (
-  SELECT t.mag_id, t.mag_name, c.magtemplates_id, t.templates_name AS magtemplates_name, c.row_id, t.brand_id, t.brand_name, t.seasons_id, t.season_year, t.season_name, t.season_shortname, f.salesforce_name AS sf_fieldname, c.fieldvalue, f.sort_order, c.magtemplates_id AS segment_count, c.create_date, c.modified_date, 'N' AS status
-  FROM sc c JOIN templates t ON t.id = c.magtemplates_id JOIN field_map f ON f.fields_id = c.fields_id
-  WHERE c.mode = 'delta' AND (c.magtemplates_id, c.row_id) IN (SELECT * FROM elig)
-    AND c.modified_date IS NOT NULL AND ((SELECT since FROM wm) IS NULL OR c.modified_date > (SELECT since FROM wm)) AND c.modified_date <= TIMESTAMP '2027-01-01 00:00:00'
-),
-snapc AS (
-  SELECT DISTINCT magtemplates_id, row_id FROM reporting
-  WHERE (color_marketing_name IS NOT NULL AND color_marketing_name <> '') AND season_shortname IN (SELECT shortname FROM sm WHERE mode = 'initial')
-),
-init AS (
-  SELECT t.mag_id, t.mag_name, c.magtemplates_id, t.templates_name AS magtemplates_name, c.row_id, t.brand_id, t.brand_name, t.seasons_id, t.season_year, t.season_name, t.season_shortname, f.salesforce_name AS sf_fieldname, c.fieldvalue, f.sort_order, c.magtemplates_id AS segment_count, c.create_date, c.modified_date, 'N' AS status
-  FROM sc c JOIN templates t ON t.id = c.magtemplates_id JOIN field_map f ON f.fields_id = c.fields_id
-  WHERE c.mode = 'initial' AND (c.magtemplates_id, c.row_id) IN (SELECT * FROM req_initial INTERSECT SELECT * FROM snapc)
-),
-gen_i AS (SELECT DISTINCT magtemplates_id, row_id FROM sc WHERE mode = 'initial' AND fields_id = 6 AND (fieldvalue IS NOT NULL AND fieldvalue <> '')),
-style AS (
-  SELECT t.mag_id, t.mag_name, c.magtemplates_id, t.templates_name AS magtemplates_name, c.row_id, t.brand_id, t.brand_name, t.seasons_id, t.season_year, t.season_name, t.season_shortname, f.salesforce_name AS sf_fieldname, c.fieldvalue, f.sort_order, c.magtemplates_id AS segment_count, c.create_date, c.modified_date, 'N' AS status
-  FROM sc c JOIN templates t ON t.id = c.magtemplates_id JOIN field_map f ON f.fields_id = c.fields_id AND f.style_level = 'Y'
-  WHERE c.mode = 'initial' AND (c.magtemplates_id, c.row_id) IN (SELECT * FROM gen_i EXCEPT SELECT * FROM match_initial)
-),
-nopc AS (
-  SELECT DISTINCT magtemplates_id, row_id FROM delta
-  EXCEPT SELECT magtemplates_id, row_id FROM delta WHERE sf_fieldname = 'Planning_Choice__c' AND (fieldvalue IS NOT NULL AND fieldvalue <> '')
-),
-f3 AS (
-  SELECT magtemplates_id, row_id, fieldvalue FROM (
-    SELECT c.magtemplates_id, c.row_id, c.fieldvalue,
-           row_number() OVER (PARTITION BY c.magtemplates_id, c.row_id
-                              ORDER BY c.modified_date DESC NULLS LAST, c.fieldvalue DESC) AS rn
-    FROM cells c JOIN nopc n ON n.magtemplates_id = c.magtemplates_id AND n.row_id = c.row_id
-    WHERE c.fields_id = 3 AND (c.fieldvalue IS NOT NULL AND c.fieldvalue <> '')) WHERE rn = 1
-),
-bd AS (
-  SELECT magtemplates_id, row_id, create_date, modified_date FROM (
-    SELECT d.magtemplates_id, d.row_id, d.create_date, d.modified_date,
-           row_number() OVER (PARTITION BY d.magtemplates_id, d.row_id
-                              ORDER BY d.modified_date DESC NULLS LAST, d.create_date DESC NULLS LAST) AS rn
-    FROM delta d JOIN nopc n ON n.magtemplates_id = d.magtemplates_id AND n.row_id = d.row_id) WHERE rn = 1
-),
-backfill AS (
-  SELECT t.mag_id, t.mag_name, f3.magtemplates_id, t.templates_name AS magtemplates_name, f3.row_id, t.brand_id,
-         t.brand_name, t.seasons_id, t.season_year, t.season_name, t.season_shortname,
-         'Planning_Choice__c' AS sf_fieldname, f3.fieldvalue, 137 AS sort_order, f3.magtemplates_id AS segment_count,
-         bd.create_date, bd.modified_date, 'N' AS status
-  FROM f3 JOIN bd ON bd.magtemplates_id = f3.magtemplates_id AND bd.row_id = f3.row_id
-  JOIN templates t ON t.id = f3.magtemplates_id
-),
-anchors AS (
-  SELECT DISTINCT * FROM (
-    SELECT * FROM delta UNION ALL SELECT * FROM backfill UNION ALL SELECT * FROM init UNION ALL SELECT * FROM style)
-  WHERE sf_fieldname = 'Planning_Choice__c'
-),
-af AS (
-  SELECT DISTINCT a.magtemplates_id, a.row_id, a.fieldvalue AS planning_choice,
-    CASE WHEN EXISTS (SELECT 1 FROM seasons s WHERE s.track_delta = 'Y' AND s.initial_data_loaded = 'N'
-                      AND s.year = a.season_year AND s.name = a.season_name) THEN 'N'
-         WHEN NOT EXISTS (SELECT 1 FROM adoptions l WHERE l.magtemplates_id = a.magtemplates_id) THEN 'N'
-         WHEN NOT EXISTS (SELECT 1 FROM adoptions l WHERE l.magtemplates_id = a.magtemplates_id
-                          AND l.planning_choice = a.fieldvalue AND a.fieldvalue <> '') THEN 'A'
-    END AS new_add_delete
-  FROM anchors a
-),
-aent AS (SELECT DISTINCT magtemplates_id, row_id FROM af WHERE new_add_delete = 'A' AND (planning_choice IS NOT NULL AND planning_choice <> '')),
-refresh AS (
-  SELECT t.mag_id, t.mag_name, c.magtemplates_id, t.templates_name AS magtemplates_name, c.row_id, t.brand_id, t.brand_name, t.seasons_id, t.season_year, t.season_name, t.season_shortname, f.salesforce_name AS sf_fieldname, c.fieldvalue, f.sort_order, c.magtemplates_id AS segment_count, c.create_date, c.modified_date, 'N' AS status
-  FROM cells c JOIN templates t ON t.id = c.magtemplates_id JOIN field_map f ON f.fields_id = c.fields_id
-  WHERE (c.magtemplates_id, c.row_id) IN (SELECT * FROM aent) AND (c.fieldvalue IS NOT NULL AND c.fieldvalue <> '')
-    AND f.salesforce_name <> 'Planning_Choice__c'
-)
+-- What added refresh returns, stated in DuckDB SQL over the steps in run_steps.sql.
 SELECT * FROM refresh

@@ -1,4 +1,3 @@
--- What changed cells returns, stated in DuckDB SQL over the input tables.
-WITH wm AS (SELECT max(runtime) AS since FROM run_log WHERE id = (SELECT max(id) FROM run_log))
+-- What changed cells returns, stated in DuckDB SQL over the steps in run_steps.sql.
 SELECT * FROM cells WHERE modified_date IS NOT NULL
   AND ((SELECT since FROM wm) IS NULL OR modified_date > (SELECT since FROM wm)) AND modified_date <= TIMESTAMP '2027-01-01 00:00:00'

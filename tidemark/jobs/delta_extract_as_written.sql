@@ -1,41 +1,11 @@
--- What delta extract as written returns, stated in DuckDB SQL over the input tables.
-WITH sm AS (
-  SELECT id, year, name, shortname,
-         CASE WHEN track_delta = 'Y' AND initial_data_loaded = 'Y' THEN 'delta'
-              WHEN track_delta = 'Y' AND initial_data_loaded = 'N' THEN 'initial'
-              ELSE 'untracked' END AS mode
-  FROM seasons
-),
-tt AS (SELECT t.*, sm.mode FROM templates t JOIN sm ON sm.id = t.seasons_id WHERE sm.mode IN ('delta', 'initial')),
-sc AS (SELECT c.*, tt.mode, tt.season_year, tt.season_name FROM cells c JOIN tt ON tt.id = c.magtemplates_id),
-wm AS (SELECT max(runtime) AS since FROM run_log WHERE id = (SELECT max(id) FROM run_log)),
-req_delta AS (
-  SELECT DISTINCT a.magtemplates_id, a.row_id FROM sc a
-  WHERE a.mode = 'delta' AND a.fields_id = 6 AND (a.fieldvalue IS NOT NULL AND a.fieldvalue <> '')
-    AND EXISTS (SELECT 1 FROM sc b WHERE b.mode = 'delta' AND b.magtemplates_id = a.magtemplates_id
-                AND b.row_id = a.row_id AND b.fields_id IN (184, 185, 186) AND (b.fieldvalue IS NOT NULL AND b.fieldvalue <> ''))
-),
-match_delta AS (
-  SELECT DISTINCT a.magtemplates_id, a.row_id
-  FROM sc a JOIN sc b ON b.magtemplates_id = a.magtemplates_id AND b.row_id = a.row_id
-  JOIN style_colours s ON s.zz_plmid = a.fieldvalue AND s.zz_choiceid = b.fieldvalue
-   AND s.flex_year = a.season_year AND s.flex_season = a.season_name
-  WHERE a.mode = 'delta' AND b.mode = 'delta' AND a.fields_id = 1 AND (a.fieldvalue IS NOT NULL AND a.fieldvalue <> '')
-    AND b.fields_id = 2 AND (b.fieldvalue IS NOT NULL AND b.fieldvalue <> '')
-),
-elig AS (SELECT * FROM req_delta INTERSECT SELECT * FROM match_delta),
-delta AS (
-  SELECT t.mag_id, t.mag_name, c.magtemplates_id, t.templates_name AS magtemplates_name, c.row_id, t.brand_id, t.brand_name, t.seasons_id, t.season_year, t.season_name, t.season_shortname, f.salesforce_name AS sf_fieldname, c.fieldvalue, f.sort_order, c.magtemplates_id AS segment_count, c.create_date, c.modified_date, 'N' AS status
-  FROM sc c JOIN templates t ON t.id = c.magtemplates_id JOIN field_map f ON f.fields_id = c.fields_id
-  WHERE c.mode = 'delta' AND (c.magtemplates_id, c.row_id) IN (SELECT * FROM elig)
-    AND c.modified_date IS NOT NULL AND ((SELECT since FROM wm) IS NULL OR c.modified_date > (SELECT since FROM wm))
-),
-m AS (SELECT magtemplates_id, row_id, count(*) AS m FROM cells WHERE fields_id = 6 AND (fieldvalue IS NOT NULL AND fieldvalue <> '') GROUP BY ALL),
-n AS (
-  SELECT a.magtemplates_id, a.row_id, count(*) AS n
-  FROM sc a JOIN cells b ON b.magtemplates_id = a.magtemplates_id AND b.row_id = a.row_id
-  JOIN style_colours s ON s.zz_plmid = a.fieldvalue AND s.zz_choiceid = b.fieldvalue
-   AND s.flex_year = a.season_year AND s.flex_season = a.season_name
-  WHERE a.fields_id = 1 AND (a.fieldvalue IS NOT NULL AND a.fieldvalue <> '') AND b.fields_id = 2 AND (b.fieldvalue IS NOT NULL AND b.fieldvalue <> '')
+-- What delta extract as written returns, stated in DuckDB SQL over the steps in run_steps.sql.
+-- A cell is repeated for each generic number of its entity and each matching master row.
+WITH generics AS (SELECT magtemplates_id, row_id, count(*) AS m FROM cells WHERE fields_id = 6 AND fieldvalue <> '' GROUP BY ALL),
+matches AS (
+  SELECT e.magtemplates_id, e.row_id, sum(len(list_filter(e.colours, lambda c: c = s.zz_choiceid))) AS n
+  FROM styles e JOIN style_colours s ON s.zz_plmid = e.style AND s.flex_year = e.season_year AND s.flex_season = e.season_name
   GROUP BY ALL)
-SELECT d.* FROM delta d JOIN m USING (magtemplates_id, row_id) JOIN n USING (magtemplates_id, row_id), range(m.m * n.n)
+SELECT r.* EXCLUDE (style_level)
+FROM records r JOIN generics USING (magtemplates_id, row_id) JOIN matches USING (magtemplates_id, row_id), range(CAST(m * n AS BIGINT))
+WHERE (r.magtemplates_id, r.row_id) IN (SELECT * FROM elig) AND r.modified_date IS NOT NULL
+  AND ((SELECT since FROM wm) IS NULL OR r.modified_date > (SELECT since FROM wm))

@@ -1,33 +1,4 @@
--- What eligibility flags returns, stated in DuckDB SQL over the input tables.
-WITH sm AS (
-  SELECT id, year, name, shortname,
-         CASE WHEN track_delta = 'Y' AND initial_data_loaded = 'Y' THEN 'delta'
-              WHEN track_delta = 'Y' AND initial_data_loaded = 'N' THEN 'initial'
-              ELSE 'untracked' END AS mode
-  FROM seasons
-),
-tt AS (SELECT t.*, sm.mode FROM templates t JOIN sm ON sm.id = t.seasons_id WHERE sm.mode IN ('delta', 'initial')),
-sc AS (SELECT c.*, tt.mode, tt.season_year, tt.season_name FROM cells c JOIN tt ON tt.id = c.magtemplates_id),
-match_delta AS (
-  SELECT DISTINCT a.magtemplates_id, a.row_id
-  FROM sc a JOIN sc b ON b.magtemplates_id = a.magtemplates_id AND b.row_id = a.row_id
-  JOIN style_colours s ON s.zz_plmid = a.fieldvalue AND s.zz_choiceid = b.fieldvalue
-   AND s.flex_year = a.season_year AND s.flex_season = a.season_name
-  WHERE a.mode = 'delta' AND b.mode = 'delta' AND a.fields_id = 1 AND (a.fieldvalue IS NOT NULL AND a.fieldvalue <> '')
-    AND b.fields_id = 2 AND (b.fieldvalue IS NOT NULL AND b.fieldvalue <> '')
-),
-match_initial AS (
-  SELECT DISTINCT a.magtemplates_id, a.row_id
-  FROM sc a JOIN sc b ON b.magtemplates_id = a.magtemplates_id AND b.row_id = a.row_id
-  JOIN style_colours s ON s.zz_plmid = a.fieldvalue AND s.zz_choiceid = b.fieldvalue
-   AND s.flex_year = a.season_year AND s.flex_season = a.season_name
-  WHERE a.mode = 'initial' AND b.mode = 'initial' AND a.fields_id = 1 AND (a.fieldvalue IS NOT NULL AND a.fieldvalue <> '')
-    AND b.fields_id = 2 AND (b.fieldvalue IS NOT NULL AND b.fieldvalue <> '')
-),
-snapc AS (
-  SELECT DISTINCT magtemplates_id, row_id FROM reporting
-  WHERE (color_marketing_name IS NOT NULL AND color_marketing_name <> '') AND season_shortname IN (SELECT shortname FROM sm WHERE mode = 'initial')
-)
+-- What eligibility flags returns, stated in DuckDB SQL over the steps in run_steps.sql.
 SELECT e.magtemplates_id, e.row_id, e.mode,
   bool_or(e.fields_id = 6 AND (e.fieldvalue IS NOT NULL AND e.fieldvalue <> '')) AS has_generic,
   bool_or(e.fields_id IN (184, 185, 186) AND (e.fieldvalue IS NOT NULL AND e.fieldvalue <> '')) AS has_date,

@@ -1,13 +1,4 @@
--- What ledger prune returns, stated in DuckDB SQL over the input tables.
-WITH live AS (
-  SELECT c.magtemplates_id, c.fieldvalue AS planning_choice FROM cells c
-  JOIN templates t ON t.id = c.magtemplates_id JOIN seasons s ON s.id = t.seasons_id
-  WHERE c.fields_id = 3 AND s.track_delta = 'Y'
-),
-gone AS (
-  SELECT DISTINCT l.magtemplates_id, l.planning_choice FROM adoptions l
-  WHERE NOT EXISTS (SELECT 1 FROM live v WHERE v.magtemplates_id = l.magtemplates_id AND v.planning_choice = l.planning_choice)
-)
+-- What ledger prune returns, stated in DuckDB SQL over the steps in run_steps.sql.
 SELECT l.* FROM adoptions l
 WHERE NOT EXISTS (SELECT 1 FROM gone g WHERE g.magtemplates_id = l.magtemplates_id AND g.planning_choice = l.planning_choice)
   AND l.planning_choice IS NOT NULL

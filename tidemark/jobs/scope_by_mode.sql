@@ -1,11 +1,2 @@
--- What scope by mode returns, stated in DuckDB SQL over the input tables.
-WITH sm AS (
-  SELECT id, year, name, shortname,
-         CASE WHEN track_delta = 'Y' AND initial_data_loaded = 'Y' THEN 'delta'
-              WHEN track_delta = 'Y' AND initial_data_loaded = 'N' THEN 'initial'
-              ELSE 'untracked' END AS mode
-  FROM seasons
-),
-tt AS (SELECT t.*, sm.mode FROM templates t JOIN sm ON sm.id = t.seasons_id WHERE sm.mode IN ('delta', 'initial')),
-sc AS (SELECT c.*, tt.mode, tt.season_year, tt.season_name FROM cells c JOIN tt ON tt.id = c.magtemplates_id)
+-- What scope by mode returns, stated in DuckDB SQL over the steps in run_steps.sql.
 SELECT magtemplates_id, row_id, fields_id, fieldvalue, create_date, modified_date, mode FROM sc

@@ -1,219 +1,4 @@
--- What staged field profile returns, stated in DuckDB SQL over the input tables.
-SELECT sf_fieldname, sort_order, count(*) AS records,
-       CAST(sum(CASE WHEN fieldvalue IS NULL OR fieldvalue = '' THEN 1 ELSE 0 END) AS BIGINT) AS absent,
-       count(DISTINCT (magtemplates_id, row_id)) AS entities
-FROM (
-WITH sm AS (
-  SELECT id, year, name, shortname,
-         CASE WHEN track_delta = 'Y' AND initial_data_loaded = 'Y' THEN 'delta'
-              WHEN track_delta = 'Y' AND initial_data_loaded = 'N' THEN 'initial'
-              ELSE 'untracked' END AS mode
-  FROM seasons
-),
-tt AS (SELECT t.*, sm.mode FROM templates t JOIN sm ON sm.id = t.seasons_id WHERE sm.mode IN ('delta', 'initial')),
-sc AS (SELECT c.*, tt.mode, tt.season_year, tt.season_name FROM cells c JOIN tt ON tt.id = c.magtemplates_id),
-wm AS (SELECT max(runtime) AS since FROM run_log WHERE id = (SELECT max(id) FROM run_log)),
-req_delta AS (
-  SELECT DISTINCT a.magtemplates_id, a.row_id FROM sc a
-  WHERE a.mode = 'delta' AND a.fields_id = 6 AND (a.fieldvalue IS NOT NULL AND a.fieldvalue <> '')
-    AND EXISTS (SELECT 1 FROM sc b WHERE b.mode = 'delta' AND b.magtemplates_id = a.magtemplates_id
-                AND b.row_id = a.row_id AND b.fields_id IN (184, 185, 186) AND (b.fieldvalue IS NOT NULL AND b.fieldvalue <> ''))
-),
-match_delta AS (
-  SELECT DISTINCT a.magtemplates_id, a.row_id
-  FROM sc a JOIN sc b ON b.magtemplates_id = a.magtemplates_id AND b.row_id = a.row_id
-  JOIN style_colours s ON s.zz_plmid = a.fieldvalue AND s.zz_choiceid = b.fieldvalue
-   AND s.flex_year = a.season_year AND s.flex_season = a.season_name
-  WHERE a.mode = 'delta' AND b.mode = 'delta' AND a.fields_id = 1 AND (a.fieldvalue IS NOT NULL AND a.fieldvalue <> '')
-    AND b.fields_id = 2 AND (b.fieldvalue IS NOT NULL AND b.fieldvalue <> '')
-),
-req_initial AS (
-  SELECT DISTINCT a.magtemplates_id, a.row_id FROM sc a
-  WHERE a.mode = 'initial' AND a.fields_id = 6 AND (a.fieldvalue IS NOT NULL AND a.fieldvalue <> '')
-    AND EXISTS (SELECT 1 FROM sc b WHERE b.mode = 'initial' AND b.magtemplates_id = a.magtemplates_id
-                AND b.row_id = a.row_id AND b.fields_id IN (184, 185, 186) AND (b.fieldvalue IS NOT NULL AND b.fieldvalue <> ''))
-),
-match_initial AS (
-  SELECT DISTINCT a.magtemplates_id, a.row_id
-  FROM sc a JOIN sc b ON b.magtemplates_id = a.magtemplates_id AND b.row_id = a.row_id
-  JOIN style_colours s ON s.zz_plmid = a.fieldvalue AND s.zz_choiceid = b.fieldvalue
-   AND s.flex_year = a.season_year AND s.flex_season = a.season_name
-  WHERE a.mode = 'initial' AND b.mode = 'initial' AND a.fields_id = 1 AND (a.fieldvalue IS NOT NULL AND a.fieldvalue <> '')
-    AND b.fields_id = 2 AND (b.fieldvalue IS NOT NULL AND b.fieldvalue <> '')
-),
-elig AS (SELECT * FROM req_delta INTERSECT SELECT * FROM match_delta),
-delta AS (
-  SELECT t.mag_id, t.mag_name, c.magtemplates_id, t.templates_name AS magtemplates_name, c.row_id, t.brand_id, t.brand_name, t.seasons_id, t.season_year, t.season_name, t.season_shortname, f.salesforce_name AS sf_fieldname, c.fieldvalue, f.sort_order, c.magtemplates_id AS segment_count, c.create_date, c.modified_date, 'N' AS status
-  FROM sc c JOIN templates t ON t.id = c.magtemplates_id JOIN field_map f ON f.fields_id = c.fields_id
-  WHERE c.mode = 'delta' AND (c.magtemplates_id, c.row_id) IN (SELECT * FROM elig)
-    AND c.modified_date IS NOT NULL AND ((SELECT since FROM wm) IS NULL OR c.modified_date > (SELECT since FROM wm)) AND c.modified_date <= TIMESTAMP '2027-01-01 00:00:00'
-),
-snapc AS (
-  SELECT DISTINCT magtemplates_id, row_id FROM reporting
-  WHERE (color_marketing_name IS NOT NULL AND color_marketing_name <> '') AND season_shortname IN (SELECT shortname FROM sm WHERE mode = 'initial')
-),
-init AS (
-  SELECT t.mag_id, t.mag_name, c.magtemplates_id, t.templates_name AS magtemplates_name, c.row_id, t.brand_id, t.brand_name, t.seasons_id, t.season_year, t.season_name, t.season_shortname, f.salesforce_name AS sf_fieldname, c.fieldvalue, f.sort_order, c.magtemplates_id AS segment_count, c.create_date, c.modified_date, 'N' AS status
-  FROM sc c JOIN templates t ON t.id = c.magtemplates_id JOIN field_map f ON f.fields_id = c.fields_id
-  WHERE c.mode = 'initial' AND (c.magtemplates_id, c.row_id) IN (SELECT * FROM req_initial INTERSECT SELECT * FROM snapc)
-),
-gen_i AS (SELECT DISTINCT magtemplates_id, row_id FROM sc WHERE mode = 'initial' AND fields_id = 6 AND (fieldvalue IS NOT NULL AND fieldvalue <> '')),
-style AS (
-  SELECT t.mag_id, t.mag_name, c.magtemplates_id, t.templates_name AS magtemplates_name, c.row_id, t.brand_id, t.brand_name, t.seasons_id, t.season_year, t.season_name, t.season_shortname, f.salesforce_name AS sf_fieldname, c.fieldvalue, f.sort_order, c.magtemplates_id AS segment_count, c.create_date, c.modified_date, 'N' AS status
-  FROM sc c JOIN templates t ON t.id = c.magtemplates_id JOIN field_map f ON f.fields_id = c.fields_id AND f.style_level = 'Y'
-  WHERE c.mode = 'initial' AND (c.magtemplates_id, c.row_id) IN (SELECT * FROM gen_i EXCEPT SELECT * FROM match_initial)
-),
-nopc AS (
-  SELECT DISTINCT magtemplates_id, row_id FROM delta
-  EXCEPT SELECT magtemplates_id, row_id FROM delta WHERE sf_fieldname = 'Planning_Choice__c' AND (fieldvalue IS NOT NULL AND fieldvalue <> '')
-),
-f3 AS (
-  SELECT magtemplates_id, row_id, fieldvalue FROM (
-    SELECT c.magtemplates_id, c.row_id, c.fieldvalue,
-           row_number() OVER (PARTITION BY c.magtemplates_id, c.row_id
-                              ORDER BY c.modified_date DESC NULLS LAST, c.fieldvalue DESC) AS rn
-    FROM cells c JOIN nopc n ON n.magtemplates_id = c.magtemplates_id AND n.row_id = c.row_id
-    WHERE c.fields_id = 3 AND (c.fieldvalue IS NOT NULL AND c.fieldvalue <> '')) WHERE rn = 1
-),
-bd AS (
-  SELECT magtemplates_id, row_id, create_date, modified_date FROM (
-    SELECT d.magtemplates_id, d.row_id, d.create_date, d.modified_date,
-           row_number() OVER (PARTITION BY d.magtemplates_id, d.row_id
-                              ORDER BY d.modified_date DESC NULLS LAST, d.create_date DESC NULLS LAST) AS rn
-    FROM delta d JOIN nopc n ON n.magtemplates_id = d.magtemplates_id AND n.row_id = d.row_id) WHERE rn = 1
-),
-backfill AS (
-  SELECT t.mag_id, t.mag_name, f3.magtemplates_id, t.templates_name AS magtemplates_name, f3.row_id, t.brand_id,
-         t.brand_name, t.seasons_id, t.season_year, t.season_name, t.season_shortname,
-         'Planning_Choice__c' AS sf_fieldname, f3.fieldvalue, 137 AS sort_order, f3.magtemplates_id AS segment_count,
-         bd.create_date, bd.modified_date, 'N' AS status
-  FROM f3 JOIN bd ON bd.magtemplates_id = f3.magtemplates_id AND bd.row_id = f3.row_id
-  JOIN templates t ON t.id = f3.magtemplates_id
-),
-anchors AS (
-  SELECT DISTINCT * FROM (
-    SELECT * FROM delta UNION ALL SELECT * FROM backfill UNION ALL SELECT * FROM init UNION ALL SELECT * FROM style)
-  WHERE sf_fieldname = 'Planning_Choice__c'
-),
-af AS (
-  SELECT DISTINCT a.magtemplates_id, a.row_id, a.fieldvalue AS planning_choice,
-    CASE WHEN EXISTS (SELECT 1 FROM seasons s WHERE s.track_delta = 'Y' AND s.initial_data_loaded = 'N'
-                      AND s.year = a.season_year AND s.name = a.season_name) THEN 'N'
-         WHEN NOT EXISTS (SELECT 1 FROM adoptions l WHERE l.magtemplates_id = a.magtemplates_id) THEN 'N'
-         WHEN NOT EXISTS (SELECT 1 FROM adoptions l WHERE l.magtemplates_id = a.magtemplates_id
-                          AND l.planning_choice = a.fieldvalue AND a.fieldvalue <> '') THEN 'A'
-    END AS new_add_delete
-  FROM anchors a
-),
-aent AS (SELECT DISTINCT magtemplates_id, row_id FROM af WHERE new_add_delete = 'A' AND (planning_choice IS NOT NULL AND planning_choice <> '')),
-refresh AS (
-  SELECT t.mag_id, t.mag_name, c.magtemplates_id, t.templates_name AS magtemplates_name, c.row_id, t.brand_id, t.brand_name, t.seasons_id, t.season_year, t.season_name, t.season_shortname, f.salesforce_name AS sf_fieldname, c.fieldvalue, f.sort_order, c.magtemplates_id AS segment_count, c.create_date, c.modified_date, 'N' AS status
-  FROM cells c JOIN templates t ON t.id = c.magtemplates_id JOIN field_map f ON f.fields_id = c.fields_id
-  WHERE (c.magtemplates_id, c.row_id) IN (SELECT * FROM aent) AND (c.fieldvalue IS NOT NULL AND c.fieldvalue <> '')
-    AND f.salesforce_name <> 'Planning_Choice__c'
-),
-keyless AS (
-  SELECT magtemplates_id, row_id FROM (SELECT magtemplates_id, row_id FROM delta UNION SELECT magtemplates_id, row_id FROM init
-                                       UNION SELECT magtemplates_id, row_id FROM style)
-  EXCEPT
-  SELECT magtemplates_id, row_id FROM (SELECT * FROM delta UNION ALL SELECT * FROM backfill UNION ALL SELECT * FROM init
-                                       UNION ALL SELECT * FROM style) WHERE sf_fieldname = 'Planning_Choice__c'
-),
-bkd AS (
-  SELECT a.mag_id, a.mag_name, a.magtemplates_id, a.magtemplates_name, a.row_id, a.brand_id, a.brand_name, a.seasons_id, a.season_year, a.season_name, a.season_shortname, r.n AS sf_fieldname, CAST(r.v AS VARCHAR) AS fieldvalue, r.s AS sort_order, a.segment_count, a.create_date, a.modified_date AS modified_date, 'N' AS status FROM anchors a JOIN (
-    SELECT DISTINCT trim(planning_choice) AS ch, flex_year, flex_season, 'Master_Style_Desc__c' AS n, 118 AS s, masterstyle_desc AS v
-    FROM reporting WHERE (masterstyle_desc IS NOT NULL AND masterstyle_desc <> '')
-    UNION
-    SELECT DISTINCT trim(planning_choice), flex_year, flex_season, 'Generic_Description__c', 264, generic_desc
-    FROM reporting WHERE (generic_desc IS NOT NULL AND generic_desc <> '')
-  ) r ON r.ch = a.fieldvalue AND r.flex_year = a.season_year AND r.flex_season = a.season_name
-  WHERE (a.fieldvalue IS NOT NULL AND a.fieldvalue <> '')
-),
-nm AS (SELECT a.mag_id, a.mag_name, a.magtemplates_id, a.magtemplates_name, a.row_id, a.brand_id, a.brand_name, a.seasons_id, a.season_year, a.season_name, a.season_shortname, 'Name' AS sf_fieldname, CAST(CAST(a.magtemplates_id AS VARCHAR) || coalesce(a.fieldvalue, '') AS VARCHAR) AS fieldvalue, 999 AS sort_order, a.segment_count, a.create_date, a.modified_date AS modified_date, 'N' AS status FROM anchors a),
-ctx AS (
-  SELECT a.mag_id, a.mag_name, a.magtemplates_id, a.magtemplates_name, a.row_id, a.brand_id, a.brand_name, a.seasons_id, a.season_year, a.season_name, a.season_shortname, 'MAG_Name__c' AS sf_fieldname, CAST(a.mag_name AS VARCHAR) AS fieldvalue, 998 AS sort_order, a.segment_count, a.create_date, a.modified_date AS modified_date, 'N' AS status FROM anchors a LEFT JOIN af ON af.magtemplates_id = a.magtemplates_id AND af.row_id = a.row_id AND af.planning_choice IS NOT DISTINCT FROM a.fieldvalue
-  UNION ALL
-  SELECT a.mag_id, a.mag_name, a.magtemplates_id, a.magtemplates_name, a.row_id, a.brand_id, a.brand_name, a.seasons_id, a.season_year, a.season_name, a.season_shortname, 'SEASON_SHORTNAME__c' AS sf_fieldname, CAST(a.season_shortname AS VARCHAR) AS fieldvalue, 997 AS sort_order, a.segment_count, a.create_date, a.modified_date AS modified_date, 'N' AS status FROM anchors a LEFT JOIN af ON af.magtemplates_id = a.magtemplates_id AND af.row_id = a.row_id AND af.planning_choice IS NOT DISTINCT FROM a.fieldvalue
-  UNION ALL
-  SELECT a.mag_id, a.mag_name, a.magtemplates_id, a.magtemplates_name, a.row_id, a.brand_id, a.brand_name, a.seasons_id, a.season_year, a.season_name, a.season_shortname, 'Season_Year__c' AS sf_fieldname, CAST(a.season_year AS VARCHAR) AS fieldvalue, 996 AS sort_order, a.segment_count, a.create_date, a.modified_date AS modified_date, 'N' AS status FROM anchors a LEFT JOIN af ON af.magtemplates_id = a.magtemplates_id AND af.row_id = a.row_id AND af.planning_choice IS NOT DISTINCT FROM a.fieldvalue
-  UNION ALL
-  SELECT a.mag_id, a.mag_name, a.magtemplates_id, a.magtemplates_name, a.row_id, a.brand_id, a.brand_name, a.seasons_id, a.season_year, a.season_name, a.season_shortname, 'Season_Name__c' AS sf_fieldname, CAST(a.season_name AS VARCHAR) AS fieldvalue, 995 AS sort_order, a.segment_count, a.create_date, a.modified_date AS modified_date, 'N' AS status FROM anchors a LEFT JOIN af ON af.magtemplates_id = a.magtemplates_id AND af.row_id = a.row_id AND af.planning_choice IS NOT DISTINCT FROM a.fieldvalue
-  UNION ALL
-  SELECT a.mag_id, a.mag_name, a.magtemplates_id, a.magtemplates_name, a.row_id, a.brand_id, a.brand_name, a.seasons_id, a.season_year, a.season_name, a.season_shortname, 'Magtemplates_Id__c' AS sf_fieldname, CAST(CAST(a.magtemplates_id AS VARCHAR) AS VARCHAR) AS fieldvalue, 990 AS sort_order, a.segment_count, a.create_date, a.modified_date AS modified_date, 'N' AS status FROM anchors a LEFT JOIN af ON af.magtemplates_id = a.magtemplates_id AND af.row_id = a.row_id AND af.planning_choice IS NOT DISTINCT FROM a.fieldvalue
-  UNION ALL
-  SELECT a.mag_id, a.mag_name, a.magtemplates_id, a.magtemplates_name, a.row_id, a.brand_id, a.brand_name, a.seasons_id, a.season_year, a.season_name, a.season_shortname, 'Row_Id__c' AS sf_fieldname, CAST(CAST(a.row_id + 1 AS VARCHAR) AS VARCHAR) AS fieldvalue, 989 AS sort_order, a.segment_count, a.create_date, a.modified_date AS modified_date, 'N' AS status FROM anchors a LEFT JOIN af ON af.magtemplates_id = a.magtemplates_id AND af.row_id = a.row_id AND af.planning_choice IS NOT DISTINCT FROM a.fieldvalue
-  UNION ALL
-  SELECT a.mag_id, a.mag_name, a.magtemplates_id, a.magtemplates_name, a.row_id, a.brand_id, a.brand_name, a.seasons_id, a.season_year, a.season_name, a.season_shortname, 'NEW_ADD_DELETE__c' AS sf_fieldname, CAST(af.new_add_delete AS VARCHAR) AS fieldvalue, 988 AS sort_order, a.segment_count, a.create_date, a.modified_date AS modified_date, 'N' AS status FROM anchors a LEFT JOIN af ON af.magtemplates_id = a.magtemplates_id AND af.row_id = a.row_id AND af.planning_choice IS NOT DISTINCT FROM a.fieldvalue
-),
-br AS (SELECT a.mag_id, a.mag_name, a.magtemplates_id, a.magtemplates_name, a.row_id, a.brand_id, a.brand_name, a.seasons_id, a.season_year, a.season_name, a.season_shortname, 'Brand__c' AS sf_fieldname, CAST(b.name AS VARCHAR) AS fieldvalue, 991 AS sort_order, a.segment_count, a.create_date, a.modified_date AS modified_date, 'N' AS status FROM anchors a JOIN brands b ON b.id = a.brand_id),
-trig AS (
-  SELECT a.mag_id, a.mag_name, a.magtemplates_id, a.magtemplates_name, a.row_id, a.brand_id, a.brand_name, a.seasons_id, a.season_year, a.season_name, a.season_shortname, r.n AS sf_fieldname, CAST(r.v AS VARCHAR) AS fieldvalue, r.s AS sort_order, a.segment_count, a.create_date, a.modified_date AS modified_date, 'N' AS status FROM anchors a JOIN (
-    SELECT DISTINCT magtemplates_id, row_id, 'Shared_Unique__c' AS n, 994 AS s, shared_unique AS v FROM reporting WHERE (shared_unique IS NOT NULL AND shared_unique <> '')
-    UNION
-    SELECT DISTINCT magtemplates_id, row_id, 'SAP_Category_Desc__c' AS n, 993 AS s, category_desc AS v FROM reporting WHERE (category_desc IS NOT NULL AND category_desc <> '')
-    UNION
-    SELECT DISTINCT magtemplates_id, row_id, 'Flex_Color_Marketing_Name__c' AS n, 992 AS s, color_marketing_name AS v FROM reporting WHERE (color_marketing_name IS NOT NULL AND color_marketing_name <> '')
-  ) r ON r.magtemplates_id = a.magtemplates_id AND r.row_id = a.row_id
-),
-szr AS (
-  SELECT a.mag_id, a.mag_name, a.magtemplates_id, a.magtemplates_name, a.row_id, a.brand_id, a.brand_name, a.seasons_id, a.season_year, a.season_name, a.season_shortname, r.n AS sf_fieldname, CAST(r.v AS VARCHAR) AS fieldvalue, r.s AS sort_order, a.segment_count, a.create_date, m.modified_date AS modified_date, 'N' AS status FROM anchors a JOIN (
-    SELECT DISTINCT magtemplates_id, row_id, 'Stores_Color_Size_Run__c' AS n, 194 AS s, store_colorway_size_run AS v FROM reporting WHERE (store_colorway_size_run IS NOT NULL AND store_colorway_size_run <> '')
-    UNION
-    SELECT DISTINCT magtemplates_id, row_id, 'Digital_Color_Size_Run__c' AS n, 51 AS s, digital_clr_sz_prof_run AS v FROM reporting WHERE (digital_clr_sz_prof_run IS NOT NULL AND digital_clr_sz_prof_run <> '')
-    UNION
-    SELECT DISTINCT magtemplates_id, row_id, 'SEA_Size_Run__c' AS n, 151 AS s, sea_size_run AS v FROM reporting WHERE (sea_size_run IS NOT NULL AND sea_size_run <> '')
-    UNION
-    SELECT DISTINCT magtemplates_id, row_id, 'China_Color_Size_Run__c' AS n, 18 AS s, china_color_size_run AS v FROM reporting WHERE (china_color_size_run IS NOT NULL AND china_color_size_run <> '')
-  ) r ON r.magtemplates_id = a.magtemplates_id AND r.row_id = a.row_id
-  JOIN cells m ON m.magtemplates_id = a.magtemplates_id AND m.row_id = a.row_id AND m.fields_id = 130
-),
-derived AS (SELECT * FROM bkd UNION ALL SELECT * FROM nm UNION ALL SELECT * FROM ctx UNION ALL SELECT * FROM br
-            UNION ALL SELECT * FROM trig UNION ALL SELECT * FROM szr),
-live AS (
-  SELECT c.magtemplates_id, c.fieldvalue AS planning_choice FROM cells c
-  JOIN templates t ON t.id = c.magtemplates_id JOIN seasons s ON s.id = t.seasons_id
-  WHERE c.fields_id = 3 AND s.track_delta = 'Y'
-),
-gone AS (
-  SELECT DISTINCT l.magtemplates_id, l.planning_choice FROM adoptions l
-  WHERE NOT EXISTS (SELECT 1 FROM live v WHERE v.magtemplates_id = l.magtemplates_id AND v.planning_choice = l.planning_choice)
-),
-tomb AS (
-  SELECT 999999 AS mag_id, 'MAG_DELETE' AS mag_name, g.magtemplates_id, 'MAGTEMPLATES_DELETE' AS magtemplates_name, 999999 AS row_id, 999999 AS brand_id, 'BRAND_DELETE' AS brand_name, 999999 AS seasons_id, '9999' AS season_year, 'SEASON_DELETE' AS season_name, '9999' AS season_shortname, 'Planning_Choice__c' AS sf_fieldname, CAST(g.planning_choice AS VARCHAR) AS fieldvalue, 137 AS sort_order, g.magtemplates_id AS segment_count, TIMESTAMP '2027-01-01 00:00:00' AS create_date, TIMESTAMP '2027-01-01 00:00:00' AS modified_date, CAST(NULL AS VARCHAR) AS status, CAST('D' AS VARCHAR) AS new_add_delete FROM gone g
-  UNION ALL
-  SELECT 999999 AS mag_id, 'MAG_DELETE' AS mag_name, g.magtemplates_id, 'MAGTEMPLATES_DELETE' AS magtemplates_name, 999999 AS row_id, 999999 AS brand_id, 'BRAND_DELETE' AS brand_name, 999999 AS seasons_id, '9999' AS season_year, 'SEASON_DELETE' AS season_name, '9999' AS season_shortname, 'Name' AS sf_fieldname, CAST(CAST(g.magtemplates_id AS VARCHAR) || coalesce(g.planning_choice, '') AS VARCHAR) AS fieldvalue, 999 AS sort_order, g.magtemplates_id AS segment_count, TIMESTAMP '2027-01-01 00:00:00' AS create_date, TIMESTAMP '2027-01-01 00:00:00' AS modified_date, CAST('N' AS VARCHAR) AS status, CAST(NULL AS VARCHAR) AS new_add_delete FROM gone g
-  UNION ALL
-  SELECT 999999 AS mag_id, 'MAG_DELETE' AS mag_name, g.magtemplates_id, 'MAGTEMPLATES_DELETE' AS magtemplates_name, 999999 AS row_id, 999999 AS brand_id, 'BRAND_DELETE' AS brand_name, 999999 AS seasons_id, '9999' AS season_year, 'SEASON_DELETE' AS season_name, '9999' AS season_shortname, 'MAG_Name__c' AS sf_fieldname, CAST('MAG_DELETE' AS VARCHAR) AS fieldvalue, 998 AS sort_order, g.magtemplates_id AS segment_count, TIMESTAMP '2027-01-01 00:00:00' AS create_date, TIMESTAMP '2027-01-01 00:00:00' AS modified_date, CAST('N' AS VARCHAR) AS status, CAST(NULL AS VARCHAR) AS new_add_delete FROM gone g
-  UNION ALL
-  SELECT 999999 AS mag_id, 'MAG_DELETE' AS mag_name, g.magtemplates_id, 'MAGTEMPLATES_DELETE' AS magtemplates_name, 999999 AS row_id, 999999 AS brand_id, 'BRAND_DELETE' AS brand_name, 999999 AS seasons_id, '9999' AS season_year, 'SEASON_DELETE' AS season_name, '9999' AS season_shortname, 'SEASON_SHORTNAME__c' AS sf_fieldname, CAST('9999' AS VARCHAR) AS fieldvalue, 997 AS sort_order, g.magtemplates_id AS segment_count, TIMESTAMP '2027-01-01 00:00:00' AS create_date, TIMESTAMP '2027-01-01 00:00:00' AS modified_date, CAST('N' AS VARCHAR) AS status, CAST(NULL AS VARCHAR) AS new_add_delete FROM gone g
-  UNION ALL
-  SELECT 999999 AS mag_id, 'MAG_DELETE' AS mag_name, g.magtemplates_id, 'MAGTEMPLATES_DELETE' AS magtemplates_name, 999999 AS row_id, 999999 AS brand_id, 'BRAND_DELETE' AS brand_name, 999999 AS seasons_id, '9999' AS season_year, 'SEASON_DELETE' AS season_name, '9999' AS season_shortname, 'Season_Year__c' AS sf_fieldname, CAST('9999' AS VARCHAR) AS fieldvalue, 996 AS sort_order, g.magtemplates_id AS segment_count, TIMESTAMP '2027-01-01 00:00:00' AS create_date, TIMESTAMP '2027-01-01 00:00:00' AS modified_date, CAST('N' AS VARCHAR) AS status, CAST(NULL AS VARCHAR) AS new_add_delete FROM gone g
-  UNION ALL
-  SELECT 999999 AS mag_id, 'MAG_DELETE' AS mag_name, g.magtemplates_id, 'MAGTEMPLATES_DELETE' AS magtemplates_name, 999999 AS row_id, 999999 AS brand_id, 'BRAND_DELETE' AS brand_name, 999999 AS seasons_id, '9999' AS season_year, 'SEASON_DELETE' AS season_name, '9999' AS season_shortname, 'Season_Name__c' AS sf_fieldname, CAST('SEASON_DELETE' AS VARCHAR) AS fieldvalue, 995 AS sort_order, g.magtemplates_id AS segment_count, TIMESTAMP '2027-01-01 00:00:00' AS create_date, TIMESTAMP '2027-01-01 00:00:00' AS modified_date, CAST('N' AS VARCHAR) AS status, CAST(NULL AS VARCHAR) AS new_add_delete FROM gone g
-  UNION ALL
-  SELECT 999999 AS mag_id, 'MAG_DELETE' AS mag_name, g.magtemplates_id, 'MAGTEMPLATES_DELETE' AS magtemplates_name, 999999 AS row_id, 999999 AS brand_id, 'BRAND_DELETE' AS brand_name, 999999 AS seasons_id, '9999' AS season_year, 'SEASON_DELETE' AS season_name, '9999' AS season_shortname, 'Magtemplates_Id__c' AS sf_fieldname, CAST(CAST(g.magtemplates_id AS VARCHAR) AS VARCHAR) AS fieldvalue, 990 AS sort_order, g.magtemplates_id AS segment_count, TIMESTAMP '2027-01-01 00:00:00' AS create_date, TIMESTAMP '2027-01-01 00:00:00' AS modified_date, CAST('N' AS VARCHAR) AS status, CAST(NULL AS VARCHAR) AS new_add_delete FROM gone g
-  UNION ALL
-  SELECT 999999 AS mag_id, 'MAG_DELETE' AS mag_name, g.magtemplates_id, 'MAGTEMPLATES_DELETE' AS magtemplates_name, 999999 AS row_id, 999999 AS brand_id, 'BRAND_DELETE' AS brand_name, 999999 AS seasons_id, '9999' AS season_year, 'SEASON_DELETE' AS season_name, '9999' AS season_shortname, 'Row_Id__c' AS sf_fieldname, CAST('1000000' AS VARCHAR) AS fieldvalue, 989 AS sort_order, g.magtemplates_id AS segment_count, TIMESTAMP '2027-01-01 00:00:00' AS create_date, TIMESTAMP '2027-01-01 00:00:00' AS modified_date, CAST('N' AS VARCHAR) AS status, CAST(NULL AS VARCHAR) AS new_add_delete FROM gone g
-  UNION ALL
-  SELECT 999999 AS mag_id, 'MAG_DELETE' AS mag_name, g.magtemplates_id, 'MAGTEMPLATES_DELETE' AS magtemplates_name, 999999 AS row_id, 999999 AS brand_id, 'BRAND_DELETE' AS brand_name, 999999 AS seasons_id, '9999' AS season_year, 'SEASON_DELETE' AS season_name, '9999' AS season_shortname, 'NEW_ADD_DELETE__c' AS sf_fieldname, CAST('D' AS VARCHAR) AS fieldvalue, 988 AS sort_order, g.magtemplates_id AS segment_count, TIMESTAMP '2027-01-01 00:00:00' AS create_date, TIMESTAMP '2027-01-01 00:00:00' AS modified_date, CAST('N' AS VARCHAR) AS status, CAST(NULL AS VARCHAR) AS new_add_delete FROM gone g
-),
-base AS (
-  SELECT * FROM (
-    SELECT * FROM (SELECT * FROM delta UNION ALL SELECT * FROM backfill UNION ALL SELECT * FROM init UNION ALL SELECT * FROM style) x
-    WHERE x.sf_fieldname = 'Planning_Choice__c' OR (x.magtemplates_id, x.row_id) NOT IN (SELECT * FROM aent)
-    UNION ALL SELECT * FROM refresh) y
-  WHERE (y.magtemplates_id, y.row_id) NOT IN (SELECT * FROM keyless)
-),
-records AS (
-  SELECT b.*, CASE WHEN b.sf_fieldname = 'Planning_Choice__c' THEN af.new_add_delete END AS new_add_delete
-  FROM base b LEFT JOIN af ON b.sf_fieldname = 'Planning_Choice__c' AND af.magtemplates_id = b.magtemplates_id
-   AND af.row_id = b.row_id AND af.planning_choice IS NOT DISTINCT FROM b.fieldvalue
-  UNION ALL SELECT *, CAST(NULL AS VARCHAR) FROM derived
-  UNION ALL SELECT * FROM tomb
-)
-SELECT r.mag_id, r.mag_name, r.magtemplates_id, r.magtemplates_name, r.row_id, r.brand_id, r.brand_name,
-  r.seasons_id, r.season_year, r.season_name, r.season_shortname, r.sf_fieldname, coalesce(CASE WHEN (length(r.fieldvalue) <= 9 AND length(r.fieldvalue) - length(replace(r.fieldvalue, '-', '')) = 2 AND regexp_full_match(r.fieldvalue, '[0-9]{1,2}-[A-Za-z]{3}-[0-9]{2}') AND list_position(['JAN','FEB','MAR','APR','MAY','JUN','JUL','AUG','SEP','OCT','NOV','DEC'], upper(regexp_extract(r.fieldvalue, '^([0-9]{1,2})-([A-Za-z]{3})-([0-9]{2})$', 2))) > 0) THEN strftime(try_strptime('20' || regexp_extract(r.fieldvalue, '^([0-9]{1,2})-([A-Za-z]{3})-([0-9]{2})$', 3) || '-' || lpad(CAST(list_position(['JAN','FEB','MAR','APR','MAY','JUN','JUL','AUG','SEP','OCT','NOV','DEC'], upper(regexp_extract(r.fieldvalue, '^([0-9]{1,2})-([A-Za-z]{3})-([0-9]{2})$', 2))) AS VARCHAR), 2, '0') || '-' || lpad(regexp_extract(r.fieldvalue, '^([0-9]{1,2})-', 1), 2, '0'), '%Y-%m-%d'), '%Y-%m-%d') END, CASE WHEN f.text_date = 'Y' AND (strpos(substr(r.fieldvalue, 1, 4), '/') > 0 AND regexp_full_match((CASE WHEN length(r.fieldvalue) <= 10 THEN r.fieldvalue WHEN strpos(r.fieldvalue, ',') > 0 THEN split_part(r.fieldvalue, ',', 1) END), '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') AND regexp_extract((CASE WHEN length(r.fieldvalue) <= 10 THEN r.fieldvalue WHEN strpos(r.fieldvalue, ',') > 0 THEN split_part(r.fieldvalue, ',', 1) END), '([0-9]{4})$', 1) <> '0000') THEN strftime(try_strptime(regexp_extract((CASE WHEN length(r.fieldvalue) <= 10 THEN r.fieldvalue WHEN strpos(r.fieldvalue, ',') > 0 THEN split_part(r.fieldvalue, ',', 1) END), '^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$', 3) || '-' || lpad(regexp_extract((CASE WHEN length(r.fieldvalue) <= 10 THEN r.fieldvalue WHEN strpos(r.fieldvalue, ',') > 0 THEN split_part(r.fieldvalue, ',', 1) END), '^([0-9]{1,2})/', 1), 2, '0') || '-' || lpad(regexp_extract((CASE WHEN length(r.fieldvalue) <= 10 THEN r.fieldvalue WHEN strpos(r.fieldvalue, ',') > 0 THEN split_part(r.fieldvalue, ',', 1) END), '^([0-9]{1,2})/([0-9]{1,2})/', 2), 2, '0'), '%Y-%m-%d'), '%Y-%m-%d') END, r.fieldvalue) AS fieldvalue,
-  r.sort_order, r.segment_count, r.create_date, r.modified_date, r.status, r.new_add_delete
-FROM records r LEFT JOIN field_map f ON f.salesforce_name = r.sf_fieldname
-) staged
-GROUP BY sf_fieldname, sort_order
+-- What staged field profile returns, stated in DuckDB SQL over the steps in run_steps.sql.
+SELECT sf_fieldname, sort_order, count(*) AS records, count(*) FILTER (coalesce(fieldvalue, '') = '') AS absent,
+  count(DISTINCT (magtemplates_id, row_id)) AS entities
+FROM feed GROUP BY ALL

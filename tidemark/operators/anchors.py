@@ -76,9 +76,14 @@ def anchor_backfill_as_written(wb: Workbook, delta_rows: DataFrame) -> DataFrame
     return staged(wb, rows)
 
 
+def anchor_rows(*extracts: DataFrame) -> DataFrame:
+    """All anchor records among the staged extracts, repeated ones kept."""
+    return union_all(*[e.filter(F.col("sf_fieldname") == PLANNING_CHOICE) for e in extracts])
+
+
 def anchor_records(*extracts: DataFrame) -> DataFrame:
     """The distinct anchor records among the staged extracts (all columns compared)."""
-    return union_all(*[e.filter(F.col("sf_fieldname") == PLANNING_CHOICE) for e in extracts]).distinct()
+    return anchor_rows(*extracts).distinct()
 
 
 def anchor_flags(anchors: DataFrame, seasons: DataFrame, ledger: DataFrame) -> DataFrame:

@@ -12,9 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import concat_skip_nulls, id_text, present, trim_key
-from tidemark.operators.relational import first_per_key, fixed, union_all
+from tidemark.operators.relational import first_per_key, fixed, merge_update, union_all
 from tidemark.operators.workbook import ENTITY, SIZE_SCALE
 
+#: An anchor's key columns with those of its flag
+ANCHOR_KEY = {"magtemplates_id": "magtemplates_id", "row_id": "row_id", "fieldvalue": "planning_choice"}
 ANCHOR_CONTEXT = [
     "mag_id", "mag_name", "magtemplates_id", "magtemplates_name", "row_id", "brand_id",
     "brand_name", "seasons_id", "season_year", "season_name", "season_shortname",
@@ -61,14 +63,7 @@ def external_key(anchors: DataFrame) -> DataFrame:
 
 def context_fields(anchors: DataFrame, flags: DataFrame) -> DataFrame:
     """Seven context records per anchor; null values are kept."""
-    f = flags.select(F.col("magtemplates_id").alias("__mt"), F.col("row_id").alias("__row"),
-                     F.col("planning_choice").alias("__choice"), "new_add_delete")
-    flagged = anchors.join(
-        f,
-        (F.col("magtemplates_id") == F.col("__mt")) & (F.col("row_id") == F.col("__row"))
-        & F.col("fieldvalue").eqNullSafe(F.col("__choice")),
-        "left",
-    ).drop("__mt", "__row", "__choice")
+    flagged = merge_update(anchors.withColumn("new_add_delete", F.lit(None).cast("string")), flags, ANCHOR_KEY, "new_add_delete")
 
     def spec(name: str, sort: int, value: Column) -> Column:
         return F.struct(F.lit(name).alias("n"), F.lit(sort).alias("s"), value.cast("string").alias("v"))
@@ -147,10 +142,11 @@ def size_run_fields(anchors: DataFrame, snapshot: DataFrame, cells: DataFrame) -
 
 
 def derived_records(anchors: DataFrame, flags: DataFrame, snapshot: DataFrame,
-                    cells: DataFrame, brands: DataFrame) -> DataFrame:
-    """All records fanned out from the anchors of one run."""
+                    cells: DataFrame, brands: DataFrame, described: DataFrame | None = None) -> DataFrame:
+    """All records fanned out from the anchors of one run. ``described`` holds the anchors that
+    get descriptions, if not all do."""
     return union_all(
-        business_key_descriptions(anchors, snapshot),
+        business_key_descriptions(anchors if described is None else described, snapshot),
         external_key(anchors),
         context_fields(anchors, flags),
         brand_field(anchors, brands),
@@ -193,16 +189,15 @@ def fibre_texts(articles: DataFrame, bodies: DataFrame, languages: DataFrame, va
     english = languages.filter(
         (F.col("atinn") == TEXT_LANGUAGE_NAME) & (F.col("atwrt") == ENGLISH_TEXT)
     ).select(key.alias("recn")).distinct()
-    chain = (
-        bodies.filter(F.col("textcat") == FIBRE_TEXT_CATEGORY)
-        .select(F.col("recnmst").alias("recn"), "header")
+    # From the given articles back to their records, so that only those records' texts are joined.
+    records = (
+        article_roots.join(articles.select(F.col("article").alias("matnr")), "matnr", "left_semi")
+        .join(headers.select(F.col("recn").alias("recntvh"), "recnroot"), "recnroot")
+        .join(values, "recntvh")
         .join(english, "recn")
-        .join(values, "recn")
-        .join(headers.select(F.col("recn").alias("recntvh"), "recnroot"), "recntvh")
-        .join(article_roots, "recnroot")
-        .join(articles.select(F.col("article").alias("matnr")).distinct(), "matnr", "left_semi")
-        .select("matnr", "upddat", "header")
     )
+    texts = bodies.filter(F.col("textcat") == FIBRE_TEXT_CATEGORY).select(F.col("recnmst").alias("recn"), "header")
+    chain = records.join(texts, "recn").select("matnr", "upddat", "header")
     best = first_per_key(chain, ["matnr"], [F.col("upddat").desc_nulls_last(), F.col("header").asc_nulls_last()])
     return best.select(F.col("matnr").alias("article"), F.col("header").alias("text"))
 

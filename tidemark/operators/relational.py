@@ -8,15 +8,15 @@ never outer joins followed by a null test, so Catalyst plans them as such.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Tables whose size does not grow with the data (seasons, field map, brands, value
-# texts, run log) are broadcast outright. Anything else goes through ``small`` below:
-# 100,000 rows of a ten-column dimension is a few tens of megabytes per executor.
-DEFAULT_BROADCAST_ROWS = 100_000
+#: Files up to this size hold a table that every executor can keep in memory, at some ten times it.
+SMALL_BYTES = 32 << 20
 
 
 def fixed(df: DataFrame) -> DataFrame:
@@ -24,14 +24,14 @@ def fixed(df: DataFrame) -> DataFrame:
     return F.broadcast(df)
 
 
-def small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` only if it has at most ``max_rows`` rows; otherwise leave it to a
-    shuffle join (where adaptive execution may still pick a broadcast at run time).
+def small(df: DataFrame, source: DataFrame, limit: int = SMALL_BYTES) -> DataFrame:
+    """Broadcast ``df``, which has no more rows than ``source``, if the files of ``source`` take at
+    most ``limit`` bytes. Otherwise the planner and adaptive execution choose the join.
 
-    The check counts at most ``max_rows + 1`` rows, so it stays cheap for a large input.
+    The planner knows the size of the files, so this reads no data.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    size = source._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return F.broadcast(df) if size <= limit else df
 
 
 def changed_since(df: DataFrame, ts: str | Column, since, until) -> DataFrame:
@@ -46,16 +46,6 @@ def changed_since(df: DataFrame, ts: str | Column, since, until) -> DataFrame:
     return df.filter(cond)
 
 
-def semi(left: DataFrame, right: DataFrame, on) -> DataFrame:
-    """Rows of ``left`` with at least one match in ``right`` (``IN`` / ``EXISTS``)."""
-    return left.join(right, on, "left_semi")
-
-
-def anti(left: DataFrame, right: DataFrame, on) -> DataFrame:
-    """Rows of ``left`` with no match in ``right``; a null key never matches, so it stays."""
-    return left.join(right, on, "left_anti")
-
-
 def marker(left: DataFrame, keys: DataFrame, on: Sequence[str], name: str) -> DataFrame:
     """Left-join a boolean ``name`` that is true where ``left``'s key is in ``keys``.
 
@@ -67,12 +57,19 @@ def marker(left: DataFrame, keys: DataFrame, on: Sequence[str], name: str) -> Da
     return joined.select(*left.columns, F.coalesce(F.col(name), F.lit(False)).alias(name))
 
 
-def merge_update(target: DataFrame, source_keys: DataFrame, on: Sequence[str],
-                 column: str, value: Column, only_where: Column | None = None) -> DataFrame:
-    """``MERGE ... WHEN MATCHED THEN UPDATE SET column = value`` with no insert branch."""
-    marked = marker(target, source_keys, on, "__matched")
-    cond = F.col("__matched") if only_where is None else (F.col("__matched") & only_where)
-    return marked.withColumn(column, F.when(cond, value).otherwise(F.col(column))).drop("__matched")
+def merge_update(target: DataFrame, source: DataFrame, on: Mapping[str, str], column: str,
+                 only_where: Column | None = None) -> DataFrame:
+    """``MERGE ... WHEN MATCHED THEN UPDATE SET column = source.column`` with no insert branch.
+
+    ``on`` maps key columns of ``target`` to those of ``source``, which has one row per key; a null
+    key matches a null. ``only_where`` limits the rows of ``target`` that may match.
+    """
+    keys = {t: f"__key_{i}" for i, t in enumerate(on)}
+    found = source.select(*[F.col(on[t]).alias(k) for t, k in keys.items()], F.col(column).alias("__new"), F.lit(True).alias("__matched"))
+    cond = reduce(and_, [F.col(t).eqNullSafe(F.col(k)) for t, k in keys.items()])
+    joined = target.join(found, cond if only_where is None else cond & only_where, "left")
+    value = F.when(F.col("__matched"), F.col("__new")).otherwise(F.col(column))
+    return joined.select(*[value.alias(c) if c == column else c for c in target.columns])
 
 
 def update_where(df: DataFrame, cond: Column, **values: Column) -> DataFrame:

@@ -90,7 +90,7 @@ class Workbook:
         sm = self.seasons.filter(F.col("track_delta") == "Y").select(
             F.col("id").alias("seasons_id"),
             mode_of(F.col("track_delta"), F.col("initial_data_loaded")).alias("mode"))
-        return small(self.templates.join(fixed(sm), "seasons_id"))
+        return small(self.templates.join(fixed(sm), "seasons_id"), self.templates)
 
     @cached_property
     def tracked(self) -> DataFrame:

@@ -30,7 +30,7 @@ from tidemark import schemas
 from tidemark.operators import anchors as A
 from tidemark.operators import derived as D
 from tidemark.operators import ledger as L
-from tidemark.operators.relational import delete_matching, union_all
+from tidemark.operators.relational import delete_matching, merge_update, union_all
 from tidemark.operators.runlog import watermark
 from tidemark.operators.values import date_normalise
 from tidemark.operators.workbook import (
@@ -113,20 +113,16 @@ def change_feed_parts(t: Tables, run_ts=DEFAULT_RUN_TS, since=None, snapshot: Da
     keyless = A.keyless_entities([delta, initial, style], backfill)
     base = union_all(kept, refresh).join(keyless, ENTITY, "left_anti")
 
-    f = flags.select(F.col("magtemplates_id").alias("__mt"), F.col("row_id").alias("__row"),
-                     F.col("planning_choice").alias("__choice"), F.col("new_add_delete").alias("__flag"))
-    base = base.join(
-        f,
-        (F.col("sf_fieldname") == PLANNING_CHOICE) & (F.col("magtemplates_id") == F.col("__mt"))
-        & (F.col("row_id") == F.col("__row")) & F.col("fieldvalue").eqNullSafe(F.col("__choice")),
-        "left",
-    ).withColumnRenamed("__flag", "new_add_delete").drop("__mt", "__row", "__choice")
+    base = merge_update(base.withColumn("new_add_delete", F.lit(None).cast("string")), flags, D.ANCHOR_KEY,
+                        "new_add_delete", only_where=F.col("sf_fieldname") == PLANNING_CHOICE)
 
-    derived = D.derived_records(anchors, flags, wb.reporting, wb.key_cells, t.brands)
+    # An added entity's cells are all sent anew, and its old descriptions go with its changed cells.
+    steady = anchors.join(added, ENTITY, "left_anti")
+    derived = D.derived_records(anchors, flags, wb.reporting, wb.key_cells, t.brands, described=steady)
     if safety_texts is not None:
         resolved = D.article_resolution(anchors, t.articles)
         texts = D.fibre_texts(resolved, *D.safety_chain(safety_texts))
-        derived = union_all(derived, D.fibre_content(anchors.join(added, ENTITY, "left_anti"), resolved, texts))
+        derived = union_all(derived, D.fibre_content(steady, resolved, texts))
     live = materialise(t.spark, L.live_pairs(wb), os.path.join(workdir, "live"))
     gone = L.gone_pairs(ledger, live)
     tombstones = L.delete_tombstones(gone, run_ts)
