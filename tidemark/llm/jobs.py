@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import exact, lm, mixing, neardup, packing, pieces, quality, repeats, shards
+from tidemark.llm import clusters, exact, lm, mixing, neardup, packing, pieces, quality, repeats, secrets, shards
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,3 +60,24 @@ def piece_counts(spark: SparkSession, folder: str) -> DataFrame:
 def training_order(spark: SparkSession, folder: str) -> DataFrame:
     """Token sequences of all documents in the order in which training reads them."""
     return shards.training_order(documents(spark, folder), shards.default_ranks())
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of each vector, with how close the clusters are."""
+    return clusters.cluster(spark.read.parquet(os.path.join(folder, "embeddings.parquet")))
+
+
+#: Rules whose findings are also counted one by one
+COUNTED = ("assign", "access", "hex")
+
+
+def found_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds credentials, with counts and a digest for the most frequent kinds."""
+
+    def of(*kinds: str) -> Column:
+        return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+
+    found = secrets.find_secrets(documents(spark, folder))
+    counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in COUNTED]
+    counted = secrets.as_text(of(*COUNTED))
+    return found.select("doc_id", *counts, F.sha2(counted, 256).alias("base_sha256"), secrets.as_text(F.col("spans")).alias("spans"))
