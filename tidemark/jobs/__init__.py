@@ -20,14 +20,20 @@ from tidemark.functions.text import present
 from tidemark.operators import anchors as A
 from tidemark.operators import articles as R
 from tidemark.operators import derived as D
+from tidemark.operators import hierarchy as H
 from tidemark.operators import ledger as L
+from tidemark.operators import names as N
 from tidemark.operators import published as P
 from tidemark.operators import values as V
 from tidemark.operators import workbook as W
+from tidemark.operators.export import read_sorted, write_sorted
 from tidemark.operators.runlog import watermark, watermark_read as _watermark_read
+from tidemark.operators.suggestions import reference_suggestions as _reference_suggestions
 from tidemark.plans import article_feed as AF
 from tidemark.plans import change_feed as CF
 from tidemark.plans.replay import change_feed_history, history, replay
+from tidemark.plans.value_history import follow
+from tidemark.sources.layout import write_by_entity
 from tidemark.sources.state import FeedState, new_state_root
 from tidemark.sources.tables import Tables
 
@@ -126,6 +132,17 @@ def style_only_extract(spark: SparkSession, root: str) -> DataFrame:
     return W.style_only_extract(_wb(spark, root))
 
 
+def missed_edits(spark: SparkSession, root: str) -> DataFrame:
+    """Edits that no change-feed run has taken or will take, because they were dated back."""
+    t = _t(spark, root)
+    return W.missed_edits(CF.workbook(t), t.run_log)
+
+
+def reference_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    """Master entries that entities without a style-colour match most resemble."""
+    return _reference_suggestions(_wb(spark, root))
+
+
 # ------------------------------------------------------------------ anchors
 
 def _anchors(spark, root):
@@ -323,6 +340,38 @@ def published_records(spark: SparkSession, root: str) -> DataFrame:
     return P.published_records(change_feed_history(spark, _t(spark, root), REPLAY_TIMES, "staged"))
 
 
+def sorted_export(spark: SparkSession, root: str) -> DataFrame:
+    """The records of one change-feed run as written to ordered files, read back."""
+    folder = new_state_root(spark, "sorted_export")
+    write_sorted(_run(spark, root)["staged"], folder)
+    return read_sorted(spark, folder)
+
+
+def value_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every value that the target held over three change-feed runs, and when."""
+    t = _t(spark, root)
+    feed = FeedState(spark, new_state_root(spark, "change_feed"), CF.seed_state(t))
+    for ts in REPLAY_TIMES:
+        CF.run(spark, t, feed, ts)
+    return follow(feed, FeedState(spark, new_state_root(spark, "value_history"), {}))
+
+
+def target_drift(spark: SparkSession, root: str, target: DataFrame | None = None) -> DataFrame:
+    """Fields whose value in the target (by default what three runs publish) differs from the workbooks'."""
+    t, target = _t(spark, root), published_records(spark, root) if target is None else target
+    fields = t.field_map.filter(F.col("salesforce_name") != W.PLANNING_CHOICE).select(F.col("salesforce_name").alias("sf_fieldname"))
+    held = target.filter(present("fieldvalue")).join(F.broadcast(fields), "sf_fieldname", "left_semi")
+    names = N.entity_names(t.cells).join(target.select("name"), "name", "left_semi")
+    values = N.workbook_values(date_normalise(spark, root), names)
+    return N.target_drift(held.withColumnRenamed("fieldvalue", "value"), values, new_state_root(spark, "target_drift"))
+
+
+def name_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Entities that are exported under one name but disagree on a field."""
+    t = _t(spark, root)
+    return N.name_conflicts(mapped_cells(spark, root), N.entity_names(t.cells), t.field_map)
+
+
 # ------------------------------------------------------------------ article feed
 
 def _changed(t: Tables) -> DataFrame:
@@ -391,14 +440,30 @@ def article_feed(spark: SparkSession, root: str) -> DataFrame:
     return AF.run(spark, _t(spark, root), state, RUN_TS, initial_since=ARTICLE_SINCE)["record"]
 
 
+def _article_state(spark) -> FeedState:
+    first = spark.createDataFrame([(1, ARTICLE_SINCE, None)], schemas.RUN_LOG)
+    return FeedState(spark, new_state_root(spark, "article_feed_replay"), {"run_log": first})
+
+
 def article_feed_replay(spark: SparkSession, root: str) -> DataFrame:
     """Records of three article runs, each exporting what changed since the one before."""
-    t = _t(spark, root)
-    first = spark.createDataFrame([(1, ARTICLE_SINCE, None)], schemas.RUN_LOG)
-    state = FeedState(spark, new_state_root(spark, "article_feed_replay"), {"run_log": first})
+    t, state = _t(spark, root), _article_state(spark)
     return history(lambda ts: AF.run(spark, t, state, ts), state, REPLAY_TIMES, "record")
 
 
+def hierarchy_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct articles and styles exported up to each of three article runs, per hierarchy level."""
+    t, state = _t(spark, root), _article_state(spark)
+
+    def run(ts):
+        summary = H.hierarchy_summary(AF.run(spark, t, state, ts)["record"])
+        return {"summary": state.write("hierarchy", state.last_committed(), summary)}
+
+    summaries = history(run, state, REPLAY_TIMES, "summary")
+    runs = [r.id for r in state.logged_runs().select("id").collect()]
+    return H.hierarchy_rollup(summaries, runs)
+
+
 def marketplace_readiness(spark: SparkSession, root: str) -> DataFrame:
     """Per live planning choice, how many of its articles reach each stage of the article feed."""
     t = _t(spark, root)
@@ -432,6 +497,26 @@ def article_change_stream(spark: SparkSession, root: str) -> DataFrame:
     return detect_article_changes(spark, t, os.path.join(root, "article_chars.parque[t]"), ARTICLE_SINCE)
 
 
+def adoption_stream(spark: SparkSession, root: str) -> DataFrame:
+    from tidemark.streaming.adoptions import follow_adoptions
+
+    return follow_adoptions(spark, _t(spark, root), os.path.join(root, "cells.parque[t]"))
+
+
+def edit_sessions(spark: SparkSession, root: str) -> DataFrame:
+    from tidemark.streaming.sessions import follow_sessions
+
+    return follow_sessions(spark, os.path.join(root, "cells.parque[t]"))
+
+
+# ------------------------------------------------------------------ storage
+
+def entity_layout(spark: SparkSession, root: str) -> DataFrame:
+    """The cells as stored by entity, one bucket for each shuffle partition."""
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return write_by_entity(_t(spark, root).cells, new_state_root(spark, "entity_layout"), buckets)
+
+
 # ------------------------------------------------------------------ monitoring
 
 def staged_field_profile(spark: SparkSession, root: str) -> DataFrame:

@@ -269,6 +269,27 @@ def changed_cells(cells: DataFrame, since, until) -> DataFrame:
     return changed_since(cells, "modified_date", since, until)
 
 
+def missed_edits(wb: Workbook, run_log: DataFrame) -> DataFrame:
+    """Mapped cells of delta-mode workbooks that no logged run took as a change and the next won't take.
+
+    A run takes what was modified after the run before it and up to its own time, if it was created
+    by then. An edit that is dated back to before the last run, but was entered after it, is
+    missed. Without logged runs nothing is. Edits without a time are left out.
+    """
+    runs = F.array_sort(F.collect_list(F.struct("id", "runtime")))
+    times = run_log.agg(runs.alias("runs")).select(F.transform("runs", lambda r: r["runtime"]).alias("times"))
+    # One window for each run, and one for the next run, which has no end yet.
+    windows = times.select(F.arrays_zip(
+        F.concat(F.array(F.lit(None).cast("timestamp_ntz")), "times").alias("after"),
+        F.concat("times", F.array(F.lit(None).cast("timestamp_ntz"))).alias("upto"))).scalar()
+    changed, created = F.col("modified_date"), F.col("create_date")
+    taken = F.exists("windows", lambda w: (w["after"].isNull() | (changed > w["after"]))
+                     & (w["upto"].isNull() | ((changed <= w["upto"]) & (created <= w["upto"]))))
+    rows = wb.in_mode(DELTA).join(wb.mapped(), "fields_id", "left_semi").withColumn("windows", windows)
+    rows = rows.filter(changed.isNotNull() & ~taken)
+    return rows.select(*wb.cells.columns)
+
+
 def mapped_cells(wb: Workbook) -> DataFrame:
     """Every mapped cell of every tracked workbook as a staged record."""
     return staged(wb, wb.in_mode("either").join(wb.mapped(), "fields_id"))

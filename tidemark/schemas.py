@@ -151,6 +151,8 @@ STAGED = _struct(
     ("create_date", TS), ("modified_date", TS), ("status", S),
 )
 STAGED_WITH_FLAG = StructType(STAGED.fields + [StructField("new_add_delete", S, True)])
+#: Values of the target with the time in which they were in force
+VALUE_HISTORY = _struct(("name", S), ("sf_fieldname", S), ("fieldvalue", S), ("valid_from", TS), ("valid_to", TS))
 ARCHIVE = StructType(
     [StructField("id", L, True)] + STAGED.fields + [StructField("backup_date", TS, True)]
 )

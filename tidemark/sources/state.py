@@ -101,6 +101,16 @@ class FeedState:
         schema = schemas.INPUTS[table]
         return self.spark.read.schema(schema).parquet(self._path(table, run))
 
+    def version(self, table: str, run_id: int, schema: StructType) -> DataFrame:
+        """Run ``run_id``'s version of ``table``."""
+        return self.spark.read.schema(schema).parquet(self._path(table, run_id))
+
+    def versions(self, table: str, schema: StructType) -> DataFrame:
+        """The versions of ``table`` of all committed runs, with their ``run_id``."""
+        schema = StructType([*schema.fields, StructField("run_id", LongType(), True)])
+        rows = self.spark.read.schema(schema).parquet(self._path(table))
+        return rows.join(self.logged_runs().select(F.col("id").alias("run_id")), "run_id", "left_semi").select(*schema.names)
+
     def write(self, table: str, run_id: int, df: DataFrame, observe: Observation | None = None) -> DataFrame:
         """Write ``df`` as run ``run_id``'s version of ``table`` and return it read back."""
         out = df.observe(observe, F.count(F.lit(1)).alias("rows")) if observe is not None else df
