@@ -136,18 +136,52 @@ def test_components_of_a_long_chain(spark):
     assert {tuple(r) for r in found.collect()} == {*((i, 0) for i in range(1, 41)), (101, 100), (102, 100)}
 
 
-@pytest.mark.parametrize("many", [repeats.MANY, 1])
-def test_repeated_passages(docs, texts, many):
+def check_repeats(docs, texts, most=repeats.MOST):
+    """Compare with a count of all 200-byte strings; ``texts`` holds the text of each doc_id."""
     data = {i: text.encode() for i, text in texts.items()}
     seen = Counter(hash(x[i : i + 200]) for x in data.values() for i in range(len(x) - 199))
-    for r in repeats.remove_repeats(docs, many).collect():
+    for r in repeats.remove_repeats(docs, most).collect():
         x = data[r.doc_id]
         spans = repeats.merge([(i, i + 200) for i in range(len(x) - 199) if seen[hash(x[i : i + 200])] > 1])
         assert [(s.low, s.high) for s in r.spans] == spans
         left = bytearray(x)
         for low, high in reversed(spans):
             del left[low:high]
-        assert r.kept_sha256 == hashlib.sha256(left).hexdigest()
+        assert (r.n_bytes, r.n_removed, r.kept_sha256) == (len(x), len(x) - len(left), hashlib.sha256(left).hexdigest())
+
+
+def test_repeated_passages(docs, texts):
+    check_repeats(docs, texts)
+
+
+def test_repeats_in_periodic_texts_and_crowded_passages(spark):
+    draw = random.Random(11)
+    passage = "".join(draw.choices("abcdefgh ", k=700))
+    periods = ["<br>\n", "-", "ab", "=-=-=", "\u00e9", "a" * 150 + "b", "x" * 199 + "y"]
+    own = [(period * 500)[: draw.randint(150, 620)] for period in periods for _ in range(4)]
+    for _ in range(60):  # parts of one passage in different surroundings
+        a, b = sorted(draw.sample(range(700), 2))
+        own.append("".join(draw.choices("ijklm", k=draw.randint(0, 90))) + passage[a:b] + "".join(draw.choices("nopq", k=draw.randint(0, 90))))
+    texts = dict(enumerate(own))
+    frame = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    for most in (repeats.MOST, 5, 1):
+        check_repeats(frame, texts, most)
+
+
+def test_maximal_repeats_cover_all_repeated_strings():
+    draw = random.Random(12)
+    for _ in range(400):
+        texts = ["".join(draw.choices("ab" if draw.random() < 0.5 else "a\0", k=draw.randint(0, 30))).encode() for _ in range(draw.randint(1, 5))]
+        texts = [t + t[:1] * draw.randint(0, 20) for t in texts if t] or [b"a"]
+        seen = Counter(t[i : i + 6] for t in texts for i in range(len(t) - 5))
+        expected = {(n, i) for n, t in enumerate(texts) for i in range(len(t) - 5) if seen[t[i : i + 6]] > 1}
+        found = list(repeats.maximal_repeats(texts, 6))
+        assert {(n, start + i) for size, places in found for n, start in places for i in range(size - 5)} == expected
+        for size, places in found:  # each with all its occurrences
+            string = {texts[n][start : start + size] for n, start in places}
+            assert len(string) == 1
+            string = string.pop()
+            assert sorted(places) == [(n, i) for n, t in enumerate(texts) for i in range(len(t) - size + 1) if t[i : i + size] == string]
 
 
 def test_maximal_repeats_have_all_occurrences():
