@@ -224,6 +224,7 @@ def test_packing_keeps_conflicts_apart(spark):
     rows = [(i, f"s{draw.randrange(30)}" if i % 3 else "hot", draw.choice([0, 5, 40, 90, 250]), i % 7 or None if i < 70 else i) for i in range(3000)]
     found = packing.pack(spark.createDataFrame(rows, "doc_id long, source string, size long, cluster long"), 100).collect()
     words, bins = Counter(), defaultdict(list)
+    in_source, per_bin = Counter(r[1] for r in rows), len(rows) * 100 / sum(r[2] % 100 for r in rows)
     for r in found:
         words[r.doc_id] += r.size
         if r.sequence:
@@ -233,8 +234,60 @@ def test_packing_keeps_conflicts_apart(spark):
         held.sort(key=lambda r: r.offset)
         assert all(a.offset + a.size == b.offset for a, b in zip(held, held[1:])) and held[-1].offset + held[-1].size <= 100
         clusters = [rows[r.doc_id][3] for r in held if rows[r.doc_id][3]]
-        sources = [rows[r.doc_id][1] for r in held if rows[r.doc_id][1] != "hot"]
-        assert len(clusters) == len(set(clusters)) and len(sources) == len(set(sources))
+        sources = Counter(rows[r.doc_id][1] for r in held)
+        assert len(clusters) == len(set(clusters))
+        assert all(n <= math.ceil(2 * per_bin * in_source[s] / len(rows)) for s, n in sources.items())
+
+
+def test_rows_without_an_id_are_dealt_to_all_groups(spark, monkeypatch):
+    monkeypatch.setattr(packing, "GROUP_ROWS", 50)
+    rows = spark.createDataFrame([(None, "s", 30, None)] * 1000, "doc_id long, source string, size long, cluster long")
+    groups = Counter(r.sequence.split("-")[1] for r in packing.pack(rows, 100).collect())
+    assert len(groups) == 20 and max(groups.values()) < 100
+
+
+def test_longer_documents_have_better_odds_and_repeated_rows_are_taken_alike(spark):
+    rows = [(i, i, "a", 10 if i % 2 else 40) for i in range(4000)] + [(i, i, "b", 25) for i in range(4000, 8000)]
+    rows += [(None, i, "b", 25) for i in range(50)] + [(4000, 4000, "b", 25)] * 3
+    found = mixing.sample(spark.createDataFrame(rows, "doc_id long, key long, source string, size long"), weights=(1, 5)).collect()
+    assert len(found) == len(rows)
+    taken = Counter(r.size for r in found if r.copies and r.size != 25)
+    assert 1.5 < taken[40] / taken[10] < 4
+    assert len({r.copies for r in found if r.doc_id == 4000}) == 1 and {r.copies for r in found if r.doc_id is None} == {1, 2}
+
+
+def test_pages_of_reordered_blocks_are_seldom_compared(spark, monkeypatch):
+    """Made-up pages that hold the same blocks, each in an order of its own."""
+    draw = random.Random(8)
+    blocks = [" ".join(f"w{draw.randrange(10**9)}" for _ in range(60)) for _ in range(12)]
+    rows = [(i, " ".join(draw.sample(blocks, 12))) for i in range(60)]
+    pairs = []
+    search = neardup._unsettled
+    monkeypatch.setattr(neardup, "_unsettled", lambda *x: pairs.append(search(*x)) or pairs[-1])
+    found = neardup.near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(r.kept for r in found) and pairs[0].count() < 0.1 * 60 * 59 / 2
+
+
+def test_one_of_a_large_family_of_near_copies_stays(spark):
+    """Made-up pages of one host, among them many that differ in one line."""
+    draw = random.Random(9)
+    prose = lambda n: " ".join(f"w{draw.randrange(10**6)}" for _ in range(n))
+    page = [prose(10) for _ in range(12)]
+    rows = [(i, "\n".join([*page[:-1], prose(10)]), "s", "x") for i in range(25)] + [(i, prose(60), "s", "x") for i in range(25, 425)]
+    found = {r.doc_id: r for r in quality.keep_good(spark.createDataFrame(rows, "doc_id long, text string, source string, cut string")).collect()}
+    family = [i for i in found if i < 25]
+    assert len(family) == 1 and found[family[0]].text == rows[family[0]][1] and len(found) == 401
+
+
+def test_copies_that_fill_several_partitions(spark):
+    rows = [(None if i % 100 == 0 else i, f"{'same  text' if i % 3 else 'text'} {i % 2}") for i in range(2000)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    groups = defaultdict(list)
+    for i, text in rows:
+        groups[text].append(i)
+    found = exact.copies(frame).collect()
+    assert Counter((r.keep_id, r.group_size) for r in found) == Counter({(min(i for i in ids if i is not None), len(ids)): len(ids) for ids in groups.values()})
+    assert sum(r.kept for r in found) == len(groups) and all(r.doc_id == r.keep_id for r in found if r.kept)
 
 
 def test_a_repeated_long_document_has_sequences_of_its_own(spark):

@@ -36,16 +36,29 @@ def test_slots_are_a_permutation(n):
 
 
 def test_shards_hold_every_text(spark, texts, tmp_path):
+    texts = texts.union(texts.limit(1)).union(texts.selectExpr("cast(null as long)", "repeat('long text ', 30000)").limit(1))
     ordered = shards.training_order(texts, shards.default_ranks(), length=64)
     tokenizer = shards.encoding(shards.default_ranks())
     shards.write_shards(ordered, str(tmp_path / "out"), tokenizer.n_vocab, length=64)
-    rows = sorted(ordered.drop("tokens").collect(), key=lambda r: r.slot)
+    rows = sorted(ordered.collect(), key=lambda r: r.slot)
     assert [r.slot for r in rows] == list(range(len(rows)))
+    assert sorted(shards.read_shards(spark, str(tmp_path / "out"), 64).collect(), key=lambda r: r.slot) == rows
+    assert len(rows) > shards.PER_SHARD
     records = b"".join(open(f, "rb").read() for k in range(rows[-1].shard + 1) for f in glob.glob(str(tmp_path / f"out/shard={k}/part-*")))
-    records = np.frombuffer(records, np.uint8).reshape(len(rows), 129)[:, :128].copy().view("<u2")
+    records = np.frombuffer(records, np.uint8).reshape(len(rows), 149)[:, 20:148].copy().view("<u2")
     found = {}
-    for r, ids in sorted(zip(rows, records, strict=True), key=lambda x: (x[0].doc_id, x[0].start)):
-        found.setdefault(r.doc_id, []).extend(ids[: r.n_tokens].tolist())
-    for r in texts.collect():
-        assert found[r.doc_id].pop() == tokenizer.n_vocab
-        assert tokenizer.decode(found[r.doc_id]) == (r.text or "")
+    for r, ids in zip(rows, records, strict=True):
+        found.setdefault((r.doc_id, r.start), []).append(ids[: r.n_tokens].tolist())
+    for doc_id, text in {(r.doc_id, r.text) for r in texts.collect()}:
+        ids = [token for start in range(0, 10**6, 64) for token in found.get((doc_id, start), [[]])[0]]
+        assert ids.pop() == tokenizer.n_vocab
+        assert tokenizer.decode(ids) == (text or "")
+
+
+def test_slots_follow_the_key_alone(texts):
+    one, other, third = ({(r.doc_id, r.start): r.slot for r in shards.training_order(texts, shards.default_ranks(), key).collect()} for key in (1, 1, 2))
+    assert one == other != third
+
+
+def test_no_texts_no_shards(texts):
+    assert shards.write_training_order(texts.limit(0), shards.default_ranks()).count() == 0

@@ -1,10 +1,11 @@
 """Exact deduplication by sorting content.
 
 Texts are equal when they are identical after each run of white space is replaced by one
-space. Rows are range-partitioned by splitters sampled from the texts' first bytes and
-digests, Spark's external sort places equal texts next to each other, and neighbours are
-compared in full. Ranges also split on the identifier, so copies of one text may fill
-many partitions; only the runs at partition borders, two a partition, are then joined up.
+space. Rows are range-partitioned by splitters sampled from the texts' first characters and,
+for texts that begin alike, their digests; Spark's external sort places equal texts next to each
+other, and neighbours are compared in full. The first row of a run of equal texts has the
+smallest identifier and stays. Ranges also split on the identifier, so copies of one text may
+fill many partitions; the first and last run of each are then joined up by their texts.
 """
 
 from __future__ import annotations
@@ -28,21 +29,44 @@ def normal(text: Column) -> Column:
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Number the runs of equal texts in a sorted partition by full comparison of neighbours."""
-    last, run, row = None, 0, 0
+    """Settle the runs of equal texts in a sorted partition by full comparison of neighbours.
+
+    The first and the last run may go on elsewhere: their rows carry the run's number in ``edge``, and the
+    first row also its text and length.
+    """
+    names = ["doc_id", "text_sha256", "part", "keep_id", "group_size", "kept", "edge", "edge_text"]
+    kinds = [pa.int64(), pa.string(), pa.int32(), pa.int64(), pa.int64(), pa.bool_(), pa.int32(), pa.string()]
+    number, text, digest, part, ids = 0, None, None, None, []
+
+    def settled(last: bool) -> pa.RecordBatch:
+        n, edge = len(ids), number if number == 0 or last else None
+        kept = np.zeros(n, bool)
+        kept[0] = True
+        shown = [text if edge is not None else None] + [None] * (n - 1)
+        columns = [ids, [digest] * n, [part] * n, [ids[0]] * n, [n] * n, kept, [edge] * n, shown]
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
+
+    done: list[pa.RecordBatch] = []
     for b in batches:
-        text = b.column("norm")
-        if not len(text):
+        norm = b.column("norm")
+        if not len(norm):
             continue
-        new = np.ones(len(text), bool)
-        new[0] = last is None or text[0].as_py() != last
-        new[1:] = pc.not_equal(text[1:], text[:-1]).to_numpy(zero_copy_only=False)
-        runs = run + np.cumsum(new)
-        last, run = text[len(text) - 1].as_py(), int(runs[-1])
-        yield pa.RecordBatch.from_arrays(
-            [b.column("doc_id"), b.column("text_sha256"), b.column("part"), pa.array(runs), pa.array(row + np.arange(len(new)))],
-            ["doc_id", "text_sha256", "part", "run", "row"])
-        row += len(new)
+        new = np.ones(len(norm), bool)
+        new[1:] = pc.not_equal(norm[1:], norm[:-1]).to_numpy(zero_copy_only=False)
+        starts = np.append(np.flatnonzero(new), len(norm))
+        doc_ids, digests = b.column("doc_id").to_pylist(), b.column("text_sha256").to_pylist()
+        for low, high in zip(starts, starts[1:]):
+            if low or norm[0].as_py() != text:
+                if ids:
+                    done.append(settled(False))
+                    number += 1
+                text, digest, part, ids = norm[int(low)].as_py(), digests[low], b.column("part")[0].as_py(), []
+            ids += doc_ids[low:high]
+        if done:
+            yield pa.Table.from_batches(done).combine_chunks().to_batches()[0]
+            done = []
+    if ids:
+        yield settled(True)
 
 
 def copies(docs: DataFrame) -> DataFrame:
@@ -55,14 +79,16 @@ def copies(docs: DataFrame) -> DataFrame:
     rows = docs.select("doc_id", normal(F.col("text")).alias("norm")).withColumn("text_sha256", F.sha2("norm", 256))
     order = [F.substring("norm", 1, PREFIX), F.col("text_sha256"), F.col("doc_id").asc_nulls_last()]
     dealt = rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("part", F.spark_partition_id())
-    found = materialise(spark, dealt.mapInArrow(_runs, "doc_id long, text_sha256 string, part int, run long, row long"),
-                        new_state_root(spark, "copies"))
-    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "part", "row")
-    runs = found.groupBy("part", "run", "text_sha256").agg(F.min(place).alias("first"), F.count("*").alias("n"))
-    groups = runs.groupBy("text_sha256").agg(F.min("first").alias("first"), F.sum("n").alias("n")).filter("n > 1")
-    out = found.join(groups, "text_sha256", "left")
-    single = F.col("n").isNull()
-    return out.select("doc_id", F.when(single, F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("keep_id"),
-                      F.coalesce("n", F.lit(1)).cast("long").alias("group_size"),
-                      (single | ((F.col("part") == F.col("first.part")) & (F.col("row") == F.col("first.row")))).alias("kept"),
-                      "text_sha256")
+    schema = "doc_id long, text_sha256 string, part int, keep_id long, group_size long, kept boolean, edge int, edge_text string"
+    found = materialise(spark, dealt.mapInArrow(_runs, schema), new_state_root(spark, "copies"))
+    # At most two runs a partition: a small table, however many copies they have.
+    edges = found.filter("edge_text is not null").select(F.col("part").alias("p"), F.col("edge").alias("e"), "edge_text", "keep_id", "group_size")
+    first = F.min(F.struct(F.col("keep_id").isNull(), F.col("keep_id").alias("id"), "p", "e")).alias("first")
+    groups = edges.groupBy("edge_text").agg(first, F.sum("group_size").alias("n"))
+    edges = edges.select("p", "e", "edge_text").join(groups, "edge_text").select("p", "e", "first", "n")
+    edges = materialise(spark, edges, new_state_root(spark, "copies-edges"))
+    out = found.join(F.broadcast(edges), (F.col("part") == F.col("p")) & (F.col("edge") == F.col("e")), "left")
+    inner = F.col("n").isNull()
+    leads = (F.col("part") == F.col("first.p")) & (F.col("edge") == F.col("first.e"))
+    return out.select("doc_id", F.when(inner, F.col("keep_id")).otherwise(F.col("first.id")).alias("keep_id"),
+                      F.coalesce("n", "group_size").alias("group_size"), (F.col("kept") & (inner | leads)).alias("kept"), "text_sha256")

@@ -58,8 +58,8 @@ def piece_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def training_order(spark: SparkSession, folder: str) -> DataFrame:
-    """Token sequences of all documents in the order in which training reads them."""
-    return shards.training_order(documents(spark, folder), shards.default_ranks())
+    """Token sequences of all documents, read back from shards written in training order."""
+    return shards.write_training_order(documents(spark, folder), shards.default_ranks())
 
 
 def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,8 @@ little. This joins most of a group of copies with work that grows with its size,
 its square. Buckets that still hold several classes are then searched in full: with each
 text's windows in one order, rarest first, two near-duplicates have a window in common
 early in both, so texts are dealt by those windows and every pair of different classes
-that meets there early enough is compared.
+that meets there early enough is compared. Texts that hold the same windows in another order are
+left out: the windows of their elements agree, but seldom the order.
 """
 
 from __future__ import annotations
@@ -60,8 +61,8 @@ def _text_keys(words: np.ndarray, rows: np.ndarray, n: int) -> np.ndarray:
 
 
 def _elements(keys: np.ndarray, rows: np.ndarray, n: int) -> np.ndarray:
-    """The Order MinHash sketch of each text: an array of n x ELEMENTS."""
-    out = np.zeros((n, ELEMENTS), np.uint64)
+    """The Order MinHash sketch of each text, then the same elements regardless of order: an array of n x 2 ELEMENTS."""
+    out = np.zeros((n, 2 * ELEMENTS), np.uint64)
     some, first = np.unique(rows, return_index=True)
     if not len(some):
         return out
@@ -83,6 +84,8 @@ def _elements(keys: np.ndarray, rows: np.ndarray, n: int) -> np.ndarray:
         for at in order:
             value = mix(value * np.uint64(0x9FB21C651E98DF25) + np.append(labelled, np.uint64(0))[at], 7)
         out[some, j] = value
+        windows_of = np.append(labelled, np.uint64(0))[order]
+        out[some, ELEMENTS + j] = mix(mix(windows_of, 9).sum(0, dtype=np.uint64), 10 + j)
     return out
 
 
@@ -98,7 +101,7 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             text = _text_keys(words, rows, len(t))
             sketch = _elements(keys, rows[at], len(t))
             sketch[short] = text[short, None]
-            lists = pa.FixedSizeListArray.from_arrays(pa.array(sketch.ravel().view(np.int64)), ELEMENTS).cast(pa.list_(pa.int64()))
+            lists = pa.FixedSizeListArray.from_arrays(pa.array(sketch.ravel().view(np.int64)), 2 * ELEMENTS).cast(pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), pa.array(text.view(np.int64)), pa.array(counts.astype(np.int64)), lists],
                 ["doc_id", "key", "n_words", "elements"])
@@ -199,13 +202,15 @@ def _early(counts: np.ndarray):
     return early
 
 
-def _unsettled(entries: DataFrame, texts: DataFrame, nodes: DataFrame, root: str) -> DataFrame:
+def _unsettled(entries: DataFrame, texts: DataFrame, sketches: DataFrame, nodes: DataFrame, root: str) -> DataFrame:
     """Pairs (``a``, ``b``) of texts from different classes that can be near-duplicates, out of the
-    buckets that hold several classes. No near-duplicates of such a bucket are missed."""
+    buckets that hold several classes. Pairs whose elements have equal windows, but three quarters of them in
+    another order, are no near-duplicates; no others of such a bucket are missed."""
     spark = entries.sparkSession
     classes = entries.select("bucket", "key").join(nodes, F.col("key") == F.col("node"), "left").select("bucket", "key", F.coalesce("least", "key").alias("class"))
     mixed = classes.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).filter("low < high")
-    members = materialise(spark, classes.join(mixed, "bucket").select("key", "class").distinct(), f"{root}/mixed")
+    members = classes.join(mixed.select("bucket"), "bucket").select("key", "class").distinct()
+    members = materialise(spark, members.join(sketches, "key"), f"{root}/mixed")
     texts = materialise(spark, texts.join(members, "key").select("key", "text"), f"{root}/mixed-texts")
     counted = texts.mapInArrow(_counted, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(COUNTERS, np.int64)
@@ -214,16 +219,19 @@ def _unsettled(entries: DataFrame, texts: DataFrame, nodes: DataFrame, root: str
     early = materialise(spark, early, f"{root}/early")
     mixed = early.groupBy("window").agg(F.min("class").alias("low"), F.max("class").alias("high")).filter("low < high")
     early = materialise(spark, early.join(mixed.select("window"), "window"), f"{root}/early-mixed")
-    one, other = (early.select("window", *(F.col(c).alias(f"{c}_{s}") for c in ("key", "class", "size", "left"))) for s in "ab")
+    one, other = (early.select("window", *(F.col(c).alias(f"{c}_{s}") for c in ("key", "class", "size", "left", "ordered", "sets"))) for s in "ab")
     # If this window is the first in common, no more than what is left from it on can be shared.
     enough = (1 + SIMILAR) * F.least("left_a", "left_b") >= SIMILAR * (F.col("size_a") + F.col("size_b")) - 1e-6
-    pairs = one.join(other, "window").filter((F.col("key_a") < F.col("key_b")) & (F.col("class_a") != F.col("class_b")) & enough)
+    in_order, in_all = (F.size(F.array_intersect(f"{c}_a", f"{c}_b")) for c in ("ordered", "sets"))
+    alike = 4 * in_order >= in_all
+    pairs = one.join(other, "window").filter((F.col("key_a") < F.col("key_b")) & (F.col("class_a") != F.col("class_b")) & enough & alike)
     return pairs.select(F.col("key_a").alias("a"), F.col("key_b").alias("b")).distinct()
 
 
-def _classes(entries: DataFrame, texts: DataFrame, root: str) -> DataFrame:
+def _classes(entries: DataFrame, texts: DataFrame, sketches: DataFrame, root: str) -> DataFrame:
     """Classes (``node``, ``least``) of the near-duplicates that share a bucket of `entries`
-    (``bucket``, ``key``, ``n``, ``rank``)."""
+    (``bucket``, ``key``, ``n``, ``rank``). `sketches` has short hashes of each text's elements, ``ordered``
+    by the order of their windows and as ``sets`` of windows."""
     spark = entries.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
@@ -246,7 +254,7 @@ def _classes(entries: DataFrame, texts: DataFrame, root: str) -> DataFrame:
     dealt = left.join(leads.filter("low < high"), "bucket").filter("key != a")
     nodes = components(nodes.union(links(dealt.select("a", F.col("key").alias("b")).distinct(), "by-centre")))
 
-    return components(nodes.union(links(_unsettled(entries, texts, nodes, root), "by-window")))
+    return components(nodes.union(links(_unsettled(entries, texts, sketches, nodes, root), "by-window")))
 
 
 def near_copies(docs: DataFrame) -> DataFrame:
@@ -264,7 +272,9 @@ def near_copies(docs: DataFrame) -> DataFrame:
     sketches = materialise(spark, docs.select("doc_id", "text").mapInArrow(_sketches, schema), f"{root}/sketches")
     texts = sketches.filter("doc_id is not null and n_words > 0").groupBy("key").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_words").alias("n"), F.first("elements").alias("elements"))
-    entries = texts.select("key", "n", F.posexplode("elements").alias("nth", "element"))
+    brief = F.transform("elements", lambda e: F.shiftright(e, 32).cast("int"))
+    short = texts.select("key", F.slice(brief, 1, ELEMENTS).alias("ordered"), F.slice(brief, ELEMENTS + 1, ELEMENTS).alias("sets"))
+    entries = texts.select("key", "n", F.posexplode(F.slice("elements", 1, ELEMENTS)).alias("nth", "element"))
     entries = entries.select("key", "n", F.xxhash64("nth", "element").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1")
     entries = materialise(spark, entries.join(buckets, "bucket"), f"{root}/buckets")
@@ -274,7 +284,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
     ids = ranks.select("key").join(texts.select("key", "doc_id"), "key")
     read = materialise(spark, docs.select("doc_id", "text").join(ids, "doc_id").select("key", "text"), f"{root}/texts")
 
-    classes = _classes(entries, read, root)
+    classes = _classes(entries, read, short, root)
     named = texts.select("key", "doc_id").join(classes, F.col("key") == F.col("node"), "left")
     named = named.select("key", F.coalesce("least", "key").alias("class"), "doc_id")
     least = named.groupBy("class").agg(F.min("doc_id").alias("class_id"))

@@ -1,8 +1,8 @@
 """Conflict-constrained best-fit packing of documents into training sequences.
 
 Documents are packed largest first, each into the fullest open sequence that has room and
-no conflict: a sequence takes one document of a duplicate group, and one of each source
-other than the large ones, which could not be kept apart. Spark deals documents out to
+no conflict: a sequence takes one document of a duplicate group, and of each source no more
+than about twice its even share. Spark deals documents out to
 groups of similar make-up and sorts each group by size; the packing of a group then needs
 one pass and memory for one group.
 """
@@ -86,24 +86,26 @@ def pack(docs: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     none). Documents above `capacity` are cut: each full stretch is a sequence of its own and
     the rest is packed, so ``start`` and ``size`` say which stretch a row is. Documents of size 0
     (or null) take no room: one row each with null ``sequence``. Repeated rows are packed apart.
-    A source is kept apart unless it has over ``1 / (2 * d)`` of the documents, d being the
-    documents that fill a sequence on average.
+    With d documents in an average sequence, one takes up to twice a source's share of d, rounded up:
+    the documents of a source are dealt out to so many classes, and no two of a class share a sequence.
     """
     rows = docs.select("doc_id", "source", F.coalesce("size", F.lit(0)).cast("long").alias("size"), F.col("cluster").cast("long").alias("cluster"))
     # Sizes come from whole texts, and the numbers that tell repeated rows apart must not change with a retry.
     rows = materialise(docs.sparkSession, rows.withColumn("row", F.monotonically_increasing_id()), new_state_root(docs.sparkSession, "packing"))
     total = rows.agg(F.count("*").alias("n"), F.sum(F.col("size") % capacity).alias("words")).first()
     groups = max(1, -(-total["n"] // GROUP_ROWS))
-    apart = rows.groupBy("source").agg(F.count("*").alias("docs")).filter(F.col("docs") * 2.0 * capacity <= F.lit(float(total["words"] or 0)))
-    apart = apart.select(F.col("source").alias("s"), F.abs(F.xxhash64("source") % (1 << 61)).alias("apart"))
-    rows = rows.join(apart, F.col("source").eqNullSafe(F.col("s")), "left").drop("s", "source")
+    classes = F.ceil(F.count("*") * 2.0 * capacity / max(1.0, float(total["words"] or 0)))
+    classes = rows.groupBy(F.col("source").alias("s")).agg(classes.alias("classes"))
+    rows = rows.join(classes, F.col("source").eqNullSafe(F.col("s")))
+    apart = F.xxhash64("source", F.pmod(F.xxhash64("row"), F.col("classes")))
+    rows = rows.withColumn("apart", F.abs(apart % (1 << 61))).drop("s", "source", "classes")
     full = F.when(F.col("size") >= capacity, F.transform(F.sequence(F.lit(0), F.floor(F.col("size") / capacity) - 1), lambda i: i * capacity))
     whole = rows.filter(F.col("size") >= capacity).select("row", "doc_id", F.explode(full).alias("start"))
     whole = whole.select(F.concat_ws("-", F.lit("w"), "row", "start").alias("sequence"), F.lit(0).cast("long").alias("offset"),
                          "doc_id", "start", F.lit(capacity).cast("long").alias("size"))
     left = F.col("size") % capacity
     rest = rows.filter(left > 0).withColumn("start", F.col("size") - left).withColumn("size", left)
-    rest = rest.withColumn("group", F.pmod(F.xxhash64("doc_id"), F.lit(groups)))
+    rest = rest.withColumn("group", F.pmod(F.xxhash64("row", F.lit(1)), F.lit(groups)))
     packed = rest.select("group", "doc_id", "start", "size", "apart", F.col("cluster") % (1 << 61)).toDF(
         "group", "doc_id", "start", "size", "apart", "cluster").groupBy("group").applyInArrow(
         _packer(capacity), "doc_id long, start long, size long, group long, bin long, offset long")

@@ -4,7 +4,8 @@ A line that a large share of a host's documents repeat is navigation, licence or
 text. Such lines are cut, and a document that consists mostly of them is rejected. Copies
 of a document would make each of its lines look shared, so documents are counted by a hash
 of all their words: texts that differ in case and spacing alone count as one, and any
-others apart, however much of a template they share.
+others apart, however much of a template they share. A large family of near copies can still
+make all its own lines shared; one document of those that such lines fill stays, as it is.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ _SYMBOL[list(b"#*$%&|<>")] = 1
 SHARE, LEAST = 0.05, 20
 #: A document is depleted if shared lines hold over this share of its words, or fewer words are left.
 DEPLETED, FEWEST = 0.7, 10
+#: Documents with the same shared lines in over this share of their words are 0.8 alike: copies, not pages of one template.
+COPIES = 8 / 9
 TEXT_KEY = "xxhash64(coalesce(text, ''))"
 STATS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -57,10 +60,10 @@ def _line_keys(t: Texts, starts: np.ndarray, ends: np.ndarray, lines: np.ndarray
 
 
 def _without_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts without the lines whose keys are listed in `cut`."""
+    """Texts without the lines whose keys the last column lists, and without that column."""
     for batch in batches:
         for part in slices(batch, "text"):
-            cut = part.column("cut").to_pylist()
+            cut = part.column(part.num_columns - 1).to_pylist()
             if any(cut):
                 t = Texts.of(part.column("text"))
                 starts, ends, _ = t.words()
@@ -73,7 +76,7 @@ def _without_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                     kept = [j for j in range(bounds[i], bounds[i + 1]) if not n_words[j] or keys[j] not in cut[i]]
                     texts[i] = "\n".join(t.data[froms[j] : tos[j]].tobytes().decode() for j in kept)
                 part = part.set_column(part.schema.get_field_index("text"), "text", pa.array(texts, part.column("text").type))
-            yield part.drop_columns(["cut"])
+            yield part.select(list(range(part.num_columns - 1)))
 
 
 def _facts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,7 +128,7 @@ def shared_lines(facts: DataFrame, share: float = SHARE, least: int = LEAST) ->
 
 def judge(docs: DataFrame) -> DataFrame:
     """One row per document: ``doc_id``, ``source``, ``text_key`` (a hash of the text), the counts of ``STATS``, ``base_failed``, ``shared_words``
-    (words in shared lines), ``cut`` (those lines) and ``kept``.
+    (words in shared lines), ``cut`` (those lines), ``kept`` and ``whole`` (whether it is kept with all its lines).
 
     A document fails the base rules if it has fewer than 10 words, or if over a fifth of them
     lie in five-word windows that it repeats. Null text counts as empty and fails. Null
@@ -142,20 +145,30 @@ def judge(docs: DataFrame) -> DataFrame:
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     left = F.col("n_words") - F.col("shared_words")
     depleted = (F.col("shared_words") > 0) & ((left < FEWEST) | (F.col("shared_words") > DEPLETED * F.col("n_words")))
-    return out.select("doc_id", "source", "text_key", *STATS, failed.alias("base_failed"), "shared_words", "cut", (~failed & ~depleted).alias("kept"))
+    out = out.withColumn("failed", failed).withColumn("depleted", depleted)
+    copies = out.filter(F.col("depleted") & ~F.col("failed") & (F.col("shared_words") > COPIES * F.col("n_words")))
+    first = copies.groupBy("source", F.xxhash64(F.array_sort("cut"))).agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"].alias("row")).withColumn("first", F.lit(True)).select("row", "first")
+    out = out.join(first, "row", "left").withColumn("whole", F.col("first").isNotNull())
+    return out.select("doc_id", "source", "text_key", *STATS, F.col("failed").alias("base_failed"), "shared_words", "cut",
+                      (~F.col("failed") & (~F.col("depleted") | F.col("whole"))).alias("kept"), "whole")
 
 
 def quality_verdicts(docs: DataFrame) -> DataFrame:
     """The verdict on each document, without the lines to cut."""
-    return judge(docs).drop("source", "text_key", "cut")
+    return judge(docs).drop("source", "text_key", "cut", "whole")
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
     """The documents that pass, without the lines they share with many others; other columns
     stay as they are. Documents of one host with the same text are judged alike."""
     verdicts = judge(docs).filter(~F.col("kept") | F.col("cut").isNotNull())
-    verdicts = verdicts.groupBy(F.col("source").alias("_host"), F.col("text_key").alias("_key")).agg(
-        F.first("kept").alias("_kept"), F.first("cut").alias("cut"))
-    left = docs.join(verdicts, F.col("source").eqNullSafe(F.col("_host")) & (F.expr(TEXT_KEY) == F.col("_key")), "left")
-    left = left.filter("_kept is null or _kept").select(*(docs[c] for c in docs.columns), "cut")
-    return left.mapInArrow(_without_lines, docs.schema)
+    verdicts = verdicts.groupBy(F.col("source").alias("host"), F.col("text_key").alias("key")).agg(
+        F.bool_or("kept").alias("kept"), F.when(~F.bool_or("whole"), F.first("cut")).alias("cut"))
+    # As one column, the documents may have columns of any names.
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), F.col("source").alias("of_host"), F.expr(TEXT_KEY).alias("of_key"))
+    left = rows.join(verdicts, F.col("of_host").eqNullSafe(F.col("host")) & (F.col("of_key") == F.col("key")), "left")
+    cut = "cut"
+    while cut in docs.columns:
+        cut = f"_{cut}"
+    return left.filter("kept is null or kept").select("doc.*", F.col("cut").alias(cut)).mapInArrow(_without_lines, docs.schema)

@@ -18,13 +18,15 @@ import pandas as pd
 import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.words import mix, slices
 from tidemark.sources.state import materialise, new_state_root
 
 LENGTH, PER_SHARD, ROUNDS = 512, 4096, 6
+#: Stands for a null ``doc_id`` in a shard
+NO_ID = -(1 << 63)
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _loaded: dict[str, tiktoken.Encoding] = {}
 
@@ -38,6 +40,13 @@ def encoding(path: str) -> tiktoken.Encoding:
     return _loaded[path]
 
 
+def _end(tokenizer: tiktoken.Encoding) -> int:
+    """The token that closes a text: the first id after the vocabulary."""
+    if tokenizer.n_vocab > np.iinfo(np.uint16).max:
+        raise ValueError(f"a vocabulary of {tokenizer.n_vocab} tokens doesn't fit in 16 bits")
+    return tokenizer.n_vocab
+
+
 def permute(numbers: np.ndarray, n: int, key: int) -> np.ndarray:
     """The slot of each of the numbers below n: a permutation of 0 to n - 1 that the key picks."""
     bits = max(2, (n - 1).bit_length())
@@ -65,7 +74,7 @@ def sequences(docs: DataFrame, path: str, length: int = LENGTH) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, number, part = encoding(path), 0, TaskContext.get().partitionId()
-        end = tokenizer.n_vocab
+        end = _end(tokenizer)
         for batch in batches:
             for piece in slices(batch, "text"):
                 rows = []
@@ -83,7 +92,7 @@ def sequences(docs: DataFrame, path: str, length: int = LENGTH) -> DataFrame:
 
 
 def training_order(docs: DataFrame, path: str, key: int = 1, length: int = LENGTH) -> DataFrame:
-    """All sequences with their ``slot`` and ``shard``, range-partitioned and sorted by slot.
+    """All sequences with their ``slot`` and ``shard``, in ranges of whole shards and sorted by slot.
 
     Sequences are numbered as tasks wrote them. For the same input files and key the order is
     the same; repeated rows give sequences of their own.
@@ -101,16 +110,54 @@ def training_order(docs: DataFrame, path: str, key: int = 1, length: int = LENGT
 
     rows = rows.join(F.broadcast(parts), "part").withColumn("slot", slot(F.col("before") + F.col("number")))
     rows = rows.select("slot", F.floor(F.col("slot") / PER_SHARD).alias("shard"), "doc_id", "start", "n_tokens", "tokens")
-    return rows.repartitionByRange("slot").sortWithinPartitions("slot")
+    return rows.repartitionByRange("shard").sortWithinPartitions("shard", "slot")
+
+
+def _layout(length: int) -> np.dtype:
+    return np.dtype([("doc_id", ">i8"), ("start", ">i8"), ("n_tokens", ">i4"), ("tokens", f"V{2 * length}"), ("end", "V1")])
 
 
 def write_shards(ordered: DataFrame, folder: str, end: int, length: int = LENGTH) -> None:
-    """Write each shard as one file of records of ``2 * length + 1`` bytes: the token ids, filled
-    up with `end`, and a line feed. Spark's own writer commits them, so it works in any store."""
+    """Write each shard as one file of records of fixed size: ``doc_id``, ``start`` and ``n_tokens`` (8, 8 and 4
+    bytes, the highest first), the token ids, filled up with `end`, and a line feed.
+
+    ``ordered`` is partitioned by ranges of shards, so each task writes its shards from first to last.
+    Spark's own writer commits them, so it works in any store. A null ``doc_id`` is the least number.
+    """
     fill = F.lit(np.full(length, end, "<u2").tobytes())
-    record = F.substring(F.concat(F.col("tokens"), fill), 1, 2 * length)
-    rows = ordered.select("shard", "slot", record.cast("string").alias("value"))
-    rows.repartition("shard").sortWithinPartitions("shard", "slot").select("shard", "value").write.partitionBy("shard").text(folder)
+    tokens = F.substring(F.concat(F.col("tokens"), fill), 1, 2 * length)
+    numbers = [F.unhex(F.lpad(F.hex(c.cast("long")), 16, "0")) for c in (F.coalesce("doc_id", F.lit(NO_ID)), F.col("start"), F.col("n_tokens"))]
+    record = F.concat(*numbers[:2], F.substring(numbers[2], 5, 4), tokens)
+    ordered.select("shard", record.cast("string").alias("value")).write.partitionBy("shard").text(folder)
+
+
+def read_shards(spark: SparkSession, folder: str, length: int = LENGTH, per_shard: int = PER_SHARD) -> DataFrame:
+    """All sequences of the shards: ``slot``, ``shard``, ``doc_id``, ``start``, ``n_tokens`` and ``tokens``."""
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for shard, content in zip(batch.column("shard").to_pylist(), batch.column("content"), strict=True):
+                rows = np.frombuffer(content.as_buffer(), _layout(length))
+                ids, n = rows["doc_id"].astype(np.int64), rows["n_tokens"].astype(np.int32)
+                tokens = [row[: 2 * k].tobytes() for row, k in zip(np.frombuffer(rows["tokens"].tobytes(), np.uint8).reshape(len(rows), -1), n, strict=True)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(shard * per_shard + np.arange(len(rows))), pa.array(np.full(len(rows), shard)), pa.array(ids, mask=ids == NO_ID),
+                     pa.array(rows["start"].astype(np.int64)), pa.array(n), pa.array(tokens, pa.binary())],
+                    ["slot", "shard", "doc_id", "start", "n_tokens", "tokens"])
+
+    files = spark.read.format("binaryFile").load(folder).select(F.col("shard").cast("long").alias("shard"), "content")
+    return files.mapInArrow(parse, "slot long, shard long, doc_id long, start long, n_tokens int, tokens binary")
+
+
+def write_training_order(docs: DataFrame, path: str, key: int = 1, length: int = LENGTH) -> DataFrame:
+    """Write all documents as shards in the order in which training reads them; returns what they hold."""
+    spark = docs.sparkSession
+    folder = new_state_root(spark, "shards")
+    ordered = training_order(docs, path, key, length)
+    if ordered.isEmpty():
+        return ordered
+    write_shards(ordered, folder, _end(encoding(path)), length)
+    return read_shards(spark, folder, length)
 
 
 def default_ranks() -> str:
