@@ -38,15 +38,19 @@ def near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Take each document as often as the mix of sources asks for: repeats are repeated rows."""
-    copies = mixing.mix_documents(docs).filter("copies > 0").groupBy("doc_id").agg(F.max("copies").cast("int").alias("_copies"))
-    rows = docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-    return rows.select(docs.columns)
+    """Take each document as often as the mix of sources asks for: repeats are repeated rows.
+
+    Rows with a null or repeated ``doc_id`` are told apart by their texts.
+    """
+    copies = mixing.mix_documents(docs).filter("copies > 0").select("doc_id", "key", F.col("copies").cast("int").alias("copies")).distinct()
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), F.xxhash64("text").alias("of_text"))
+    rows = rows.join(copies, F.col("doc.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("of_text") == F.col("key")))
+    return rows.select("doc", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("doc.*")
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Pack the mix into sequences of 2048 words; repeats of a document never share one."""
-    return packing.pack(docs.select("doc_id", "source", mixing.n_words(F.col("text")).alias("size"), F.xxhash64("doc_id").alias("cluster")))
+    return packing.pack(docs.select("doc_id", "source", mixing.n_words(F.col("text")).alias("size"), F.xxhash64("doc_id", "text").alias("cluster")))
 
 
 STAGES = [
