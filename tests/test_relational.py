@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from tidemark import session
 from tidemark.operators.relational import (
     changed_since,
     delete_matching,
@@ -67,3 +68,11 @@ def test_small_broadcasts_only_under_the_bound(spark):
     hinted = small(df, df, limit=80)._jdf.queryExecution().analyzed().toString()
     plain = small(df, df, limit=79)._jdf.queryExecution().analyzed().toString()
     assert "broadcast" in hinted.lower() and "broadcast" not in plain.lower()
+
+
+def test_shuffles_start_with_partitions_for_the_input(spark):
+    child = spark.newSession()
+    session.apply_recommended(child, 100 << 40)
+    assert child.conf.get(session.INITIAL_PARTITIONS) == str((100 << 40) // session.PARTITION_BYTES)
+    session.apply_recommended(child, 1)  # keeps what is set
+    assert child.conf.get(session.INITIAL_PARTITIONS) != "200"

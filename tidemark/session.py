@@ -26,8 +26,20 @@ RECOMMENDED = {
 }
 
 
-def apply_recommended(spark: SparkSession) -> None:
-    """Set the recommended settings that the session has not set already."""
-    for key, value in RECOMMENDED.items():
+#: Input for one shuffle partition before adaptive execution merges small ones
+PARTITION_BYTES = 64 << 20
+INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
+
+def apply_recommended(spark: SparkSession, input_bytes: int | None = None) -> None:
+    """Set the recommended settings that the session has not set already.
+
+    With the size of the largest input, shuffles also start with enough partitions for it;
+    adaptive execution merges those that turn out small.
+    """
+    settings = dict(RECOMMENDED)
+    if input_bytes is not None:
+        settings[INITIAL_PARTITIONS] = str(max(200, -(-input_bytes // PARTITION_BYTES)))
+    for key, value in settings.items():
         if spark.conf.get(key, None) in (None, ""):
             spark.conf.set(key, value)
