@@ -28,6 +28,16 @@ def test_piece_counts_equal_a_full_tokenizer(texts):
         assert rows[r.doc_id].n_pieces == len(tokenizer.encode(r.text or "").ids), r
 
 
+def test_piece_counts_of_odd_tables(spark):
+    vocabulary = pieces.vocabulary(pieces.default_vocabulary())
+    rows = [(None, "some words", 1), (5, "some words", 2), (5, "some words", 2), (6, None, 3), (7, "some words " * 50_000, 4)]
+    schema = "doc_id long, text string, n_words long"
+    found = {(r.doc_id, r.n_words, r.n_pieces) for r in pieces.count_pieces(spark.createDataFrame(rows, schema), vocabulary).collect()}
+    n = next(r[2] for r in found if r[0] == 5)
+    assert found == {(None, 2, n), (5, 2, n), (6, 0, 0), (7, 100_000, 50_000 * n)}
+    assert not pieces.count_pieces(spark.createDataFrame([], schema), vocabulary).collect()
+
+
 @pytest.mark.parametrize("n", [1, 2, 3, 5, 64, 65, 1000])
 def test_slots_are_a_permutation(n):
     slots = shards.permute(np.arange(n), n, 7)
