@@ -7,6 +7,7 @@ import random
 import re
 import zlib
 from collections import Counter, defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -204,6 +205,55 @@ def test_scores(docs, texts):
     assert score > base  # the mixture predicts unseen documents better than smoothed frequencies
 
 
+def test_scores_equal_a_model_of_all_pairs(spark):
+    """Dictionaries of all words and pairs give the same scores."""
+    draw = random.Random(8)
+    common, rare = [f"c{i}" for i in range(12)], [f"r{i}" for i in range(3000)]
+    texts = {i: " ".join(draw.choice(common if draw.random() < 0.7 else rare) for _ in range(draw.randrange(60))) for i in range(400)}
+    fold = {i: zlib.crc32(str(i).encode()) % 5 for i in texts}
+    tokens = {i: [None, *t.split(), None] for i, t in texts.items()}
+
+    def counts(folds):
+        ids = [i for i in texts if fold[i] in folds]
+        return Counter(w for i in ids for w in tokens[i][1:]), Counter(p for i in ids for p in pairwise(tokens[i]))
+
+    def parts(pair, words, pairs):
+        seen, overall = words[pair[0]], words[pair[1]] / sum(words.values())
+        return seen.bit_length(), pairs[pair] / seen if seen else overall, overall
+
+    rounded = lambda p: 2 ** (round(4 * math.log2(p)) / 4) if p else 0.0
+    (words, pairs), rest = counts({0, 2, 3, 4}), counts({2, 3, 4})
+    even, events, weights = 1 / (len(words) + 1), defaultdict(list), {}
+    for i in texts:
+        if fold[i] == 0:
+            for pair in pairwise(tokens[i]):
+                bucket, after, overall = parts(pair, *rest)
+                events[bucket].append((rounded(after), rounded(overall), even))
+    for bucket, seen in events.items():
+        w = [1 / 3] * 3
+        for _ in range(50):
+            sums = [1e-3] * 3
+            for e in seen:
+                p = sum(a * b for a, b in zip(w, e))
+                sums = [s + a * b / p for s, a, b in zip(sums, w, e)]
+            w = [s / sum(sums) for s in sums]
+        weights[bucket] = w
+
+    def expected(i):
+        found = [parts(pair, words, pairs) for pair in pairwise(tokens[i])]
+        return sum(math.log10(sum(a * b for a, b in zip(weights.get(bucket, [1 / 3] * 3), (*p, even)))) for bucket, *p in found)
+
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3)
+    for r in lm.score_texts(docs).collect():
+        assert r.score == pytest.approx(expected(r.doc_id))
+
+
+def test_scores_of_repeated_and_missing_ids(spark):
+    rows = [(1, "a b"), (1, "a b"), (1, None), (None, "a b"), (None, None), (2, "")]
+    found = lm.score_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter((r.doc_id, r.n_tokens) for r in found) == {(1, 3): 2, (1, 1): 1, (None, 3): 1, (None, 1): 1, (2, 1): 1}
+
+
 def test_mix_comes_near_its_targets(docs, texts):
     rows = mixing.mix_documents(docs).collect()
     source = {r.doc_id: r.source for r in docs.collect()}

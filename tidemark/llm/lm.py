@@ -5,175 +5,168 @@ relative frequency overall, and an even share for words never seen. The mixture
 how often the context was seen, and expectation-maximisation learns it from documents that
 were held out of the counts (deleted interpolation).
 
-Words are counted in full. Those over 1 / FREQUENT of all tokens, which are fewer than
-FREQUENT, fit in every task; so do pairs of them over 1 / PAIRS of all tokens. What a context
-loses by rarer pairs is spread by overall frequency. Rare words are joined to their counts;
-none of them can be a hot key, because frequent words never take that way.
+Every word and every pair of words is counted, however rare. Texts are kept in blocks of about
+half a million tokens. A block asks once for each different word and pair that it holds, and
+gets back how often the whole corpus has them. Questions are dealt out by the hash of what they
+ask for. As a block asks once however often it holds a pair, no pair is a hot key, and no
+task or driver ever holds the model.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass, field, replace
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.words import Texts, slices
+from tidemark.llm.words import Texts, mix, slices
 from tidemark.sources.state import materialise, new_state_root
 
-FREQUENT, PAIRS = 1 << 16, 1 << 18
 FOLDS, TEST, HELD = 5, 1, 0
 #: The token that ends each text, and is also the context of its first word
-END = np.int64(0x5851F42D4C957F2D)
-BUCKETS, ROUNDS = 32, 50
+END = np.uint64(0x5851F42D4C957F2D)
+#: Tokens in a block, and those whose questions one task answers at a time
+BLOCK, SLOT, LEAST_SLOTS = 1 << 19, 1 << 21, 64
+BUCKETS, ROUNDS = 64, 50
 
+BLOCKS = "held boolean, doc_id array<long>, tested array<boolean>, size array<long>, n_tokens long, n_trained long, words binary, tokens binary"
+QUESTIONS = "slot long, block long, held boolean, n_words long, keys binary, n binary"
+ANSWERS = "slot long, block long, n binary, rest binary, types long"
+EVENTS = "bucket long, pair long, word long, n long"
+SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
 
-@dataclass(frozen=True)
-class Model:
-    """Counts of frequent words and pairs, and the mixture for each bucket of contexts.
 
-    Words are sorted hashes; the word after the last stands for all rare words as a context.
-    `held` counts are from the documents set aside for the mixture, and part of `n`.
-    """
-
-    total: int
-    types: int
-    held_total: int
-    words: np.ndarray
-    n: np.ndarray
-    held: np.ndarray
-    pairs: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
-    after: np.ndarray = field(default_factory=lambda: np.zeros(0))  # frequency of each pair after its context
-    lost: np.ndarray = field(default_factory=lambda: np.zeros(0))  # what pairs that are not kept take of a context
-    mixture: np.ndarray = field(default_factory=lambda: np.full((BUCKETS, 3), 1 / 3))
-
-    def ids(self, words: np.ndarray) -> np.ndarray:
-        """Number of each frequent word; len(words) for rare ones."""
-        at = np.searchsorted(self.words, words)
-        known = self.words[np.minimum(at, len(self.words) - 1)] == words if len(self.words) else np.zeros(len(words), bool)
-        return np.where(known, at, len(self.words))
-
-    @property
-    def contexts(self) -> np.ndarray:
-        """Count of each context, rare words together last."""
-        return np.append(self.n, max(1, self.total - self.n.sum()))
-
-    def buckets(self) -> np.ndarray:
-        return np.minimum(np.log2(self.contexts).astype(int), BUCKETS - 1)
-
-    def pair(self, context: np.ndarray, word: np.ndarray) -> np.ndarray:
-        """Frequency of frequent words after their contexts."""
-        keys = context * (FREQUENT + 1) + word
-        at = np.minimum(np.searchsorted(self.pairs, keys), max(0, len(self.pairs) - 1))
-        kept = self.pairs[at] == keys if len(self.pairs) else np.zeros(len(keys), bool)
-        spread = self.lost[context] * self.n[word] / self.total
-        return spread + (np.where(kept, self.after[at], 0.0) if len(self.pairs) else 0.0)
-
-
-def _tokens(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each token of the texts, the one before it and the number of its text."""
+def _tokens(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each token of the texts, and the number of tokens of each text."""
     t = Texts.of(part.column("text"))
     starts, ends, rows = t.words()
-    words = t.hashes(t.sums(lower=True), starts, ends).view(np.int64)
     last = np.searchsorted(rows, np.arange(len(t)), "right")
-    words, rows = np.insert(words, last, END), np.insert(rows, last, np.arange(len(t)))
-    return words, np.append(END, words[:-1]), rows
-
-
-def _counter(keys_of: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]):
-    """Count keys over the batches of a task, apart for held-out documents."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def flush() -> pa.RecordBatch:
-            keys, at = np.unique(np.concatenate([k[0] for k in kept]), return_inverse=True)
-            sums = [np.bincount(at, np.concatenate([k[i] for k in kept]), len(keys)).astype(np.int64) for i in (1, 2)]
-            return pa.RecordBatch.from_arrays([pa.array(keys), *map(pa.array, sums)], ["key", "n", "held"])
-
-        kept, size = [], 0
-        for batch in batches:
-            for part in slices(batch, "text"):
-                words, before, rows = _tokens(part)
-                keys, chosen = keys_of(words, before)
-                held = (part.column("fold").to_numpy() == HELD)[rows[chosen]]
-                keys, at, n = np.unique(keys, return_inverse=True, return_counts=True)
-                kept.append((keys, n, np.bincount(at, held, len(keys))))
-                size += len(keys)
-                if size > 1_500_000:
-                    yield flush()
-                    kept, size = [], 0
-        if kept:
-            yield flush()
-
-    return count
-
-
-def _counts(docs: DataFrame, keys_of, folder: str) -> DataFrame:
-    found = docs.filter(F.col("fold") != TEST).select("text", "fold").mapInArrow(_counter(keys_of), "key long, n long, held long")
-    return materialise(docs.sparkSession, found.groupBy("key").agg(F.sum("n").alias("n"), F.sum("held").alias("held")), folder)
-
-
-def _arrays(rows: DataFrame) -> list[np.ndarray]:
-    """Columns of a table of proven small size, in order of its key."""
-    table = rows.toArrow().sort_by("key")
-    return [table.column(c).to_numpy() for c in ("key", "n", "held")]
-
-
-def _all(words: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return words, np.arange(len(words))
-
-
-def train(docs: DataFrame, folder: str) -> tuple[Model, DataFrame]:
-    """The model, and the table of all word counts, of ``docs`` (``text``, ``fold``) outside fold TEST."""
-    words = _counts(docs, _all, f"{folder}/words")
-    total, types, held = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.coalesce(F.sum("held"), F.lit(0))).first()
-    model = Model(total, types, held, *_arrays(words.filter(F.col("n") * FREQUENT > total)))
-
-    def frequent(found: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        word, context = model.ids(found), model.ids(before)
-        chosen = np.flatnonzero(word < len(model.words))
-        return context[chosen] * (FREQUENT + 1) + word[chosen], chosen
-
-    pairs = _counts(docs, frequent, f"{folder}/pairs")
-    keys, n, n_held = _arrays(pairs.filter(F.col("n") * PAIRS > total))
-    context = keys // (FREQUENT + 1)
+    return np.insert(t.hashes(t.sums(lower=True), starts, ends), last, END), np.bincount(rows, minlength=len(t)) + 1
+
+
+def _pack(counts: np.ndarray) -> bytes:
+    """Counts in as few bytes each as the largest needs."""
+    return counts.astype(np.min_scalar_type(int(counts.max()))).tobytes()
+
+
+def _unpack(data: bytes, n: int) -> np.ndarray:
+    return np.frombuffer(data, f"u{len(data) // n}")
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Tokens of many texts as numbers of the block's own words; held-out texts have blocks of their own."""
+
+    def block(held: bool) -> pa.RecordBatch:
+        ids, folds, tokens, sizes = zip(*waiting.pop(held))
+        tested, size = np.concatenate(folds) == TEST, np.concatenate(sizes)
+        words, at = np.unique(np.concatenate(tokens), return_inverse=True)
+        row = {"held": held, "doc_id": [i for part in ids for i in part.to_pylist()], "tested": tested.tolist(), "size": size.tolist(), "n_tokens": len(at),
+               "n_trained": int(size[~tested].sum()), "words": words.tobytes(), "tokens": pa.compress(at.astype(np.uint32).tobytes(), "zstd", asbytes=True)}
+        return pa.RecordBatch.from_pylist([row], schema)
+
+    schema = pa.schema([("held", pa.bool_()), ("doc_id", pa.list_(pa.int64())), ("tested", pa.list_(pa.bool_())), ("size", pa.list_(pa.int64())),
+                        ("n_tokens", pa.int64()), ("n_trained", pa.int64()), ("words", pa.binary()), ("tokens", pa.binary())])
+    waiting: dict[bool, list] = {}
+    for batch in batches:
+        is_held = pc.equal(batch.column("fold"), HELD)
+        for held in (True, False):
+            for part in slices(batch.filter(is_held if held else pc.invert(is_held)), "text"):
+                waiting.setdefault(held, []).append((part.column("doc_id"), part.column("fold").to_numpy(), *_tokens(part)))
+                if sum(len(w[2]) for w in waiting[held]) >= BLOCK:
+                    yield block(held)
+    for held in list(waiting):
+        yield block(held)
+
+
+class Block:
+    """The tokens of a block, its different pairs, and the keys by which it asks for words and pairs."""
+
+    def __init__(self, row: dict, slots: int):
+        self.doc_id, self.tested, self.size = row["doc_id"], np.array(row["tested"]), np.array(row["size"])
+        self.words = np.frombuffer(row["words"], np.uint64)
+        self.tokens = np.frombuffer(pa.decompress(row["tokens"], 4 * row["n_tokens"], "zstd"), np.uint32).astype(np.int64)
+        before = np.append(np.searchsorted(self.words, END), self.tokens[:-1])  # a text's first word follows the end of another
+        pairs, self.pairs = np.unique(before * len(self.words) + self.tokens, return_inverse=True)
+        self.context, self.word = np.divmod(pairs, len(self.words))
+        self.keys = np.concatenate([self.words, mix(mix(self.words[self.context], 1) ^ self.words[self.word], 2)])
+        slot = ((self.keys >> np.uint64(32)) * np.uint64(slots) >> np.uint64(32)).astype(np.int64)
+        self.order = np.argsort(slot, kind="stable")  # words before pairs in each slot
+        self.bounds = np.searchsorted(slot[self.order], np.arange(slots + 1))
+
+    def questions(self) -> Iterator[tuple[int, int, bytes, bytes]]:
+        """By slot: how many keys are words, the keys, and how often training texts of the block have them."""
+        trained = np.repeat(~self.tested, self.size)
+        n = np.concatenate([np.bincount(self.tokens[trained], minlength=len(self.words)), np.bincount(self.pairs[trained], minlength=len(self.word))])
+        for slot in np.flatnonzero(np.diff(self.bounds)):
+            chosen = self.order[self.bounds[slot] : self.bounds[slot + 1]]
+            yield int(slot), int((chosen < len(self.words)).sum()), self.keys[chosen].tobytes(), _pack(n[chosen])
+
+    def counts(self, answers: pa.Table, column: str) -> tuple[np.ndarray, np.ndarray]:
+        """Counts in the corpus of the block's words and of its pairs."""
+        out = np.zeros(len(self.keys), np.int64)
+        for slot, data in zip(answers.column("slot").to_pylist(), answers.column(column).to_pylist()):
+            chosen = self.order[self.bounds[slot] : self.bounds[slot + 1]]
+            out[chosen] = _unpack(data, len(chosen))
+        return out[: len(self.words)], out[len(self.words) :]
+
+    def frequencies(self, words: np.ndarray, pairs: np.ndarray, total: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each pair: the bucket of its context, and the frequency of its word after the context and overall.
+
+        After a context never seen, words are as frequent as overall.
+        """
+        seen, overall = words[self.context], words[self.word] / max(1, total)
+        bucket = np.where(seen > 0, 1 + np.log2(np.maximum(seen, 1)).astype(int), 0)
+        return np.minimum(bucket, BUCKETS - 1), np.where(seen > 0, pairs / np.maximum(seen, 1), overall), overall
+
+
+def _ask(batches: Iterator[pa.RecordBatch], slots: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for i in range(batch.num_rows):
+            row = batch.slice(i, 1).to_pylist()[0]
+            slot, n_words, keys, n = zip(*Block(row, slots).questions())
+            same = [pa.array([row[name]] * len(slot)) for name in ("block", "held")]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(slot), *same, pa.array(n_words), pa.array(keys, pa.binary()), pa.array(n, pa.binary())], ["slot", "block", "held", "n_words", "keys", "n"])
 
-    def with_pairs(counts: np.ndarray, of: np.ndarray) -> dict[str, np.ndarray]:
-        after = counts / np.maximum(of[context], 1)
-        return {"pairs": keys, "after": after, "lost": np.maximum(0.0, 1 - np.bincount(context, after, len(of)))}
 
-    # Learn the mixture with counts from which the held-out documents are deleted.
-    rest = replace(model, total=max(1, total - held), n=model.n - model.held)
-    rest = replace(rest, **with_pairs(n - n_held, rest.contexts))
-    bucket = model.buckets()
-    grade = lambda p: np.where(p > 0, np.round(4 * np.log2(np.maximum(p, 1e-30))), -999).astype(np.int64)
+def _answer(questions: pa.Table) -> pa.Table:
+    """Add up what all blocks have of each key; held-out blocks also learn what the others have.
 
-    def graded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            context, word = np.divmod(b.column("key").to_numpy(), FREQUENT + 1)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(bucket[context]), pa.array(grade(rest.pair(context, word))), pa.array(grade(rest.n[word] / rest.total)), b.column("held")],
-                ["bucket", "pair", "word", "n"])
-
-    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text"):
-                found, before, _ = _tokens(part)
-                chosen = model.ids(found) == len(model.words)
-                context = model.ids(before[chosen])
-                yield pa.RecordBatch.from_arrays([pa.array(found[chosen]), pa.array(bucket[context]), pa.array(rest.lost[context])], ["key", "bucket", "lost"])
-
-    schema = "bucket long, pair long, word long, n long"
-    seen = pairs.filter("held > 0").mapInArrow(graded, schema)
-    unusual = docs.filter(F.col("fold") == HELD).select("text").mapInArrow(rare, "key long, bucket long, lost double").join(words, "key")
-    share = (F.col("n") - F.col("held")) / float(rest.total)
-    level = lambda p: F.when(p > 0, F.round(4 * F.log2(p))).otherwise(F.lit(-999)).cast("long")
-    unusual = unusual.select("bucket", level(share * F.col("lost")).alias("pair"), level(share).alias("word"), F.lit(1).cast("long").alias("n"))
-    events = seen.union(unusual).groupBy("bucket", "pair", "word").agg(F.sum("n").alias("n")).toArrow()
-    model = replace(model, **with_pairs(n, model.contexts), mixture=_mixture(*(events.column(c).to_numpy() for c in ("bucket", "pair", "word", "n")), types))
-    return model, words
+    The number of different words in training texts comes with the first answer.
+    """
+    keys = [np.frombuffer(k, np.uint64) for k in questions.column("keys").to_pylist()]
+    sizes = np.array([len(k) for k in keys])
+    own = np.concatenate([_unpack(n, size) for n, size in zip(questions.column("n").to_pylist(), sizes)])
+    found, at = np.unique(np.concatenate(keys), return_inverse=True)
+    n = np.bincount(at, own, len(found)).astype(np.int64)
+    held = questions.column("held").to_numpy()
+    rest = n - np.bincount(at, own * np.repeat(held, sizes), len(found)).astype(np.int64)
+    ends = np.cumsum(sizes)
+    is_word = np.zeros(len(found), bool)
+    is_word[at[np.arange(len(at)) - np.repeat(ends - sizes, sizes) < np.repeat(questions.column("n_words").to_numpy(), sizes)]] = True
+    parts = np.split(at, ends[:-1])
+    types = np.zeros(len(parts), np.int64)
+    types[0] = (is_word & (n > 0)).sum()
+    return pa.table({
+        "slot": questions.column("slot"), "block": questions.column("block"), "n": pa.array([_pack(n[p]) for p in parts], pa.binary()),
+        "rest": pa.array([_pack(rest[p]) if h else None for p, h in zip(parts, held)], pa.binary()), "types": types})
+
+
+def _grade(p: np.ndarray) -> np.ndarray:
+    """Frequencies in quarter powers of two, so that events with about the same ones are counted together."""
+    return np.where(p > 0, np.round(4 * np.log2(np.maximum(p, 1e-30))), -999).astype(np.int64)
+
+
+def _events(block: pa.Table, answers: pa.Table, slots: int, total: int) -> pa.Table:
+    """Held-out tokens by the bucket of their context and their frequencies in the other texts."""
+    b = Block(block.to_pylist()[0], slots)
+    bucket, after, overall = b.frequencies(*b.counts(answers, "rest"), total)
+    events = pa.table({"bucket": bucket, "pair": _grade(after), "word": _grade(overall), "n": np.bincount(b.pairs)})
+    return events.group_by(["bucket", "pair", "word"]).aggregate([("n", "sum")]).rename_columns(["bucket", "pair", "word", "n"])
 
 
 def _mixture(bucket: np.ndarray, pair: np.ndarray, word: np.ndarray, n: np.ndarray, types: int) -> np.ndarray:
@@ -188,30 +181,17 @@ def _mixture(bucket: np.ndarray, pair: np.ndarray, word: np.ndarray, n: np.ndarr
     return weights
 
 
-def _scorer(model: Model):
-    bucket, even = model.buckets(), 1 / (model.types + 1)
-    base = np.log10((model.n + 0.5) / (model.total + 0.5 * (model.types + 1)))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text"):
-                found, before, rows = _tokens(part)
-                word, context, n = model.ids(found), model.ids(before), part.num_rows
-                usual = word < len(model.words)
-                w, c, r = word[usual], context[usual], rows[usual]
-                mix = model.mixture[bucket[c]]
-                p = mix[:, 0] * model.pair(c, w) + mix[:, 1] * model.n[w] / model.total + mix[:, 2] * even
-                c = context[~usual]
-                mix = model.mixture[bucket[c]]
-                bounds = pa.array(np.searchsorted(rows[~usual], np.arange(n + 1)), pa.int32())
-                lists = [pa.ListArray.from_arrays(bounds, pa.array(x)) for x in (
-                    found[~usual], (mix[:, 0] * model.lost[c] + mix[:, 1]).astype(np.float32), (mix[:, 2] * even).astype(np.float32))]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), part.column("fold"), part.column("row"), pa.array(np.bincount(rows, minlength=n)), pa.array(np.bincount(r, minlength=n)),
-                     pa.array(np.bincount(r, base[w], n)), pa.array(np.bincount(r, np.log10(p), n)), *lists],
-                    ["doc_id", "fold", "row", "n_tokens", "n_usual", "base", "score", "rare", "seen", "unseen"])
-
-    return score
+def _score(block: pa.Table, answers: pa.Table, slots: int, total: int, types: int, mixture: np.ndarray) -> pa.Table:
+    b = Block(block.to_pylist()[0], slots)
+    words, pairs = b.counts(answers, "n")
+    bucket, after, overall = b.frequencies(words, pairs, total)
+    weights = mixture[bucket]
+    p = np.log10(weights[:, 0] * after + weights[:, 1] * overall + weights[:, 2] / (types + 1))
+    base = np.log10((words + 0.5) / (total + 0.5 * (types + 1)))
+    starts = np.cumsum(b.size) - b.size
+    return pa.table({
+        "doc_id": pa.array(b.doc_id, pa.int64()), "held_out": b.tested, "n_tokens": b.size, "n_known": np.add.reduceat((words > 0)[b.tokens].astype(np.int64), starts),
+        "base_score": np.add.reduceat(base[b.tokens], starts), "score": np.add.reduceat(p[b.pairs], starts)})
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -225,18 +205,21 @@ def score_texts(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     root = new_state_root(spark, "lm")
     fold = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % FOLDS
-    docs = docs.select("doc_id", "text", fold.cast("long").alias("fold"))
-    model, words = train(docs, root)
-    schema = ("doc_id long, fold long, row long, n_tokens long, n_usual long, base double, score double, "
-              "rare array<long>, seen array<float>, unseen array<float>")
-    found = materialise(spark, docs.withColumn("row", F.monotonically_increasing_id()).mapInArrow(_scorer(model), schema), f"{root}/scores")
-    rare = found.select("row", F.inline(F.arrays_zip(F.col("rare").alias("key"), "seen", "unseen")))
-    rare = rare.join(words.select("key", "n"), "key", "left").withColumn("n", F.coalesce("n", F.lit(0)))
-    smooth = F.log10((F.col("n") + 0.5) / (model.total + 0.5 * (model.types + 1)))
-    rare = rare.groupBy("row").agg(
-        F.sum((F.col("n") > 0).cast("long")).alias("more"), F.sum(smooth).alias("rare_base"),
-        F.sum(F.log10(F.col("seen") * F.col("n") / float(max(1, model.total)) + F.col("unseen"))).alias("rare_score"))
-    both = lambda a, b: F.col(a) + F.coalesce(F.col(b), F.lit(0))
-    return found.join(rare, "row", "left").select(
-        "doc_id", (F.col("fold") == TEST).alias("held_out"), "n_tokens", both("n_usual", "more").alias("n_known"),
-        F.lit(model.total).cast("long").alias("train_tokens"), both("base", "rare_base").alias("base_score"), both("score", "rare_score").alias("score"))
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", fold.cast("long").alias("fold"))
+    blocks = materialise(spark, docs.mapInArrow(_blocks, BLOCKS).withColumn("block", F.monotonically_increasing_id()), f"{root}/blocks")
+    sums = [F.coalesce(F.sum(c), F.lit(0)) for c in ("n_tokens", "n_trained", F.when(F.col("held"), F.col("n_trained")))]
+    tokens, total, held = blocks.agg(*(s.alias(f"s{i}") for i, s in enumerate(sums))).first()
+    slots = max(LEAST_SLOTS, tokens // SLOT)
+
+    questions = blocks.mapInArrow(partial(_ask, slots=slots), QUESTIONS)
+    answers = materialise(spark, questions.groupBy("slot").applyInArrow(_answer, ANSWERS), f"{root}/answers")
+    types = answers.agg(F.coalesce(F.sum("types"), F.lit(0))).first()[0]
+
+    def answered(work, schema: str, of: DataFrame, by: DataFrame) -> DataFrame:
+        return of.groupBy("block").cogroup(by.groupBy("block")).applyInArrow(work, schema)
+
+    events = answered(lambda b, a: _events(b, a, slots, total - held), EVENTS, blocks.filter("held"), answers.filter("rest is not null").select("slot", "block", "rest"))
+    events = events.groupBy("bucket", "pair", "word").agg(F.sum("n").alias("n")).toArrow()  # a few thousand grades, whatever the input
+    mixture = _mixture(*(events.column(c).to_numpy() for c in ("bucket", "pair", "word", "n")), types)
+    scored = answered(lambda b, a: _score(b, a, slots, total, types, mixture), SCORES, blocks, answers.select("slot", "block", "n"))
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
