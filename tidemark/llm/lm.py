@@ -53,6 +53,15 @@ def _pack(counts: np.ndarray) -> bytes:
     return counts.astype(np.min_scalar_type(int(counts.max()))).tobytes()
 
 
+def _pack_keys(keys: np.ndarray) -> bytes:
+    """Ascending keys with all first bytes together, then all second ones: the high ones repeat, and Spark's compression shortens them."""
+    return keys.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpack_keys(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel()
+
+
 def _unpack(data: bytes, n: int) -> np.ndarray:
     return np.frombuffer(data, f"u{len(data) // n}")
 
@@ -93,8 +102,9 @@ class Block:
         pairs, self.pairs = np.unique(before * len(self.words) + self.tokens, return_inverse=True)
         self.context, self.word = np.divmod(pairs, len(self.words))
         self.keys = np.concatenate([self.words, mix(mix(self.words[self.context], 1) ^ self.words[self.word], 2)])
-        slot = ((self.keys >> np.uint64(32)) * np.uint64(slots) >> np.uint64(32)).astype(np.int64)
-        self.order = np.argsort(slot, kind="stable")  # words before pairs in each slot
+        slot = ((self.keys >> np.uint64(32)) * np.uint64(slots) >> np.uint64(32)).astype(np.min_scalar_type(slots))
+        self.order = np.append(np.arange(len(self.words)), len(self.words) + np.argsort(self.keys[len(self.words) :]))
+        self.order = self.order[np.argsort(slot[self.order], kind="stable")]  # in each slot words, then pairs, both ascending
         self.bounds = np.searchsorted(slot[self.order], np.arange(slots + 1))
 
     def questions(self) -> Iterator[tuple[int, int, bytes, bytes]]:
@@ -103,7 +113,7 @@ class Block:
         n = np.concatenate([np.bincount(self.tokens[trained], minlength=len(self.words)), np.bincount(self.pairs[trained], minlength=len(self.word))])
         for slot in np.flatnonzero(np.diff(self.bounds)):
             chosen = self.order[self.bounds[slot] : self.bounds[slot + 1]]
-            yield int(slot), int((chosen < len(self.words)).sum()), self.keys[chosen].tobytes(), _pack(n[chosen])
+            yield int(slot), int((chosen < len(self.words)).sum()), _pack_keys(self.keys[chosen]), _pack(n[chosen])
 
     def counts(self, answers: pa.Table, column: str) -> tuple[np.ndarray, np.ndarray]:
         """Counts in the corpus of the block's words and of its pairs."""
@@ -138,7 +148,7 @@ def _answer(questions: pa.Table) -> pa.Table:
 
     The number of different words in training texts comes with the first answer.
     """
-    keys = [np.frombuffer(k, np.uint64) for k in questions.column("keys").to_pylist()]
+    keys = [_unpack_keys(k) for k in questions.column("keys").to_pylist()]
     sizes = np.array([len(k) for k in keys])
     own = np.concatenate([_unpack(n, size) for n, size in zip(questions.column("n").to_pylist(), sizes)])
     found, at = np.unique(np.concatenate(keys), return_inverse=True)
