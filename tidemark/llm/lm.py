@@ -29,8 +29,8 @@ from tidemark.sources.state import materialise, new_state_root
 FOLDS, TEST, HELD = 5, 1, 0
 #: The token that ends each text, and is also the context of its first word
 END = np.uint64(0x5851F42D4C957F2D)
-#: Tokens in a block, and those whose questions one task answers at a time
-BLOCK, SLOT, LEAST_SLOTS = 1 << 19, 1 << 21, 64
+#: Tokens in a block, those whose questions are answered at a time, and bytes of text that are cut into tokens at a time
+BLOCK, SLOT, LEAST_SLOTS, CUT = 5 << 17, 1 << 20, 128, 1 << 19
 BUCKETS, ROUNDS = 64, 50
 
 BLOCKS = "held boolean, doc_id array<long>, tested array<boolean>, size array<long>, n_tokens long, n_trained long, words binary, tokens binary"
@@ -81,12 +81,14 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                         ("n_tokens", pa.int64()), ("n_trained", pa.int64()), ("words", pa.binary()), ("tokens", pa.binary())])
     waiting: dict[bool, list] = {}
     for batch in batches:
-        is_held = pc.equal(batch.column("fold"), HELD)
-        for held in (True, False):
-            for part in slices(batch.filter(is_held if held else pc.invert(is_held)), "text"):
-                waiting.setdefault(held, []).append((part.column("doc_id"), part.column("fold").to_numpy(), *_tokens(part)))
-                if sum(len(w[2]) for w in waiting[held]) >= BLOCK:
-                    yield block(held)
+        for texts in slices(batch, "text", CUT):
+            is_held = pc.equal(texts.column("fold"), HELD)
+            for held, chosen in ((True, is_held), (False, pc.invert(is_held))):
+                part = texts.filter(chosen)
+                if part.num_rows:
+                    waiting.setdefault(held, []).append((part.column("doc_id"), part.column("fold").to_numpy(), *_tokens(part)))
+                    if sum(len(w[2]) for w in waiting[held]) >= BLOCK:
+                        yield block(held)
     for held in list(waiting):
         yield block(held)
 
