@@ -27,6 +27,7 @@ from tidemark.operators import published as P
 from tidemark.operators import values as V
 from tidemark.operators import workbook as W
 from tidemark.operators.export import read_sorted, write_sorted
+from tidemark.operators.renames import choice_renames as _choice_renames
 from tidemark.operators.runlog import watermark, watermark_read as _watermark_read
 from tidemark.operators.suggestions import reference_suggestions as _reference_suggestions
 from tidemark.plans import article_feed as AF
@@ -372,6 +373,17 @@ def name_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return N.name_conflicts(mapped_cells(spark, root), N.entity_names(t.cells), t.field_map)
 
 
+def tracked_renames(t: Tables) -> DataFrame:
+    """Renamed planning choices of tracked workbooks, with their latest names."""
+    watched = CF.workbook(t).watched.select(F.col("id").alias("magtemplates_id"))
+    cells = t.cells.join(watched, "magtemplates_id", "left_semi")
+    return _choice_renames(cells, t.adoptions, new_state_root(t.spark, "choice_renames"))
+
+
+def choice_renames(spark: SparkSession, root: str) -> DataFrame:
+    return tracked_renames(_t(spark, root))
+
+
 # ------------------------------------------------------------------ article feed
 
 def _changed(t: Tables) -> DataFrame:
