@@ -7,7 +7,7 @@ meet under one of these are compared. No pair of texts is looked at that isn't n
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import present
@@ -28,15 +28,16 @@ def shortened(text: Column, most: int) -> list[Column]:
     return out
 
 
-def _spellings(style: str, colour: str, edits: int) -> Column:
-    """Hashes of the shortened pairs of a style number and a colour code, with at most ``edits`` deletions in all."""
+def _spellings(style: str, colour: str, year: str, season: Column, edits: int) -> Column:
+    """Hashes of the shortened pairs of a style number and a colour code in their season, with at most ``edits``
+    deletions in all."""
     styles, colours = shortened(F.col(style), edits), shortened(F.col(colour), edits)
-    pairs = [_pairs(s, c) for n, s in enumerate(styles) for c in colours[: edits - n + 1]]
+    pairs = [_pairs(F.xxhash64(year, season), s, c) for n, s in enumerate(styles) for c in colours[: edits - n + 1]]
     return F.array_distinct(F.concat(*pairs))
 
 
-def _pairs(styles: Column, colours: Column) -> Column:
-    return F.flatten(F.transform(styles, lambda s: F.transform(colours, lambda c: F.xxhash64(s, c))))
+def _pairs(season: Column, styles: Column, colours: Column) -> Column:
+    return F.flatten(F.transform(styles, lambda s: F.transform(colours, lambda c: F.xxhash64(season, s, c))))
 
 
 def reference_suggestions(wb: Workbook, edits: int = 2) -> DataFrame:
@@ -56,16 +57,18 @@ def reference_suggestions(wb: Workbook, edits: int = 2) -> DataFrame:
     look = ["style", "colour", "year", "season"]
 
     master = wb.style_colours.dropna(subset=MASTER).select(*MASTER).distinct()
-    master = master.select("*", F.col("flex_year").alias("year"), F.lower(F.trim("flex_season")).alias("season"))
+    master_season = F.lower(F.trim("flex_season"))
     # A text longer than all of the master's by more than the edits can't be near to any of them.
     longest = master.agg(F.max(F.length("zz_plmid")), F.max(F.length("zz_choiceid"))).first()
     near = asked.select(*look).distinct().filter(
         (F.length("style") <= (longest[0] or 0) + edits) & (F.length("colour") <= (longest[1] or 0) + edits))
-    near = near.select("*", F.explode(_spellings("style", "colour", edits)).alias("spelling"))
-    index = master.select("*", F.explode(_spellings("zz_plmid", "zz_choiceid", edits)).alias("spelling"))
+    near = near.select("*", F.explode(_spellings("style", "colour", "year", F.col("season"), edits)).alias("spelling"))
+    index = master.select("*", F.explode(_spellings("zz_plmid", "zz_choiceid", "flex_year", master_season, edits)).alias("spelling"))
     distance = F.levenshtein("style", "zz_plmid") + F.levenshtein("colour", "zz_choiceid")
-    found = near.join(index, ["year", "season", "spelling"]).select(*look, *MASTER).distinct()
-    found = found.withColumn("distance", distance).filter(F.col("distance") <= edits)
+    # The planner takes the index to be as small as the master, though it has dozens of rows for each
+    # entry. Without the hint it would broadcast it.
+    found = near.join(index.hint("merge"), "spelling").filter((F.col("year") == F.col("flex_year")) & (F.col("season") == master_season))
+    found = found.select(*look, *MASTER, distance.alias("distance")).filter(F.col("distance") <= edits).distinct()
     rows = asked.join(found, look).groupBy(*ENTITY, *MASTER).agg(F.min("distance").alias("distance"))
-    best = rows.groupBy(*ENTITY).agg(F.min("distance").alias("distance"))
-    return rows.join(best, [*ENTITY, "distance"], "left_semi").select(*ENTITY, *MASTER, "distance")
+    rank = F.rank().over(Window.partitionBy(*ENTITY).orderBy("distance"))
+    return rows.withColumn("rank", rank).filter(F.col("rank") == 1).select(*ENTITY, *MASTER, "distance")
