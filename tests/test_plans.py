@@ -36,6 +36,11 @@ def test_article_window_reaches_the_scans(spark, data_dir):
         assert word not in plan, word
 
 
+def test_article_lookups_share_the_changed_articles(spark, data_dir):
+    plan = plan_of(jobs.article_record(spark, os.path.join(data_dir, "sf0.001")))
+    assert "GreaterThan(last_update_ts" not in plan
+
+
 def test_fixed_tables_are_broadcast(spark, data_dir):
     plan = plan_of(jobs.mapped_cells(spark, os.path.join(data_dir, "sf0.001")))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan

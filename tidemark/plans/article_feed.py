@@ -8,18 +8,27 @@ an article.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from tidemark.operators.articles import article_record, changed_articles, master_lookups
 from tidemark.operators.runlog import watermark
 from tidemark.plans.change_feed import DEFAULT_RUN_TS
-from tidemark.sources.state import FeedState
+from tidemark.sources.state import FeedState, materialise, new_state_root
 from tidemark.sources.tables import Tables
 
 
-def article_feed_record(t: Tables, since, until=DEFAULT_RUN_TS) -> DataFrame:
-    """The lazy record of all articles changed in ``(since, until]``."""
+def article_feed_record(t: Tables, since, until=DEFAULT_RUN_TS, workdir: str | None = None) -> DataFrame:
+    """The lazy record of all articles changed in ``(since, until]``.
+
+    Each lookup starts from the changed articles, so these are written once under ``workdir`` (by
+    default a fresh folder under the shared folder). Otherwise every task would find them anew for
+    each lookup, all at the same time.
+    """
+    workdir = workdir or new_state_root(t.spark, "article_feed_work")
     changed = changed_articles(t.articles, t.article_chars, since, until)
+    changed = materialise(t.spark, changed, os.path.join(workdir, "changed"))
     lookups = master_lookups(t.article_codes, t.style_texts, t.article_details)
     return article_record(changed, t.articles, t.article_chars, t.char_texts, lookups)
 
