@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from tests.fixtures import RUN_TS, WATERMARK, base_rows, tables
 from tidemark import schemas
+from tidemark.plans import article_feed as AF
 from tidemark.plans import change_feed as CF
 from tidemark.sources.state import FeedState
+from tidemark.sources.tables import Tables
 
 
 def test_runs_carry_state_and_retry_is_idempotent(spark):
@@ -85,3 +87,9 @@ def test_every_staged_entity_has_a_name(spark, data_dir):
     entities = staged.select("magtemplates_id", "row_id").distinct()
     named = staged.filter(F.col("sf_fieldname") == "Name").select("magtemplates_id", "row_id").distinct()
     assert entities.join(named, ["magtemplates_id", "row_id"], "left_anti").count() == 0
+
+
+def test_article_run_leaves_no_work_folder(spark, data_dir, tmp_path):
+    out = AF.run(spark, Tables(spark, f"{data_dir}/sf0.001"), FeedState(spark, str(tmp_path), {}))
+    assert out["record"].count() == out["run_log"].first().records > 0
+    assert os.listdir(tmp_path / "work") == []

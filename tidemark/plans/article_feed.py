@@ -35,7 +35,8 @@ def article_feed_record(t: Tables, since, until=DEFAULT_RUN_TS, workdir: str | N
 
 def run(spark: SparkSession, t: Tables, state: FeedState, run_ts=DEFAULT_RUN_TS,
         initial_since=None) -> dict[str, DataFrame]:
-    """Execute one article run: write the record, then the run-log row.
+    """Execute one article run: write the record, then the run-log row. The run's work folder is
+    deleted at the end.
 
     The lower bound is the runtime of the last logged article run, or ``initial_since``
     before the first one (null: no lower bound).
@@ -43,7 +44,9 @@ def run(spark: SparkSession, t: Tables, state: FeedState, run_ts=DEFAULT_RUN_TS,
     last_id, since = watermark(state.run_log())
     since = since if since is not None else initial_since
     run_id = (last_id or 0) + 1
+    workdir = state.new_work(run_id)
     counted = Observation("articles")
-    record = state.write("article_record", run_id, article_feed_record(t, since, run_ts), observe=counted)
+    record = state.write("article_record", run_id, article_feed_record(t, since, run_ts, workdir), observe=counted)
     run_log = state.commit(run_id, run_ts, counted.get["rows"])
+    state.drop_work(workdir)
     return {"record": record, "run_log": run_log}
