@@ -4,10 +4,11 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.fixtures import RUN_TS, WATERMARK, base_rows, tables
-from tidemark import schemas
+from tidemark import jobs, schemas
 from tidemark.plans import article_feed as AF
 from tidemark.plans import change_feed as CF
 from tidemark.sources.state import FeedState
@@ -93,3 +94,16 @@ def test_article_run_leaves_no_work_folder(spark, data_dir, tmp_path):
     out = AF.run(spark, Tables(spark, f"{data_dir}/sf0.001"), FeedState(spark, str(tmp_path), {}))
     assert out["record"].count() == out["run_log"].first().records > 0
     assert os.listdir(tmp_path / "work") == []
+
+
+@pytest.mark.parametrize("job", [jobs.article_feed_replay])
+def test_each_article_run_reads_its_changed_articles_from_files(spark, data_dir, monkeypatch, job):
+    read, record = [], AF.article_record
+
+    def watched(changed, *rest):
+        read.append(changed.inputFiles())
+        return record(changed, *rest)
+
+    monkeypatch.setattr(AF, "article_record", watched)
+    job(spark, f"{data_dir}/sf0.001")
+    assert len(read) == 3 and all(files and all("/work/" in f for f in files) for files in read)
