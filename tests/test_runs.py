@@ -96,7 +96,7 @@ def test_article_run_leaves_no_work_folder(spark, data_dir, tmp_path):
     assert os.listdir(tmp_path / "work") == []
 
 
-@pytest.mark.parametrize("job", [jobs.article_feed_replay])
+@pytest.mark.parametrize("job", [jobs.article_feed_replay, jobs.hierarchy_rollup])
 def test_each_article_run_reads_its_changed_articles_from_files(spark, data_dir, monkeypatch, job):
     read, record = [], AF.article_record
 
